@@ -41,10 +41,22 @@ def date_literal(value) -> Column:
     return F.lit(value).cast("date")
 
 
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint).
+
+    Built from the date and clock fields in plain integer arithmetic, so it
+    never passes through the session time zone.
+    """
+    t = _c(ts)
+    day_us = F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+    clock_us = (F.hour(t) * 60 + F.minute(t)).cast("bigint") * F.lit(60_000_000)
+    second_us = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    return day_us + clock_us + second_us
+
+
 def elapsed_micros(later, earlier) -> Column:
     """Exact microseconds from ``earlier`` to ``later`` as ``decimal(38,0)``."""
-    seconds = (_c(later) - _c(earlier)).cast("decimal(24,6)")
-    return (seconds * F.lit(Decimal(1_000_000))).cast("decimal(38,0)")
+    return (epoch_micros(later) - epoch_micros(earlier)).cast("decimal(20,0)")
 
 
 def micros_to_minutes(micros) -> Column:

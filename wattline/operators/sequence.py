@@ -14,18 +14,42 @@ into a single task.  Instead the window is partitioned by (channel, day):
 3. ``lag`` and ``lead`` over (channel, day) now see across day boundaries; the
    ghosts are dropped afterwards.
 
-The big shuffle is the single exchange on (channel_id, day), which the daily
-aggregation that usually follows reuses without another shuffle.
+The summary is a hash aggregate (first and last are the min and max of one
+exact ordering key, ``ts`` in microseconds x 10^19 + ``reading_id``), combined
+map-side, so the extra scan it needs is cheap.  The big shuffle is the single
+exchange on (channel_id, day), which the daily aggregation that usually
+follows reuses without another shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.timefn import epoch_micros
+
 DAY = "_day"
+_SHIFT = Decimal(10) ** 19
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _order_key(ts: str, tie: str) -> Column:
+    """(ts, reading_id) as one exact decimal, so max picks the last reading."""
+    us = epoch_micros(ts).cast("decimal(38,0)")
+    return (us * F.lit(_SHIFT) + F.col(tie).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+def _key_ts(key: Column) -> Column:
+    us = (key - key % F.lit(_SHIFT)) / F.lit(_SHIFT)
+    secs = (us / F.lit(Decimal(1_000_000))).cast("decimal(24,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
+
+
+def _key_tie(key: Column) -> Column:
+    return (key % F.lit(_SHIFT)).cast("bigint")
 
 
 def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
@@ -35,37 +59,62 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
 
     Rows with a NULL ``key`` are dropped.  A first reading has NULL ``prev_*``
     and a last reading NULL ``next_*``.  Adds ``_day`` (the date of ``ts``).
+    ``ts`` and ``tie`` must be non-NULL, and ``tie`` non-negative.
     """
     prev_cols, next_cols = list(prev_cols), list(next_cols)
     base = readings.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date(F.col(ts)))
-    carried = list(dict.fromkeys([ts, tie, *prev_cols, *next_cols]))
+    extra_prev = [c for c in prev_cols if c not in (ts, tie)]
+    extra_next = [c for c in next_cols if c not in (ts, tie)]
+
+    k = _order_key(ts, tie)
+    aggs = []
+    if next_cols:
+        # The next day's first reading only needs its time: it sorts after every
+        # row of the day it is added to, whatever its reading id.
+        aggs.append(F.min(F.col(ts)).alias("_fts"))
+        aggs += [F.min_by(F.col(c), k).alias(f"_f_{c}") for c in extra_next]
+    if prev_cols:
+        aggs.append(F.max(k).alias("_lk"))
+        aggs += [F.max_by(F.col(c), k).alias(f"_l_{c}") for c in extra_prev]
+    ends = base.groupBy(key, DAY).agg(*aggs)
 
-    ends = base.groupBy(key, DAY).agg(
-        F.min(F.struct(ts, tie, *[c for c in next_cols if c not in (ts, tie)])).alias("_first"),
-        F.max(F.struct(ts, tie, *[c for c in prev_cols if c not in (ts, tie)])).alias("_last"),
-    )
     by_day = Window.partitionBy(key).orderBy(DAY)
-    links = ends.select(
-        key, DAY,
-        F.lag("_last").over(by_day).alias("_p"),
-        F.lead("_first").over(by_day).alias("_n"),
-    )
-
-    def ghost(src: str, cols: Sequence[str], side: int) -> DataFrame:
-        sel = [F.col(key), F.col(DAY)]
-        for c in carried:
-            if c in (ts, tie) or c in cols:
-                sel.append(F.col(f"{src}.{c}").alias(c))
-            else:
-                sel.append(F.lit(None).cast(base.schema[c].dataType).alias(c))
-        return links.where(F.col(src).isNotNull()).select(*sel, F.lit(side).alias("_ghost"))
-
-    real = base.withColumn("_ghost", F.lit(0))
-    extra_cols = [c for c in base.columns if c not in carried and c not in (key, DAY)]
-    ghosts = ghost("_p", prev_cols, -1).unionByName(ghost("_n", next_cols, 1))
-    for c in extra_cols:
-        ghosts = ghosts.withColumn(c, F.lit(None).cast(base.schema[c].dataType))
-    rows = real.unionByName(ghosts)
+    linked = [F.col(key), F.col(DAY)]
+    if prev_cols:
+        linked += [F.lag("_lk").over(by_day).alias("_pk")]
+        linked += [F.lag(f"_l_{c}").over(by_day).alias(f"_p_{c}") for c in extra_prev]
+    if next_cols:
+        linked += [F.lead("_fts").over(by_day).alias("_nts")]
+        linked += [F.lead(f"_f_{c}").over(by_day).alias(f"_n_{c}") for c in extra_next]
+    links = ends.select(*linked)
+
+    def none(c: str) -> Column:
+        return F.lit(None).cast(base.schema[c].dataType).alias(c)
+
+    ghosts_of_day = []
+    if prev_cols:
+        ghosts_of_day.append(F.struct(
+            F.lit(-1).alias("_ghost"), _key_ts(F.col("_pk")).alias("_t"),
+            _key_tie(F.col("_pk")).alias("_i"),
+            *[F.col(f"_p_{c}").alias(c) for c in extra_prev],
+            *[none(c) for c in extra_next if c not in extra_prev]))
+    if next_cols:
+        ghosts_of_day.append(F.struct(
+            F.lit(1).alias("_ghost"), F.col("_nts").alias("_t"), F.lit(-1).cast("bigint").alias("_i"),
+            *[none(c) for c in extra_prev if c not in extra_next],
+            *[F.col(f"_n_{c}").alias(c) for c in extra_next]))
+    if not ghosts_of_day:
+        return base
+    others = [c for c in extra_prev] + [c for c in extra_next if c not in extra_prev]
+    ghosts = (links.select(key, DAY, F.explode(F.array(*ghosts_of_day)).alias("_g"))
+              .where(F.col("_g._t").isNotNull())
+              .select(key, DAY, F.col("_g._t").alias(ts), F.col("_g._i").alias(tie),
+                      *[F.col(f"_g.{c}").alias(c) for c in others],
+                      F.col("_g._ghost").alias("_ghost")))
+    for c in base.columns:
+        if c not in ghosts.columns:
+            ghosts = ghosts.withColumn(c, F.lit(None).cast(base.schema[c].dataType))
+    rows = base.withColumn("_ghost", F.lit(0)).unionByName(ghosts.select(*base.columns, "_ghost"))
 
     w = Window.partitionBy(key, DAY).orderBy(F.col(ts), F.col(tie), F.col("_ghost"))
     out = rows
