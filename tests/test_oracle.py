@@ -43,6 +43,7 @@ CASES = {
     "check_domain": (run.check_domain, R.CHECK_DOMAIN),
     "check_unique": (run.check_unique, R.CHECK_UNIQUE),
     "check_foreign_keys": (run.check_foreign_keys, R.CHECK_FOREIGN_KEYS),
+    "check_primary_keys": (run.check_primary_keys, R.CHECK_PRIMARY_KEYS),
     "time_grid": (lambda s, b: run.time_grid_of_channels(s, b, "2026-01-01 00:00",
                                                          "2026-03-31 23:30"), R.TIME_GRID),
     "reading_coverage_by_day": (lambda s, b: run.reading_coverage_by_day(
@@ -70,7 +71,8 @@ def test_matches_sql(spark, sf001, con_sf001, name):
 
 @pytest.mark.parametrize("name", ["daily_energy_integral", "allocate_invoices",
                                   "detect_sudden_drop", "peak_power_by_channel",
-                                  "device_liveness", "check_foreign_keys", "panel_hierarchy"])
+                                  "device_liveness", "check_foreign_keys", "check_primary_keys",
+                                  "panel_hierarchy"])
 def test_matches_sql_on_dirty_tables(spark, odd, con_odd, name):
     fn, sql = CASES[name]
     extra, missing = compare(fn(spark, odd), con_odd, sql)

@@ -42,14 +42,15 @@ def channel_sites(channels: DataFrame, devices: DataFrame, panels: DataFrame,
     return channel_panels(channels, devices, panels).join(s, "site_id")
 
 
-def _ancestor_walk(panels: DataFrame) -> DataFrame:
+def _ancestor_walk(panels: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Walk from every panel up its parent links until a root or a repeat.
 
     Returns panel_id, chain (ancestors nearest first), ended ('root' when the
     last ancestor has no valid parent, 'self' when the walk came back to the
     panel itself, 'loop' when it entered a cycle the panel is not part of).
-    One join per level; each level's state is checkpointed so the lineage
-    stays short however deep the tree.
+    One join and one job per level of the tree.  Each level is cached; every
+    few levels, and at the end, the state is checkpointed to the shared
+    checkpoint folder so the lineage stays short however deep the tree.
     """
     spark = panels.sparkSession
     checkpoint_dir(spark)
@@ -58,29 +59,38 @@ def _ancestor_walk(panels: DataFrame) -> DataFrame:
           .where(F.col("_child").isNotNull() & F.col("_parent").isNotNull())
           .join(ids.withColumnRenamed("panel_id", "_parent"), "_parent", "left_semi")
           .dropDuplicates(["_child"]))
-    active = ids.select("panel_id", F.col("panel_id").alias("_head"),
-                        F.array().cast("array<bigint>").alias("chain"))
-    finished = None
+    state = ids.select("panel_id", F.col("panel_id").alias("_head"),
+                       F.array().cast("array<bigint>").alias("chain"),
+                       F.lit(None).cast("string").alias("ended"))
+    cached = []
+    level = 0
     while True:
-        step = active.join(up, active["_head"] == up["_child"], "left")
-        done_root = step.where(F.col("_parent").isNull()).select(
-            "panel_id", "chain", F.lit("root").alias("ended"))
-        moving = step.where(F.col("_parent").isNotNull())
-        done_self = moving.where(F.col("_parent") == F.col("panel_id")).select(
-            "panel_id", "chain", F.lit("self").alias("ended"))
-        done_loop = moving.where((F.col("_parent") != F.col("panel_id"))
-                                 & F.array_contains("chain", F.col("_parent"))).select(
-            "panel_id", "chain", F.lit("loop").alias("ended"))
-        done = done_root.unionByName(done_self).unionByName(done_loop)
-        finished = done if finished is None else finished.unionByName(done)
-        finished = finished.checkpoint(eager=True)
-        active = (moving.where((F.col("_parent") != F.col("panel_id"))
-                               & ~F.array_contains("chain", F.col("_parent")))
-                  .select("panel_id", F.col("_parent").alias("_head"),
-                          F.concat("chain", F.array(F.col("_parent"))).alias("chain"))
-                  .checkpoint(eager=True))
-        if active.isEmpty():
-            return finished
+        done = state.where(F.col("ended").isNotNull())
+        step = state.where(F.col("ended").isNull()).join(
+            up, F.col("_head") == F.col("_child"), "left")
+        parent = F.col("_parent")
+        ended = (F.when(parent.isNull(), F.lit("root"))
+                 .when(parent == F.col("panel_id"), F.lit("self"))
+                 .when(F.array_contains("chain", parent), F.lit("loop")))
+        moved = step.select(
+            "panel_id",
+            F.when(ended.isNull(), parent).otherwise(F.col("_head")).alias("_head"),
+            F.when(ended.isNull(), F.concat("chain", F.array(parent)))
+            .otherwise(F.col("chain")).alias("chain"),
+            ended.alias("ended"))
+        state = done.unionByName(moved)
+        level += 1
+        if level % checkpoint_every == 0:
+            state = state.checkpoint(eager=True)
+        else:
+            state = state.persist()
+            cached.append(state)
+        if state.where(F.col("ended").isNull()).isEmpty():
+            break
+    result = state.select("panel_id", "chain", "ended").checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def panel_hierarchy(panels: DataFrame) -> DataFrame:

@@ -430,3 +430,16 @@ FROM panels p LEFT JOIN walk w ON p.panel_id = w.panel_id"""
 def with_as_of(sql: str, as_of: str = AS_OF_DEFAULT) -> str:
     """Bind the ``as_of`` time of the time-dependent statements."""
     return sql.replace("__AS_OF__", as_of)
+
+
+def _pk(table: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, {col} AS row_id, CAST(COUNT(*) AS BIGINT) AS rows "
+            f"FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING COUNT(*) > 1")
+
+
+CHECK_PRIMARY_KEYS = "\nUNION ALL\n".join([
+    _pk("sites", "site_id"), _pk("areas", "area_id"), _pk("panels", "panel_id"),
+    _pk("devices", "device_id"), _pk("channels", "channel_id"), _pk("readings", "reading_id"),
+    _pk("alerts", "alert_id"), _pk("invoices", "invoice_id"), _pk("tariffs", "tariff_id"),
+    _pk("goals", "goal_id"),
+])

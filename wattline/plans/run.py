@@ -262,3 +262,8 @@ def reading_coverage_by_day(spark: SparkSession, base: str, first_day, last_day,
 def read_readings(spark: SparkSession, base: str) -> DataFrame:
     """The readings table under its declared schema."""
     return read_table(spark, table_path(base, "readings"), "readings")
+
+
+def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Row ids held by more than one row, in every table."""
+    return quality.check_primary_keys(_t(spark, base, *ALL_TABLES))
