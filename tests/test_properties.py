@@ -5,6 +5,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -37,17 +38,22 @@ def _random_readings(seed: int, n: int = 400):
     for rid in range(1, n + 1):
         ch = 1 if rnd.random() < 0.4 else rnd.choice([2, 3, 4, None])
         day = rnd.choice([0, 0, 1, 3, 7])  # gaps of several days
-        t = base + dt.timedelta(days=day, minutes=rnd.choice([0, 0, 5, 90, 600, 1439]))
+        t = base + dt.timedelta(days=day, minutes=rnd.choice([0, 0, 5, 90, 600, 1439]),
+                                seconds=rnd.choice([0, 0, 30]))
         rows.append(reading(rid, t.isoformat(), channel=ch,
                             current=rnd.choice([None, 1.0, 3.5, 12.25, 40.01]), voltage=220.0))
     return rows
 
 
-def test_neighbours_match_a_full_sort(spark):
+@pytest.mark.parametrize("rows_per_slice", [None, 3, 2_000_000])
+def test_neighbours_match_a_full_sort(spark, rows_per_slice):
+    # A small rows_per_slice makes the busy channel 1 hot, so its days are
+    # cut into time slices that must be bridged like day boundaries.
     rows = _random_readings(3)
     df = frame(spark, "readings", rows)
     got = {r.reading_id: (r.prev_current_a, r.next_ts) for r in
-           with_neighbours(df, prev_cols=["current_a"], next_cols=["ts"]).collect()}
+           with_neighbours(df, prev_cols=["current_a"], next_cols=["ts"],
+                           rows_per_slice=rows_per_slice).collect()}
     pdf = pd.DataFrame([r for r in rows if r["channel_id"] is not None])
     pdf = pdf.sort_values(["channel_id", "ts", "reading_id"])
     g = pdf.groupby("channel_id")

@@ -14,11 +14,18 @@ into a single task.  Instead the window is partitioned by (channel, day):
 3. ``lag`` and ``lead`` over (channel, day) now see across day boundaries; the
    ghosts are dropped afterwards.
 
+A channel so busy that even one of its days is too big for a task is split
+further: a map-side count per channel finds the busiest channels (at most
+``max_hot_channels`` of them, so the list is small and its size is bounded),
+and each of their days is cut into equal time slices, as many as its reading
+rate needs to keep a slice near ``rows_per_slice`` rows.  Slice boundaries are
+bridged by ghosts exactly like day boundaries, so the split never changes the
+result, only the task sizes.
+
 The summary is a hash aggregate (first and last are the min and max of one
 exact ordering key, ``ts`` in microseconds x 10^19 + ``reading_id``), combined
 map-side, so the extra scan it needs is cheap.  The big shuffle is the single
-exchange on (channel_id, day), which the daily aggregation that usually
-follows reuses without another shuffle.
+exchange on (channel_id, day, slice).
 """
 
 from __future__ import annotations
@@ -32,11 +39,12 @@ from pyspark.sql import functions as F
 from wattline.functions.timefn import epoch_micros
 
 DAY = "_day"
+SLICE = "_slice"
 _SHIFT = Decimal(10) ** 19
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def _order_key(ts: str, tie: str) -> Column:
+def order_key(ts: str = "ts", tie: str = "reading_id") -> Column:
     """(ts, reading_id) as one exact decimal, so max picks the last reading."""
     us = epoch_micros(ts).cast("decimal(38,0)")
     return (us * F.lit(_SHIFT) + F.col(tie).cast("decimal(38,0)")).cast("decimal(38,0)")
@@ -52,21 +60,53 @@ def _key_tie(key: Column) -> Column:
     return (key % F.lit(_SHIFT)).cast("bigint")
 
 
+def hot_key_slices(rows: DataFrame, key: str, ts: str, rows_per_slice: int,
+                   max_hot_channels: int) -> dict:
+    """Slices per day for the busiest keys: ``{key: slices}``, at most
+    ``max_hot_channels`` entries, only keys whose daily rate exceeds
+    ``rows_per_slice``.  One map-side aggregate; only the short list reaches
+    the driver."""
+    stats = (rows.groupBy(key)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_a"), F.max(ts).alias("_b"))
+             .select(key, "_n", (F.datediff(F.to_date("_b"), F.to_date("_a")) + 1).alias("_d")))
+    per_day = F.col("_n") / F.col("_d")
+    hot = (stats.where(per_day > rows_per_slice)
+           .orderBy(F.col("_n").desc()).limit(max_hot_channels)
+           .select(key, F.least(F.ceil(per_day / rows_per_slice), F.lit(1440)).alias("_s")))
+    return {r[0]: int(r[1]) for r in hot.collect()}
+
+
+def _slice_of(key: str, ts: str, slices: dict) -> Column:
+    if not slices:
+        return F.lit(0)
+    per_key = F.create_map(*[x for k, n in slices.items() for x in (F.lit(k), F.lit(n))])
+    n = F.coalesce(per_key[F.col(key)], F.lit(1)).cast("bigint")
+    second_of_day = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("bigint")
+    return F.floor(second_of_day * n / F.lit(86400)).cast("int")
+
+
 def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
                     next_cols: Sequence[str] = (), key: str = "channel_id",
-                    ts: str = "ts", tie: str = "reading_id") -> DataFrame:
+                    ts: str = "ts", tie: str = "reading_id",
+                    rows_per_slice: int | None = 2_000_000,
+                    max_hot_channels: int = 1000) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` columns from the neighbouring readings.
 
     Rows with a NULL ``key`` are dropped.  A first reading has NULL ``prev_*``
     and a last reading NULL ``next_*``.  Adds ``_day`` (the date of ``ts``).
-    ``ts`` and ``tie`` must be non-NULL, and ``tie`` non-negative.
+    ``ts`` and ``tie`` must be non-NULL, and ``tie`` non-negative.  With
+    ``rows_per_slice`` set, days of the busiest channels are split into time
+    slices (see the module notes); ``None`` keeps whole days.
     """
     prev_cols, next_cols = list(prev_cols), list(next_cols)
     base = readings.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date(F.col(ts)))
+    slices = (hot_key_slices(base, key, ts, rows_per_slice, max_hot_channels)
+              if rows_per_slice else {})
+    base = base.withColumn(SLICE, _slice_of(key, ts, slices))
     extra_prev = [c for c in prev_cols if c not in (ts, tie)]
     extra_next = [c for c in next_cols if c not in (ts, tie)]
 
-    k = _order_key(ts, tie)
+    k = order_key(ts, tie)
     aggs = []
     if next_cols:
         # The next day's first reading only needs its time: it sorts after every
@@ -76,10 +116,10 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
     if prev_cols:
         aggs.append(F.max(k).alias("_lk"))
         aggs += [F.max_by(F.col(c), k).alias(f"_l_{c}") for c in extra_prev]
-    ends = base.groupBy(key, DAY).agg(*aggs)
+    ends = base.groupBy(key, DAY, SLICE).agg(*aggs)
 
-    by_day = Window.partitionBy(key).orderBy(DAY)
-    linked = [F.col(key), F.col(DAY)]
+    by_day = Window.partitionBy(key).orderBy(DAY, SLICE)
+    linked = [F.col(key), F.col(DAY), F.col(SLICE)]
     if prev_cols:
         linked += [F.lag("_lk").over(by_day).alias("_pk")]
         linked += [F.lag(f"_l_{c}").over(by_day).alias(f"_p_{c}") for c in extra_prev]
@@ -104,11 +144,11 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
             *[none(c) for c in extra_prev if c not in extra_next],
             *[F.col(f"_n_{c}").alias(c) for c in extra_next]))
     if not ghosts_of_day:
-        return base
+        return base.drop(SLICE)
     others = [c for c in extra_prev] + [c for c in extra_next if c not in extra_prev]
-    ghosts = (links.select(key, DAY, F.explode(F.array(*ghosts_of_day)).alias("_g"))
+    ghosts = (links.select(key, DAY, SLICE, F.explode(F.array(*ghosts_of_day)).alias("_g"))
               .where(F.col("_g._t").isNotNull())
-              .select(key, DAY, F.col("_g._t").alias(ts), F.col("_g._i").alias(tie),
+              .select(key, DAY, SLICE, F.col("_g._t").alias(ts), F.col("_g._i").alias(tie),
                       *[F.col(f"_g.{c}").alias(c) for c in others],
                       F.col("_g._ghost").alias("_ghost")))
     for c in base.columns:
@@ -116,10 +156,10 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
             ghosts = ghosts.withColumn(c, F.lit(None).cast(base.schema[c].dataType))
     rows = base.withColumn("_ghost", F.lit(0)).unionByName(ghosts.select(*base.columns, "_ghost"))
 
-    w = Window.partitionBy(key, DAY).orderBy(F.col(ts), F.col(tie), F.col("_ghost"))
+    w = Window.partitionBy(key, DAY, SLICE).orderBy(F.col(ts), F.col(tie), F.col("_ghost"))
     out = rows
     for c in prev_cols:
         out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
     for c in next_cols:
         out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    return out.where(F.col("_ghost") == 0).drop("_ghost")
+    return out.where(F.col("_ghost") == 0).drop("_ghost", SLICE)
