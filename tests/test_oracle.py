@@ -91,3 +91,17 @@ def test_hot_channel_slicing_keeps_results(spark, sf001, con_sf001):
     raised = alerts.generate_alerts(r, rows_per_slice=20)
     extra, missing = compare(raised, con_sf001, R.GENERATE_ALERTS)
     assert not extra and not missing
+
+
+@pytest.mark.parametrize("name", ["daily_energy_integral", "device_liveness", "load_heatmap",
+                                  "off_hours_energy", "time_grid"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, con_sf001, name):
+    # The tables span the 2026-03-08 daylight-saving change of this zone.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        fn, sql = CASES[name]
+        extra, missing = compare(fn(spark, sf001), con_sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert not extra and not missing, (name, list(extra)[:3], list(missing)[:3])

@@ -21,14 +21,17 @@ def _c(x) -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A ``timestamp_ntz`` literal from a datetime or ISO string."""
+    """A ``timestamp_ntz`` literal from a datetime or ISO string.
+
+    Built from its text, so no session time zone is involved.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
     if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
         value = _dt.datetime.combine(value, _dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_literal(value) -> Column:
