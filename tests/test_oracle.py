@@ -16,6 +16,7 @@ CASES = {
     "allocation_report": (run.allocation_report, R.ALLOCATION_REPORT),
     "estimate_cost": (run.estimate_cost, R.ESTIMATE_COST),
     "cost_vs_invoice": (run.cost_vs_invoice, R.COST_VS_INVOICE),
+    "tariff_coverage_gaps": (run.tariff_coverage_gaps, R.TARIFF_COVERAGE_GAPS),
     "invoice_reconciliation": (run.invoice_reconciliation, R.INVOICE_RECONCILIATION),
     "goal_progress": (lambda s, b: run.goal_progress(s, b, AS_OF),
                       R.with_as_of(R.GOAL_PROGRESS)),

@@ -443,3 +443,7 @@ CHECK_PRIMARY_KEYS = "\nUNION ALL\n".join([
     _pk("alerts", "alert_id"), _pk("invoices", "invoice_id"), _pk("tariffs", "tariff_id"),
     _pk("goals", "goal_id"),
 ])
+
+TARIFF_COVERAGE_GAPS = "WITH " + _DAILY_MILLI + _LINKS + _SITE_DAYS + """
+SELECT site_id, day, k / 1000.0 AS kwh FROM cost WHERE price_per_kwh IS NULL
+ORDER BY site_id, day"""

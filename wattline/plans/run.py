@@ -267,3 +267,11 @@ def read_readings(spark: SparkSession, base: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
     """Row ids held by more than one row, in every table."""
     return quality.check_primary_keys(_t(spark, base, *ALL_TABLES))
+
+
+def tariff_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Site-days with metered energy but no tariff in force, which pricing and
+    bill estimates would leave unpriced.  ``site_id, day, kwh``, by site and day."""
+    priced = estimate_cost(spark, base)
+    return (priced.where(F.col("price_per_kwh").isNull()).select("site_id", "day", "kwh")
+            .orderBy("site_id", "day"))
