@@ -191,3 +191,30 @@ def test_null_resolved_is_not_open(spark):
         {"alert_id": 4, "ts": ts("2026-03-04 00:00:00"), "severity": "critico", "resolved": False}])
     got = [r.ts.day for r in reports.open_alerts(a).collect()]
     assert got == [4, 1, 3]
+
+
+def test_integrity_checks_on_odd_values(spark):
+    from wattline.operators import quality
+
+    channels = frame(spark, "channels", [
+        {"channel_id": 1, "phase": "A"}, {"channel_id": 2, "phase": "a"},
+        {"channel_id": 3, "phase": " B"}, {"channel_id": 4, "phase": "N"},
+        {"channel_id": 5, "phase": None}])
+    assert sorted(r.channel_id for r in quality.check_domain(channels).collect()) == [2, 3, 4]
+    invoices = frame(spark, "invoices", [
+        {"invoice_id": 1, "site_id": 1, "month": dt.date(2026, 3, 1)},
+        {"invoice_id": 2, "site_id": 1, "month": dt.date(2026, 3, 1)},
+        {"invoice_id": 3, "site_id": None, "month": dt.date(2026, 3, 1)},
+        {"invoice_id": 4, "site_id": None, "month": dt.date(2026, 3, 1)}])
+    tariffs = frame(spark, "tariffs", [])
+    dup = quality.check_unique({"invoices": invoices, "tariffs": tariffs}).collect()
+    assert [(r.table_name, r.site_id, r.rows) for r in dup] == [("invoices", 1, 2)]
+    sites = frame(spark, "sites", [{"site_id": None, "site": "X"}, {"site_id": 2, "site": None}])
+    missing = {(r.row_id, r.column_name) for r in
+               quality.check_not_null({"sites": sites}).collect()}
+    assert missing == {(None, "site_id"), (2, "site")}
+    panels = frame(spark, "panels", [{"panel_id": 1, "panel": "P", "parent_panel_id": 9},
+                                     {"panel_id": 2, "panel": "Q", "parent_panel_id": None}])
+    orphans = [(r.table_name, r.column_name, r.row_id, r.missing_id)
+               for r in quality.check_foreign_keys({"panels": panels}).collect()]
+    assert orphans == [("panels", "parent_panel_id", 1, 9)]

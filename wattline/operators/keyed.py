@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.timefn import ts_literal
+from wattline.functions.timefn import date_literal, ts_literal
 from wattline.schemas import DEFAULTS, SCHEMAS
+from wattline.session import checkpoint_dir
 
 
 def apply_defaults(df: DataFrame, table: str, as_of: _dt.datetime | str | None = None) -> DataFrame:
@@ -88,8 +89,6 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1,
     position inside the partition.  Only one row per partition reaches the
     offset computation.
     """
-    from wattline.session import checkpoint_dir
-
     spark = df.sparkSession
     checkpoint_dir(spark)
     order = list(order_by)
@@ -124,7 +123,5 @@ def time_grid(keys: DataFrame, start, stop, step_minutes: int = 30,
 
 def spine_days(spark: SparkSession, start, stop) -> DataFrame:
     """One row per date in ``[start, stop]``."""
-    from wattline.functions.timefn import date_literal
-
     return spark.range(1).select(
         F.explode(F.sequence(date_literal(start), date_literal(stop))).alias("day"))

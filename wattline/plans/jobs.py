@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattline.operators import alerts as al
 from wattline.operators import billing, energy, status
@@ -21,7 +22,13 @@ from wattline.operators.keyed import apply_defaults, insert_if_absent, upsert
 from wattline.operators.quality import missing_references
 from wattline.schemas import ALERT_EVENT_SCHEMA, SCHEMAS
 from wattline.session import work_path
-from wattline.sources.tables import load_tables, read_table, table_path, write_table
+from wattline.sources.tables import (
+    load_tables,
+    read_table,
+    table_path,
+    write_clustered,
+    write_table,
+)
 
 
 def _out(spark: SparkSession, path: str | None, name: str) -> str:
@@ -130,10 +137,8 @@ def ingest_readings(spark: SparkSession, raw: str, channels: DataFrame, out: str
     date of ``ts``.  Rows are not deduplicated: resends are legal.  Both
     outputs are rewritten, so a rerun on the same input gives the same tables.
     """
-    present = [c for c in spark.read.parquet(raw).columns if c in SCHEMAS["readings"].fieldNames()]
     schema = SCHEMAS["readings"]
-    from pyspark.sql.types import StructType
-
+    present = [c for c in spark.read.parquet(raw).columns if c in schema.fieldNames()]
     loaded = spark.read.schema(StructType([schema[c] for c in present])).parquet(raw)
     rows = energy.derive_power(apply_defaults(loaded, "readings", as_of))
     # Unknown channel ids are found on distinct values first, so the readings
@@ -201,8 +206,6 @@ def monthly_billing_close(spark: SparkSession, base: str, out_dir: str | None =
 def write_clustered_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Store readings laid out by day and sorted by channel and time; return
     them read back with their ``day`` column."""
-    from wattline.sources.tables import write_clustered
-
     path = _out(spark, out, "readings_clustered")
     write_clustered(read_table(spark, table_path(base, "readings"), "readings"), path)
     back = spark.read.parquet(path)

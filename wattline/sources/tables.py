@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattline.operators.keyed import apply_defaults
 from wattline.schemas import SCHEMAS
@@ -20,8 +21,7 @@ from wattline.schemas import SCHEMAS
 
 def table_path(base: str, table: str) -> str:
     """Where a table lives under a folder of tables (``<base>/<table>.parquet``)."""
-    candidate = os.path.join(base, f"{table}.parquet")
-    return candidate
+    return os.path.join(base, f"{table}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -47,10 +47,7 @@ def load_rows(spark: SparkSession, table: str, rows: Sequence, columns: Sequence
     explicit ``None`` in a supplied column stays NULL.
     """
     full = SCHEMAS[table]
-    sub = [full[c] for c in columns]
-    from pyspark.sql.types import StructType
-
-    df = spark.createDataFrame(list(rows), StructType(sub))
+    df = spark.createDataFrame(list(rows), StructType([full[c] for c in columns]))
     return apply_defaults(df, table, as_of)
 
 
