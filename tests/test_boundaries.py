@@ -57,7 +57,7 @@ def test_off_hours_energy(spark, night):
     assert (row.area, row.readings, row.avg_a, row.kwh) == ("Admin", 4, 19.75, 7.9)
 
 
-def test_reference_end_of_period_is_half_open(spark, night):
+def test_period_ending_at_midnight_drops_that_day(spark, night):
     # A period ending at midnight starting 3 March drops the rows of that day.
     t = topology(spark)
     rows = reports.peak_power_by_channel(night, t["channels"], t["devices"], t["panels"],

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare, duck
-from wattline.plans import reference_sql as R
+from wattline.plans import expected_sql as R
 from wattline.plans import run
 
 AS_OF = R.AS_OF_DEFAULT
