@@ -114,3 +114,25 @@ def test_stream_ingest_quarantines_unknown_channels(spark):
     assert sorted(stored) == [1, 2, 3, 4, 5, 8, 9]
     assert stored[1] == 6600.0 and stored[3] == 4000.0
     assert rejected == [6, 7]
+
+
+def test_device_status_stream_equals_snapshot(spark):
+    from wattline.operators.status import device_status_snapshot
+    from wattline.streaming import status as stream_status
+
+    root = tempfile.mkdtemp(prefix="wl-status-")
+    table, ckpt = os.path.join(root, "status"), os.path.join(root, "ckpt")
+    _run(_batches(), lambda landing: stream_status.stream_device_status(
+        spark, landing, table, ckpt, max_files=1))
+    channels = frame(spark, "channels", [{"channel_id": 1, "device_id": 1},
+                                         {"channel_id": 2, "device_id": 1},
+                                         {"channel_id": 3, "device_id": 2}])
+    devices = frame(spark, "devices", [{"device_id": 1, "device": "D1"},
+                                       {"device_id": 2, "device": "D2"}])
+    as_of = "2026-03-03 01:05:00"
+    got = sorted(map(tuple, stream_status.current_device_status(
+        spark, table, channels, devices, as_of).collect()))
+    want = sorted(map(tuple, device_status_snapshot(
+        frame(spark, "readings", _all_rows()), channels, devices, as_of).collect()))
+    assert got == want
+    assert got[0][1] == "ONLINE" and got[1][1] == "OFFLINE"

@@ -39,9 +39,17 @@ def build_session(master: str | None = None, app: str = "wattline",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a private one only if unset."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a single-machine session (master ``local``) gets a
+    private temporary folder; a cluster session must name shared storage,
+    because a machine-local folder would not survive the loss of that machine.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="wattline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
