@@ -136,3 +136,6 @@ def test_device_status_stream_equals_snapshot(spark):
         frame(spark, "readings", _all_rows()), channels, devices, as_of).collect()))
     assert got == want
     assert got[0][1] == "ONLINE" and got[1][1] == "OFFLINE"
+    compacted = stream_status.compact_device_status(spark, table, channels, devices, as_of,
+                                                    os.path.join(root, "compacted"))
+    assert sorted(tuple(r)[:4] for r in compacted.collect()) == want

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.power import effective_power_exact
+from wattline.operators.keyed import apply_defaults
 from wattline.operators.status import device_status_from_channels
 from wattline.streaming.common import finish, read_landing
 
@@ -53,3 +54,12 @@ def current_device_status(spark: SparkSession, table: str, channels: DataFrame,
               .select("channel_id", F.col("_l.last_ts").alias("last_ts"),
                       F.col("_l.power").alias("power")))
     return device_status_from_channels(latest, channels, devices, as_of)
+
+
+def compact_device_status(spark: SparkSession, table: str, channels: DataFrame,
+                          devices: DataFrame, as_of: _dt.datetime | str, out: str) -> DataFrame:
+    """Write the status log merged to one row per device (with ``updated_at``
+    = ``as_of``) to ``out``, a new location, and return it read back."""
+    current = current_device_status(spark, table, channels, devices, as_of)
+    apply_defaults(current, "device_status", as_of).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
