@@ -82,7 +82,3 @@ def from_daily_table(daily: DataFrame) -> DataFrame:
     return daily.select("channel_id", "day",
                         F.col("kwh").cast("decimal(38,3)").alias("kwh_dec"))
 
-
-def filled_readings(readings: DataFrame) -> DataFrame:
-    """Readings with the effective power in ``power_w`` (alias of derive_power)."""
-    return derive_power(readings)
