@@ -112,3 +112,14 @@ def test_stored_jobs_keep_existing_rows_on_rerun(spark):
                                     os.path.join(root, "s1"), os.path.join(root, "s2"))
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
     assert [r.status for r in s2.collect()] == ["ATRASO"]
+
+
+def test_reports_read_a_stored_daily_table(spark, sf001):
+    from wattline.plans import run
+
+    daily = os.path.join(tempfile.mkdtemp(prefix="wl-daily-"), "daily")
+    jobs.nightly_daily_energy(spark, sf001, daily)
+    for fn in (run.allocation_report, run.weekly_energy_by_site, run.cost_vs_invoice):
+        stored = sorted(map(tuple, fn(spark, sf001, daily=daily).collect()))
+        fresh = sorted(map(tuple, fn(spark, sf001).collect()))
+        assert stored == fresh

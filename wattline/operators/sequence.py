@@ -140,7 +140,8 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
             *[none(c) for c in extra_next if c not in extra_prev]))
     if next_cols:
         ghosts_of_day.append(F.struct(
-            F.lit(1).alias("_ghost"), F.col("_nts").alias("_t"), F.lit(-1).cast("bigint").alias("_i"),
+            F.lit(1).alias("_ghost"), F.col("_nts").alias("_t"),
+            F.lit(-1).cast("bigint").alias("_i"),
             *[none(c) for c in extra_prev if c not in extra_next],
             *[F.col(f"_n_{c}").alias(c) for c in extra_next]))
     if not ghosts_of_day:

@@ -55,7 +55,8 @@ def _ancestor_walk(panels: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     spark = panels.sparkSession
     checkpoint_dir(spark)
     ids = panels.select("panel_id").where(F.col("panel_id").isNotNull()).distinct()
-    up = (panels.select(F.col("panel_id").alias("_child"), F.col("parent_panel_id").alias("_parent"))
+    up = (panels.select(F.col("panel_id").alias("_child"),
+                        F.col("parent_panel_id").alias("_parent"))
           .where(F.col("_child").isNotNull() & F.col("_parent").isNotNull())
           .join(ids.withColumnRenamed("panel_id", "_parent"), "_parent", "left_semi")
           .dropDuplicates(["_child"]))

@@ -31,8 +31,15 @@ def _now(spark: SparkSession, as_of):
     return spark.range(1).select(F.localtimestamp()).first()[0]
 
 
-def daily_energy_table(spark: SparkSession, base: str) -> DataFrame:
-    """Exact daily kWh per channel (time-weighted rule) from the readings."""
+def daily_energy_table(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
+    """Exact daily kWh per channel (time-weighted rule).
+
+    With ``daily`` (the path of a stored daily energy table, as written by the
+    nightly job) the stored values are read; otherwise they are computed from
+    the readings.
+    """
+    if daily:
+        return energy.from_daily_table(spark.read.parquet(daily))
     return energy.daily_energy_integral(_t(spark, base, "readings")["readings"])
 
 
@@ -53,60 +60,62 @@ def daily_energy_integral(spark: SparkSession, base: str) -> DataFrame:
     return energy.as_daily_table(daily_energy_table(spark, base))
 
 
-def allocate_invoices(spark: SparkSession, base: str) -> DataFrame:
+def allocate_invoices(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "invoices", "channels", "devices", "panels")
-    alloc = billing.allocate_invoices(t["invoices"], daily_energy_table(spark, base),
+    alloc = billing.allocate_invoices(t["invoices"], daily_energy_table(spark, base, daily),
                                       t["channels"], t["devices"], t["panels"])
     return alloc.select("invoice_id", "area_id", *[F.col(c).cast("double").alias(c)
                                                    for c in ("kwh", "share_pct", "amount")])
 
 
-def allocation_report(spark: SparkSession, base: str) -> DataFrame:
+def allocation_report(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "invoices", "channels", "devices", "panels", "areas", "sites")
-    alloc = billing.allocate_invoices(t["invoices"], daily_energy_table(spark, base),
+    alloc = billing.allocate_invoices(t["invoices"], daily_energy_table(spark, base, daily),
                                       t["channels"], t["devices"], t["panels"])
     return billing.allocation_report(alloc, t["invoices"], t["areas"], t["sites"])
 
 
-def monthly_area_bill(spark: SparkSession, base: str) -> DataFrame:
+def monthly_area_bill(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     """Readings to what each named area owes on each month's bill."""
-    return allocation_report(spark, base)
+    return allocation_report(spark, base, daily=daily)
 
 
-def estimate_cost(spark: SparkSession, base: str, period=None) -> DataFrame:
+def estimate_cost(spark: SparkSession, base: str, period=None,
+                  daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "tariffs", "channels", "devices", "panels")
-    out = billing.estimate_cost(daily_energy_table(spark, base), t["tariffs"], t["channels"],
-                                t["devices"], t["panels"], period)
+    out = billing.estimate_cost(daily_energy_table(spark, base, daily), t["tariffs"],
+                                t["channels"], t["devices"], t["panels"], period)
     return out.select("site_id", "day", *[F.col(c).cast("double").alias(c)
                                           for c in ("kwh", "price_per_kwh", "cost")])
 
 
-def cost_vs_invoice(spark: SparkSession, base: str) -> DataFrame:
+def cost_vs_invoice(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "invoices", "tariffs", "channels", "devices", "panels")
-    return billing.cost_vs_invoice(t["invoices"], daily_energy_table(spark, base), t["tariffs"],
-                                   t["channels"], t["devices"], t["panels"])
+    return billing.cost_vs_invoice(t["invoices"], daily_energy_table(spark, base, daily),
+                                   t["tariffs"], t["channels"], t["devices"], t["panels"])
 
 
-def invoice_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+def invoice_reconciliation(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "invoices", "sites", "channels", "devices", "panels")
     return billing.invoice_reconciliation(t["invoices"], t["sites"],
-                                          daily_energy_table(spark, base), t["channels"],
+                                          daily_energy_table(spark, base, daily), t["channels"],
                                           t["devices"], t["panels"])
 
 
-def goal_progress(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+def goal_progress(spark: SparkSession, base: str, as_of=None,
+                  daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "goals", "channels", "devices", "panels")
-    return billing.goal_progress(t["goals"], daily_energy_table(spark, base), t["channels"],
-                                 t["devices"], t["panels"], _now(spark, as_of))
+    return billing.goal_progress(t["goals"], daily_energy_table(spark, base, daily),
+                                 t["channels"], t["devices"], t["panels"], _now(spark, as_of))
 
 
 def panel_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     return topology.panel_hierarchy(_t(spark, base, "panels")["panels"])
 
 
-def panel_tree_energy(spark: SparkSession, base: str) -> DataFrame:
+def panel_tree_energy(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "panels", "channels", "devices")
-    return rollups.panel_tree_energy(daily_energy_table(spark, base), t["channels"],
+    return rollups.panel_tree_energy(daily_energy_table(spark, base, daily), t["channels"],
                                      t["devices"], t["panels"])
 
 
@@ -134,15 +143,16 @@ def device_status_snapshot(spark: SparkSession, base: str, as_of=None) -> DataFr
 
 # ----------------------------------------------------------------- reports ----
 
-def daily_energy_by_area(spark: SparkSession, base: str, period=None) -> DataFrame:
+def daily_energy_by_area(spark: SparkSession, base: str, period=None,
+                         daily: str | None = None) -> DataFrame:
     t = _t(spark, base, *DIMS)
-    return reports.daily_energy_by_area(daily_energy_table(spark, base), t["channels"],
+    return reports.daily_energy_by_area(daily_energy_table(spark, base, daily), t["channels"],
                                         t["devices"], t["panels"], t["areas"], period)
 
 
-def weekly_energy_by_site(spark: SparkSession, base: str) -> DataFrame:
+def weekly_energy_by_site(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, *DIMS)
-    return reports.weekly_energy_by_site(daily_energy_table(spark, base), t["channels"],
+    return reports.weekly_energy_by_site(daily_energy_table(spark, base, daily), t["channels"],
                                          t["devices"], t["panels"], t["sites"])
 
 
@@ -256,7 +266,8 @@ def reading_coverage_by_day(spark: SparkSession, base: str, first_day, last_day,
     out = spine.join(seen, ["channel_id", "day"], "left")
     covered = F.coalesce(F.col("_c"), F.lit(0)).cast("int")
     return out.select("channel_id", "day", F.lit(slots).cast("int").alias("slots"),
-                      covered.alias("covered"), (F.lit(slots) - covered).cast("int").alias("missing"))
+                      covered.alias("covered"),
+                      (F.lit(slots) - covered).cast("int").alias("missing"))
 
 
 def read_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -269,9 +280,9 @@ def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_primary_keys(_t(spark, base, *ALL_TABLES))
 
 
-def tariff_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+def tariff_coverage_gaps(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     """Site-days with metered energy but no tariff in force, which pricing and
     bill estimates would leave unpriced.  ``site_id, day, kwh``, by site and day."""
-    priced = estimate_cost(spark, base)
+    priced = estimate_cost(spark, base, daily=daily)
     return (priced.where(F.col("price_per_kwh").isNull()).select("site_id", "day", "kwh")
             .orderBy("site_id", "day"))
