@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tables import frame, reading
 from wattline.operators import alerts, energy
@@ -32,7 +33,9 @@ def _batches():
           reading(7, "2026-03-02 11:00:00", 99, 1.0, 220.0)]
     # Late: falls between readings 2 and 4, on day 1.
     b3 = [reading(8, "2026-03-01 20:00:00", 1, 100.0, 220.0),
-          reading(9, "2026-03-03 01:00:00", 1, 20.0, 220.0)]
+          reading(9, "2026-03-03 01:00:00", 1, 20.0, 220.0),
+          # Channel 2's previous reading is two days earlier.
+          reading(10, "2026-03-03 02:00:00", 2, 5.0, 220.0, 1000.0)]
     return [b1, b2, b3]
 
 
@@ -90,12 +93,14 @@ def test_generate_alerts_stream_equals_batch(spark):
     assert got == want
 
 
-def test_incremental_daily_energy_revises_late_days(spark):
+@pytest.mark.parametrize("lookback_days", [0, 7])
+def test_incremental_daily_energy_revises_late_days(spark, lookback_days):
+    # With no look-back, channel 2's earlier day is found in older partitions.
     root = tempfile.mkdtemp(prefix="wl-daily-")
     table = os.path.join(root, "daily")
     _run(_batches(), lambda landing: stream_daily.incremental_daily_energy(
         spark, landing, os.path.join(root, "store"), table, os.path.join(root, "ckpt"),
-        max_files=1))
+        max_files=1, lookback_days=lookback_days))
     got = sorted((r.channel_id, str(r.day), r.kwh) for r in spark.read.parquet(table).collect())
     batch = energy.as_daily_table(energy.daily_energy_integral(frame(spark, "readings",
                                                                      _all_rows())))
@@ -111,7 +116,7 @@ def test_stream_ingest_quarantines_unknown_channels(spark):
         spark, landing, channels, table, quarantine, os.path.join(root, "ckpt"), max_files=1))
     stored = {r.reading_id: r.power_w for r in spark.read.parquet(table).collect()}
     rejected = sorted(r.reading_id for r in spark.read.parquet(quarantine).collect())
-    assert sorted(stored) == [1, 2, 3, 4, 5, 8, 9]
+    assert sorted(stored) == [1, 2, 3, 4, 5, 8, 9, 10]
     assert stored[1] == 6600.0 and stored[3] == 4000.0
     assert rejected == [6, 7]
 

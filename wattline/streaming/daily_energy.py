@@ -6,7 +6,10 @@ the last run) does three idempotent steps:
 1. stores its readings in the reading store, partitioned by (day, batch_id)
    and overwriting only its own partitions;
 2. finds the affected days: each new reading's day and, per channel, the
-   previous day with readings, whose last interval a new reading may shorten;
+   previous day with readings, whose last interval a new reading may shorten.
+   That day is looked up in the last few day partitions; only channels silent
+   for that whole stretch are looked up further back, so a batch does not scan
+   the whole history;
 3. recomputes the time-weighted kWh of every channel on the affected days
    from the store (reading only days from the earliest affected one on, for
    the look-ahead to the next reading) and overwrites just those day
@@ -17,6 +20,8 @@ A retried batch repeats the same writes, and untouched days keep their rows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,24 +31,35 @@ from wattline.streaming.common import finish, read_landing
 
 
 def refresh_days(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
-                 table: str) -> None:
+                 table: str, lookback_days: int = 7) -> None:
     cols = SCHEMAS["readings"].fieldNames()
     (batch.select(cols).withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(store))
     new_days = (batch.where(F.col("channel_id").isNotNull())
                 .select("channel_id", F.to_date("ts").alias("day")).distinct())
-    bounds = new_days.agg(F.max("day").alias("hi")).first()
+    bounds = new_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds is None or bounds["hi"] is None:
         return
     stored = spark.read.parquet(store)
-    present = (stored.where(F.col("day") <= F.lit(bounds["hi"]))
-               .where(F.col("channel_id").isNotNull())
-               .select("channel_id", "day").distinct())
+    since = bounds["lo"] - _dt.timedelta(days=lookback_days)
+    # Previous day with readings, looked up in a few recent day partitions.
+    recent = (stored.where(F.col("day").between(F.lit(since), F.lit(bounds["hi"])))
+              .where(F.col("channel_id").isNotNull())
+              .select("channel_id", "day").distinct())
     w = Window.partitionBy("channel_id").orderBy("day")
-    with_prev = present.select("channel_id", "day", F.lag("day").over(w).alias("prev_day"))
-    touched = with_prev.join(new_days, ["channel_id", "day"], "left_semi")
-    affected = (touched.select("day").union(touched.select(F.col("prev_day").alias("day")))
+    touched = (recent.select("channel_id", "day", F.lag("day").over(w).alias("prev_day"))
+               .join(new_days, ["channel_id", "day"], "left_semi"))
+    prev_days = touched.select(F.col("prev_day").alias("day"))
+    # Channels silent for the whole look-back: search older partitions, for
+    # those channels only, and only when there are any.
+    unresolved = touched.where(F.col("prev_day").isNull()).select("channel_id").distinct()
+    if not unresolved.isEmpty():
+        older = (stored.where(F.col("day") < F.lit(since))
+                 .join(unresolved, "channel_id", "left_semi")
+                 .groupBy("channel_id").agg(F.max("day").alias("day")))
+        prev_days = prev_days.unionByName(older.select("day"))
+    affected = (touched.select("day").unionByName(prev_days)
                 .where(F.col("day").isNotNull()).distinct())
     low = affected.agg(F.min("day")).first()[0]
     readings = stored.where(F.col("day") >= F.lit(low)).select(cols)
@@ -56,9 +72,10 @@ def refresh_days(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
 
 def incremental_daily_energy(spark: SparkSession, landing: str, store: str, table: str,
                              checkpoint: str, max_files: int | None = None,
-                             available_now: bool = True):
+                             available_now: bool = True, lookback_days: int = 7):
     src = read_landing(spark, landing, max_files)
-    w = (src.writeStream.foreachBatch(lambda df, bid: refresh_days(spark, df, bid, store, table))
+    w = (src.writeStream.foreachBatch(
+        lambda df, bid: refresh_days(spark, df, bid, store, table, lookback_days))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     query = w.start()
