@@ -1,14 +1,16 @@
 """Command line: run a report, a stored job or a stream.
 
-    spark-submit -m wattline report device_liveness --tables /data/metering \
+    python -m wattline report device_liveness --tables /data/metering \
         --out /warehouse/reports/liveness --as-of "2026-04-01 00:00"
-    spark-submit -m wattline nightly --tables /data/metering --out /warehouse/daily_energy
-    spark-submit -m wattline close --tables /data/metering --out /warehouse/close/2026-03
-    spark-submit -m wattline ingest --raw /landing/batch --tables /data/metering \
+    python -m wattline nightly --tables /data/metering --out /warehouse/daily_energy
+    python -m wattline close --tables /data/metering --out /warehouse/close/2026-03
+    python -m wattline ingest --raw /landing/batch --tables /data/metering \
         --out /warehouse/readings --quarantine /warehouse/quarantine
-    spark-submit -m wattline stream alerts --landing /landing/readings \
+    python -m wattline stream alerts --landing /landing/readings \
         --out /warehouse/alerts --checkpoint /checkpoints/alerts --delay "3 days"
 
+On a cluster, ship the package and submit this file:
+``spark-submit --py-files wattline.zip wattline/__main__.py report ...``.
 Reports are written as Parquet to ``--out`` (or shown when it is omitted).
 """
 
