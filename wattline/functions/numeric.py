@@ -51,12 +51,10 @@ def round_ratio(num, den, places: int, scale: int = 9) -> Column:
     factor = F.lit(Decimal(10) ** scale)
     a = (F.abs(num) * factor).cast("decimal(38,0)")
     b = (F.abs(den) * factor).cast("decimal(38,0)")
-    top = (a * F.lit(Decimal(2) * Decimal(10) ** places)).cast("decimal(38,0)") + b
+    top = ((a * F.lit(Decimal(2) * Decimal(10) ** places)).cast("decimal(38,0)") + b) \
+        .cast("decimal(38,0)")
     bottom = (b * F.lit(Decimal(2))).cast("decimal(38,0)")
-    top = top.cast("decimal(38,0)")
-    whole = F.when(
-        b != 0, ((top - top % bottom) / bottom).cast("decimal(38,0)")
-    )
+    whole = F.when(b != 0, ((top - top % bottom) / bottom).cast("decimal(38,0)"))
     magnitude = whole * F.lit(Decimal(1).scaleb(-places))
     negative = (num < 0) != (den < 0)
     return F.when(negative, -magnitude).otherwise(magnitude).cast(f"decimal(38,{places})")

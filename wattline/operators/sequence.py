@@ -76,10 +76,11 @@ def hot_key_slices(rows: DataFrame, key: str, ts: str, rows_per_slice: int,
     return {r[0]: int(r[1]) for r in hot.collect()}
 
 
-def _slice_of(key: str, ts: str, slices: dict) -> Column:
+def _slice_of(key: str, key_type, ts: str, slices: dict) -> Column:
     if not slices:
         return F.lit(0)
-    per_key = F.create_map(*[x for k, n in slices.items() for x in (F.lit(k), F.lit(n))])
+    per_key = F.create_map(*[x for k, n in slices.items()
+                             for x in (F.lit(k).cast(key_type), F.lit(n))])
     n = F.coalesce(per_key[F.col(key)], F.lit(1)).cast("bigint")
     second_of_day = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("bigint")
     return F.floor(second_of_day * n / F.lit(86400)).cast("int")
@@ -102,7 +103,7 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
     base = readings.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date(F.col(ts)))
     slices = (hot_key_slices(base, key, ts, rows_per_slice, max_hot_channels)
               if rows_per_slice else {})
-    base = base.withColumn(SLICE, _slice_of(key, ts, slices))
+    base = base.withColumn(SLICE, _slice_of(key, base.schema[key].dataType, ts, slices))
     extra_prev = [c for c in prev_cols if c not in (ts, tie)]
     extra_next = [c for c in next_cols if c not in (ts, tie)]
 
