@@ -48,9 +48,9 @@ def _ancestor_walk(panels: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     Returns panel_id, chain (ancestors nearest first), ended ('root' when the
     last ancestor has no valid parent, 'self' when the walk came back to the
     panel itself, 'loop' when it entered a cycle the panel is not part of).
-    One join and one job per level of the tree.  Each level is cached; every
-    few levels, and at the end, the state is checkpointed to the shared
-    checkpoint folder so the lineage stays short however deep the tree.
+    One join and one job per level of the tree.  Each level is cached, and
+    every few levels the state is checkpointed to the shared checkpoint
+    folder, so the lineage stays short however deep the tree.
     """
     spark = panels.sparkSession
     checkpoint_dir(spark)
@@ -88,10 +88,12 @@ def _ancestor_walk(panels: DataFrame, checkpoint_every: int = 8) -> DataFrame:
             cached.append(state)
         if state.where(F.col("ended").isNull()).isEmpty():
             break
-    result = state.select("panel_id", "chain", "ended").checkpoint(eager=True)
+    # The last level is cached or checkpointed already, and its lineage goes
+    # back at most ``checkpoint_every`` levels; earlier caches can go.
     for df in cached:
-        df.unpersist()
-    return result
+        if df is not state:
+            df.unpersist()
+    return state.select("panel_id", "chain", "ended")
 
 
 def panel_hierarchy(panels: DataFrame) -> DataFrame:
