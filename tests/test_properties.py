@@ -128,3 +128,36 @@ def test_panel_tree_energy_matches_brute_force(spark):
         for a in ancestors(p):
             want[a] += float(own[p])
     assert got == want
+
+
+def test_shares_add_up_to_the_bill_within_half_a_cent_per_area(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wattline.plans import run
+    from wattline.sources.tables import load_tables
+
+    alloc = run.allocate_invoices(spark, sf001)
+    totals = alloc.groupBy("invoice_id").agg(F.sum("amount").alias("paid"),
+                                             F.sum("share_pct").alias("pct"),
+                                             F.count(F.lit(1)).alias("areas"))
+    inv = load_tables(spark, sf001, ["invoices"])["invoices"]
+    rows = totals.join(inv, "invoice_id").collect()
+    assert rows
+    for r in rows:
+        assert abs(r.paid - float(r.total_amount)) <= 0.005 * r.areas + 1e-9
+        assert abs(r.pct - 100.0) <= 0.005 * r.areas + 1e-9
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 17])
+def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
+    from wattline.plans import run
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        got = sorted(map(tuple, run.daily_energy_integral(spark, sf001).collect()))
+        alerts = sorted(map(tuple, run.generate_alerts(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == sorted(map(tuple, run.daily_energy_integral(spark, sf001).collect()))
+    assert alerts == sorted(map(tuple, run.generate_alerts(spark, sf001).collect()))
