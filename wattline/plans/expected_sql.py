@@ -337,6 +337,27 @@ JOIN devices d ON c.device_id = d.device_id
 GROUP BY 1 HAVING MAX(r.ts) < TIMESTAMP '__AS_OF__' - INTERVAL 60 MINUTE
 ORDER BY last_ts"""
 
+# Outages: silence after a reading (to the device's next reading, or to the
+# given time after its last) strictly longer than 10 minutes; OFFLINE when
+# strictly longer than 60.
+DEVICE_OUTAGES = """
+WITH r AS (
+  SELECT c.device_id, r.ts, r.reading_id
+  FROM readings r JOIN channels c ON r.channel_id = c.channel_id
+  WHERE r.ts <= TIMESTAMP '__AS_OF__' AND c.device_id IS NOT NULL
+),
+s AS (
+  SELECT device_id, ts,
+         LEAD(ts) OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS nxt
+  FROM r
+),
+u AS (SELECT *, COALESCE(nxt, TIMESTAMP '__AS_OF__') AS till FROM s)
+SELECT device_id, ts AS silent_from, nxt AS resumed_at,
+       CAST(""" + _rnd("CAST(epoch_us(till) - epoch_us(ts) AS HUGEINT)", "60000000") + """ AS BIGINT)
+         AS silent_minutes,
+       CASE WHEN till > ts + INTERVAL 60 MINUTE THEN 'OFFLINE' ELSE 'ATRASO' END AS worst_status
+FROM u WHERE till > ts + INTERVAL 10 MINUTE"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

@@ -215,6 +215,14 @@ def stale_devices(spark: SparkSession, base: str, as_of=None, minutes: int = 60)
                                  _now(spark, as_of), minutes)
 
 
+def device_outages(spark: SparkSession, base: str, as_of=None, late_minutes: int = 10,
+                   offline_minutes: int = 60) -> DataFrame:
+    """Each device's stretches of silence that made it late or offline."""
+    t = _t(spark, base, "readings", "channels")
+    return status.device_outages(t["readings"], t["channels"], _now(spark, as_of),
+                                 late_minutes, offline_minutes)
+
+
 # ----------------------------------------------------------------- quality ----
 
 ALL_TABLES = ("sites", "areas", "panels", "devices", "channels", "readings", "alerts",
