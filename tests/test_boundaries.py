@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tables import frame, reading, topology, ts
-from wattline.operators import alerts, billing, energy, status, topology as topo
+from wattline.operators import alerts, billing, energy, rollups, status, topology as topo
 from wattline.plans import reports
 
 # One channel at 200 V with power omitted, around midnight.
@@ -218,3 +218,28 @@ def test_integrity_checks_on_odd_values(spark):
     orphans = [(r.table_name, r.column_name, r.row_id, r.missing_id)
                for r in quality.check_foreign_keys({"panels": panels}).collect()]
     assert orphans == [("panels", "parent_panel_id", 1, 9)]
+
+
+def test_panel_net_energy_subtracts_direct_children_only(spark):
+    # Panel 1 feeds 2 and 3, panel 2 feeds 4; panel 5 names itself as parent.
+    panels = [{"panel_id": 1, "panel": "P1", "site_id": 1, "area_id": 1},
+              {"panel_id": 2, "panel": "P2", "site_id": 1, "area_id": 1, "parent_panel_id": 1},
+              {"panel_id": 3, "panel": "P3", "site_id": 1, "area_id": 1, "parent_panel_id": 1},
+              {"panel_id": 4, "panel": "P4", "site_id": 1, "area_id": 1, "parent_panel_id": 2},
+              {"panel_id": 5, "panel": "P5", "site_id": 1, "area_id": 1, "parent_panel_id": 5}]
+    devices = [{"device_id": d, "device": f"D{d}", "panel_id": d} for d in range(1, 6)]
+    channels = [{"channel_id": d, "device_id": d, "phase": "A", "channel": f"C{d}"}
+                for d in range(1, 6)]
+    t = topology(spark, panels=panels, devices=devices, channels=channels)
+    daily = spark.createDataFrame(
+        [(1, dt.date(2026, 3, 1), Decimal("100.000")), (2, dt.date(2026, 3, 1), Decimal("30.500")),
+         (3, dt.date(2026, 3, 1), Decimal("9.250")), (4, dt.date(2026, 3, 1), Decimal("20.000")),
+         (5, dt.date(2026, 3, 1), Decimal("7.000")), (1, dt.date(2026, 3, 2), Decimal("50.000")),
+         (3, dt.date(2026, 3, 2), Decimal("1.000"))],
+        "channel_id bigint, day date, kwh_dec decimal(38,3)")
+    got = sorted((r.panel_id, r.day.day, r.own_kwh, r.children_kwh, r.net_kwh)
+                 for r in rollups.panel_net_energy(daily, t["channels"], t["devices"],
+                                                   t["panels"]).collect())
+    assert got == [(1, 1, 100.0, 39.75, 60.25), (1, 2, 50.0, 1.0, 49.0),
+                   (2, 1, 30.5, 20.0, 10.5), (3, 1, 9.25, 0.0, 9.25), (3, 2, 1.0, 0.0, 1.0),
+                   (4, 1, 20.0, 0.0, 20.0), (5, 1, 7.0, 0.0, 7.0)]

@@ -54,3 +54,34 @@ def panel_tree_energy(daily: DataFrame, channels: DataFrame, devices: DataFrame,
         to_double(F.round(F.coalesce("own", F.lit(0).cast("decimal(38,3)")), 3)).alias("own_kwh"),
         to_double(F.round("subtree", 3)).alias("subtree_kwh"),
     )
+
+
+def panel_net_energy(daily: DataFrame, channels: DataFrame, devices: DataFrame,
+                     panels: DataFrame) -> DataFrame:
+    """Each metered panel's own daily kWh less that of the panels it feeds.
+
+    Where a child panel's supply runs through its parent's meters (meters
+    wired in series), the parent's meters also see the child's load; the
+    difference is what the parent's own circuits used.  Children are panels
+    whose ``parent_panel_id`` names this panel (a panel naming itself is not
+    its own child).  One row per (panel, day) where the panel's own channels
+    have energy; ``children_kwh`` is 0 when no child metered anything that
+    day.  A negative ``net_kwh`` points at meters that are not in series or
+    at a metering fault.
+    """
+    own = (panel_day_energy(daily, channels, devices, panels)
+           .groupBy("panel_id", "day").agg(F.sum("kwh_dec").alias("own")))
+    feeds = (panels.select(F.col("panel_id").alias("_child"),
+                           F.col("parent_panel_id").alias("_parent"))
+             .where(F.col("_parent").isNotNull() & (F.col("_parent") != F.col("_child"))))
+    children = (own.join(feeds, own["panel_id"] == feeds["_child"])
+                .groupBy(F.col("_parent").alias("panel_id"), "day")
+                .agg(F.sum("own").alias("children")))
+    out = own.join(children, ["panel_id", "day"], "left")
+    zero = F.lit(0).cast("decimal(38,3)")
+    return out.select(
+        "panel_id", "day",
+        to_double(F.round("own", 3)).alias("own_kwh"),
+        to_double(F.round(F.coalesce("children", zero), 3)).alias("children_kwh"),
+        to_double(F.round(F.col("own") - F.coalesce("children", zero), 3)).alias("net_kwh"),
+    )

@@ -358,6 +358,21 @@ SELECT device_id, ts AS silent_from, nxt AS resumed_at,
        CASE WHEN till > ts + INTERVAL 60 MINUTE THEN 'OFFLINE' ELSE 'ATRASO' END AS worst_status
 FROM u WHERE till > ts + INTERVAL 10 MINUTE"""
 
+# Own daily energy per panel, less that of the panels naming it as parent.
+PANEL_NET_ENERGY = "WITH " + _DAILY_MILLI + _LINKS + """,
+own AS (
+  SELECT l.panel_id, d.day, SUM(d.km) AS k
+  FROM daily d JOIN links l ON d.channel_id = l.channel_id GROUP BY 1, 2
+),
+kids AS (
+  SELECT p.parent_panel_id AS panel_id, o.day, SUM(o.k) AS k
+  FROM own o JOIN panels p ON o.panel_id = p.panel_id
+  WHERE p.parent_panel_id IS NOT NULL AND p.parent_panel_id <> p.panel_id GROUP BY 1, 2
+)
+SELECT o.panel_id, o.day, o.k / 1000.0 AS own_kwh, COALESCE(c.k, 0) / 1000.0 AS children_kwh,
+       (o.k - COALESCE(c.k, 0)) / 1000.0 AS net_kwh
+FROM own o LEFT JOIN kids c ON o.panel_id = c.panel_id AND o.day = c.day"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

@@ -119,6 +119,13 @@ def panel_tree_energy(spark: SparkSession, base: str, daily: str | None = None)
                                      t["devices"], t["panels"])
 
 
+def panel_net_energy(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
+    """Daily kWh of each metered panel less that of the panels it feeds."""
+    t = _t(spark, base, "panels", "channels", "devices")
+    return rollups.panel_net_energy(daily_energy_table(spark, base, daily), t["channels"],
+                                    t["devices"], t["panels"])
+
+
 def detect_overcurrent(spark: SparkSession, base: str) -> DataFrame:
     return al.detect_overcurrent(_t(spark, base, "readings")["readings"])
 
