@@ -243,3 +243,36 @@ def test_panel_net_energy_subtracts_direct_children_only(spark):
     assert got == [(1, 1, 100.0, 39.75, 60.25), (1, 2, 50.0, 1.0, 49.0),
                    (2, 1, 30.5, 20.0, 10.5), (3, 1, 9.25, 0.0, 9.25), (3, 2, 1.0, 0.0, 1.0),
                    (4, 1, 20.0, 0.0, 20.0), (5, 1, 7.0, 0.0, 7.0)]
+
+
+def test_site_peak_demand(spark):
+    # Site 1 has channels 1 and 2; channel 3 belongs to site 2.
+    panels = [{"panel_id": 1, "panel": "P1", "site_id": 1, "area_id": 1},
+              {"panel_id": 2, "panel": "P2", "site_id": 2, "area_id": 1}]
+    devices = [{"device_id": 1, "device": "D1", "panel_id": 1},
+               {"device_id": 2, "device": "D2", "panel_id": 2}]
+    channels = [{"channel_id": 1, "device_id": 1, "phase": "A", "channel": "A"},
+                {"channel_id": 2, "device_id": 1, "phase": "B", "channel": "B"},
+                {"channel_id": 3, "device_id": 2, "phase": "A", "channel": "A"}]
+    t = topology(spark, panels=panels, devices=devices, channels=channels)
+    r = frame(spark, "readings", [
+        # 10:00-10:15: channel 1 averages 1500 W, channel 2 adds 500 W -> 2 kW.
+        reading(1, "2026-03-01 10:01:00", channel=1, power=1000.0),
+        reading(2, "2026-03-01 10:14:59", channel=1, power=2000.0),
+        reading(3, "2026-03-01 10:05:00", channel=2, power=500.0),
+        # 10:15-10:30: the same 2 kW again; the earlier interval is the peak.
+        reading(4, "2026-03-01 10:15:00", channel=1, power=2000.0),
+        # NULL power is skipped; a NULL-only interval gives no demand.
+        reading(5, "2026-03-01 11:00:00", channel=1),
+        reading(6, "2026-03-02 08:00:00", channel=2),
+        reading(7, "2026-03-01 23:59:00", channel=3, current=10.0, voltage=127.0),
+    ])
+    got = sorted((x.site_id, x.day.day, x.peak_kw, x.peak_start) for x in energy.site_peak_demand(
+        r, t["channels"], t["devices"], t["panels"]).collect())
+    assert got == [(1, 1, 2.0, ts("2026-03-01 10:00:00")), (2, 1, 1.27, ts("2026-03-01 23:45:00"))]
+    hourly = sorted((x.site_id, x.peak_kw, x.peak_start) for x in energy.site_peak_demand(
+        r, t["channels"], t["devices"], t["panels"], interval_minutes=60).collect())
+    # Over the hour channel 1 averages (1000 + 2000 + 2000) / 3 W.
+    assert hourly == [(1, 2.167, ts("2026-03-01 10:00:00")), (2, 1.27, ts("2026-03-01 23:00:00"))]
+    with pytest.raises(ValueError):
+        energy.site_peak_demand(r, t["channels"], t["devices"], t["panels"], interval_minutes=7)

@@ -21,6 +21,7 @@ from wattline.functions.numeric import round_ratio, to_double
 from wattline.functions.power import effective_power, effective_power_exact
 from wattline.functions.timefn import elapsed_micros
 from wattline.operators.sequence import DAY, with_neighbours
+from wattline.operators.topology import channel_panels
 
 # W x microseconds per kWh.
 _WUS_PER_KWH = Decimal(1000) * Decimal(3600) * Decimal(1_000_000)
@@ -82,3 +83,55 @@ def from_daily_table(daily: DataFrame) -> DataFrame:
     return daily.select("channel_id", "day",
                         F.col("kwh").cast("decimal(38,3)").alias("kwh_dec"))
 
+
+
+def interval_start(ts, minutes: int):
+    """Start of the ``minutes``-long clock interval holding ``ts`` (intervals
+    start at midnight; ``minutes`` must divide a day)."""
+    if minutes <= 0 or 1440 % minutes:
+        raise ValueError("interval minutes must divide 1440")
+    t = F.col(ts) if isinstance(ts, str) else ts
+    of_day = F.hour(t) * 60 + F.minute(t)
+    start_min = (F.floor(of_day / F.lit(minutes)) * F.lit(minutes)).cast("int")
+    return F.to_date(t).cast("timestamp_ntz") + F.make_dt_interval(mins=start_min)
+
+
+def site_peak_demand(readings: DataFrame, channels: DataFrame, devices: DataFrame,
+                     panels: DataFrame, interval_minutes: int = 15) -> DataFrame:
+    """Each site's highest interval demand per day, in kW.
+
+    A channel's demand in an interval is the mean effective power of its
+    readings there (rounded to 0.1 mW); a site's demand is the sum over the
+    channels whose panel has that site.  The day's peak is the highest site
+    demand of its intervals, rounded to 3 places of kW; ``peak_start`` is the
+    first interval reaching it.  Days on which no channel of the site
+    reported power give no row.
+
+    Readings are first reduced to one row per (channel, interval) with a
+    map-side partial sum and count, then joined to the channel's site, then
+    summed per (site, interval), so a busy channel or site is spread over its
+    intervals.  Returns ``site_id, day, peak_kw, peak_start``.
+    """
+    p = effective_power_exact()
+    per_channel = (readings.where(F.col("channel_id").isNotNull())
+                   .groupBy("channel_id", interval_start("ts", interval_minutes).alias("slot"))
+                   .agg(F.sum(p).alias("_s"), F.count(p).alias("_n"))
+                   .where(F.col("_n") > 0)
+                   .select("channel_id", "slot",
+                           round_ratio(F.col("_s"), F.col("_n").cast("decimal(20,0)"), 4)
+                           .alias("_w")))
+    sites = (channel_panels(channels, devices, panels).where(F.col("site_id").isNotNull())
+             .select("channel_id", "site_id"))
+    per_site = (per_channel.join(sites, "channel_id")
+                .groupBy("site_id", "slot").agg(F.sum("_w").alias("_d")))
+    # One exact key orders by demand (in 0.1 mW), then by the earlier interval
+    # of the day, so the day's aggregate stays a hash aggregate.
+    minute_of_day = F.hour("slot") * 60 + F.minute("slot")
+    first_of_peak = ((F.col("_d") * F.lit(Decimal(10) ** 8)).cast("decimal(38,0)")
+                     + (F.lit(9999) - minute_of_day)).cast("decimal(38,0)")
+    peaks = (per_site.groupBy("site_id", F.to_date("slot").alias("day"))
+             .agg(F.max("_d").alias("_peak"), F.max_by("slot", first_of_peak).alias("peak_start")))
+    return peaks.select(
+        "site_id", "day",
+        to_double(round_ratio(F.col("_peak"), F.lit(Decimal(1000)), 3)).alias("peak_kw"),
+        "peak_start")

@@ -373,6 +373,26 @@ SELECT o.panel_id, o.day, o.k / 1000.0 AS own_kwh, COALESCE(c.k, 0) / 1000.0 AS
        (o.k - COALESCE(c.k, 0)) / 1000.0 AS net_kwh
 FROM own o LEFT JOIN kids c ON o.panel_id = c.panel_id AND o.day = c.day"""
 
+# Per site and day, the highest 15-minute demand: the sum over the site's
+# channels of each channel's mean power in the interval (units of 0.1 mW).
+SITE_PEAK_DEMAND = "WITH " + _READINGS_MW + _LINKS + """,
+cs AS (
+  SELECT channel_id,
+         CAST(CAST(ts AS DATE) AS TIMESTAMP)
+           + to_minutes(CAST(((hour(ts) * 60 + minute(ts)) // 15) * 15 AS BIGINT)) AS slot,
+         SUM(p_mw) AS s, COUNT(p_mw) AS n
+  FROM rmw WHERE channel_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(p_mw) > 0
+),
+sd AS (
+  SELECT l.site_id, cs.slot, SUM(""" + _rnd("cs.s * 10", "cs.n") + """) AS d
+  FROM cs JOIN links l ON cs.channel_id = l.channel_id
+  WHERE l.site_id IS NOT NULL GROUP BY 1, 2
+),
+mx AS (SELECT *, MAX(d) OVER (PARTITION BY site_id, CAST(slot AS DATE)) AS top FROM sd)
+SELECT site_id, CAST(slot AS DATE) AS day, """ + _rnd("MAX(d)", "10000") + """ / 1000.0 AS peak_kw,
+       MIN(slot) AS peak_start
+FROM mx WHERE d = top GROUP BY 1, 2"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

@@ -119,6 +119,13 @@ def panel_tree_energy(spark: SparkSession, base: str, daily: str | None = None)
                                      t["devices"], t["panels"])
 
 
+def site_peak_demand(spark: SparkSession, base: str, interval_minutes: int = 15) -> DataFrame:
+    """Each site's highest interval demand (kW) per day."""
+    t = _t(spark, base, "readings", "channels", "devices", "panels")
+    return energy.site_peak_demand(t["readings"], t["channels"], t["devices"], t["panels"],
+                                   interval_minutes)
+
+
 def panel_net_energy(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     """Daily kWh of each metered panel less that of the panels it feeds."""
     t = _t(spark, base, "panels", "channels", "devices")
