@@ -276,3 +276,31 @@ def test_site_peak_demand(spark):
     assert hourly == [(1, 2.167, ts("2026-03-01 10:00:00")), (2, 1.27, ts("2026-03-01 23:00:00"))]
     with pytest.raises(ValueError):
         energy.site_peak_demand(r, t["channels"], t["devices"], t["panels"], interval_minutes=7)
+
+
+def test_phase_unbalance(spark):
+    # Device 1 has phases A, B, C (two channels on A); device 2 lacks phase C.
+    channels = [{"channel_id": 1, "device_id": 1, "phase": "A", "channel": "A1"},
+                {"channel_id": 2, "device_id": 1, "phase": "A", "channel": "A2"},
+                {"channel_id": 3, "device_id": 1, "phase": "B", "channel": "B"},
+                {"channel_id": 4, "device_id": 1, "phase": "C", "channel": "C"},
+                {"channel_id": 5, "device_id": 2, "phase": "A", "channel": "A"},
+                {"channel_id": 6, "device_id": 2, "phase": "B", "channel": "B"},
+                {"channel_id": 7, "device_id": 1, "phase": None, "channel": "N"}]
+    t = topology(spark, channels=channels)
+    r = frame(spark, "readings", [
+        reading(1, "2026-03-01 10:00:00", channel=1, current=10.0),
+        reading(2, "2026-03-01 11:00:00", channel=2, current=14.0),   # A: mean 12
+        reading(3, "2026-03-01 10:00:00", channel=3, current=9.0),
+        reading(4, "2026-03-01 10:00:00", channel=4, current=9.0),    # mean of all: 10
+        reading(5, "2026-03-01 10:00:00", channel=7, current=100.0),  # no phase: ignored
+        reading(6, "2026-03-01 12:00:00", channel=4, current=None),   # NULL current: ignored
+        reading(7, "2026-03-02 10:00:00", channel=1, current=0.0),
+        reading(8, "2026-03-02 10:00:00", channel=3, current=0.0),
+        reading(9, "2026-03-02 10:00:00", channel=4, current=0.0),    # all zero: NULL
+        reading(10, "2026-03-01 10:00:00", channel=5, current=5.0),
+        reading(11, "2026-03-01 10:00:00", channel=6, current=7.0),
+    ])
+    got = [(x.device_id, x.day.day, x.a_amps, x.b_amps, x.c_amps, x.unbalance_pct)
+           for x in reports.phase_unbalance(r, t["channels"]).collect()]
+    assert got == [(1, 1, 12.0, 9.0, 9.0, 20.0), (1, 2, 0.0, 0.0, 0.0, None)]

@@ -393,6 +393,34 @@ SELECT site_id, CAST(slot AS DATE) AS day, """ + _rnd("MAX(d)", "10000") + """ /
        MIN(slot) AS peak_start
 FROM mx WHERE d = top GROUP BY 1, 2"""
 
+# Phase means per device and day in units of 0.1 mA (from centi-amps), the
+# largest deviation from their mean as a percentage of it, to one place.
+PHASE_UNBALANCE = """
+WITH pm AS (
+  SELECT c.device_id, CAST(r.ts AS DATE) AS day, c.phase,
+         SUM(""" + _CURRENT + """) AS s, COUNT(""" + _CURRENT + """) AS n
+  FROM readings r JOIN channels c ON r.channel_id = c.channel_id
+  WHERE c.phase IN ('A', 'B', 'C') AND c.device_id IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING COUNT(""" + _CURRENT + """) > 0
+),
+w AS (
+  SELECT device_id, day,
+         MAX(CASE WHEN phase = 'A' THEN s END) AS sa, MAX(CASE WHEN phase = 'A' THEN n END) AS na,
+         MAX(CASE WHEN phase = 'B' THEN s END) AS sb, MAX(CASE WHEN phase = 'B' THEN n END) AS nb,
+         MAX(CASE WHEN phase = 'C' THEN s END) AS sc, MAX(CASE WHEN phase = 'C' THEN n END) AS nc
+  FROM pm GROUP BY 1, 2 HAVING COUNT(*) = 3
+),
+m AS (
+  SELECT *, """ + _rnd("sa * 100", "na") + """ AS ma, """ + _rnd("sb * 100", "nb") + """ AS mb,
+         """ + _rnd("sc * 100", "nc") + """ AS mc
+  FROM w
+)
+SELECT device_id, day, """ + _rnd("sa", "na") + """ / 100.0 AS a_amps,
+       """ + _rnd("sb", "nb") + """ / 100.0 AS b_amps, """ + _rnd("sc", "nc") + """ / 100.0 AS c_amps,
+       """ + _rnd("1000 * greatest(abs(3 * ma - (ma + mb + mc)), abs(3 * mb - (ma + mb + mc)), "
+                  "abs(3 * mc - (ma + mb + mc)))", "ma + mb + mc") + """ / 10.0 AS unbalance_pct
+FROM m"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

@@ -143,6 +143,45 @@ def current_by_area_phase(readings: DataFrame, channels: DataFrame, devices: Dat
     ).orderBy(F.col("area").asc_nulls_last(), F.col("phase").asc_nulls_last())
 
 
+def phase_unbalance(readings: DataFrame, channels: DataFrame, period=None) -> DataFrame:
+    """Three-phase current unbalance per device and day, worst first.
+
+    A phase's current is the mean current of the readings of the device's
+    channels on that phase (A, B or C) that day.  The unbalance is the largest
+    deviation of a phase from the mean of the three, as a percentage of that
+    mean, computed from phase means held to 0.1 mA and rounded once to one
+    place.  Only device-days with current on all three phases appear; the
+    unbalance is NULL when all three are zero.  ``a_amps``, ``b_amps`` and
+    ``c_amps`` are the phase means rounded to 2 places.
+
+    Readings are reduced to one row per (channel, day) map-side before the
+    channel join, so no device or channel is ever one large group.
+    """
+    cur = dec("current_a")
+    per_channel = (readings.where(ts_period("ts", period))
+                   .groupBy("channel_id", F.to_date("ts").alias("day"))
+                   .agg(F.sum(cur).alias("_s"), F.count(cur).alias("_n")))
+    links = (channels.where(F.col("phase").isin("A", "B", "C") & F.col("device_id").isNotNull())
+             .select("channel_id", "device_id", "phase"))
+    sums = []
+    for ph in ("A", "B", "C"):
+        on_phase = F.col("phase") == F.lit(ph)
+        sums += [F.sum(F.when(on_phase, F.col("_s"))).alias(f"_s{ph}"),
+                 F.sum(F.when(on_phase, F.col("_n"))).alias(f"_n{ph}")]
+    grouped = (per_channel.join(links, "channel_id").groupBy("device_id", "day").agg(*sums)
+               .where((F.col("_nA") > 0) & (F.col("_nB") > 0) & (F.col("_nC") > 0)))
+    means = {ph: round_ratio(F.col(f"_s{ph}"), F.col(f"_n{ph}").cast("decimal(38,0)"), 4)
+             for ph in ("A", "B", "C")}
+    total = means["A"] + means["B"] + means["C"]
+    worst = F.greatest(*[F.abs(F.lit(3) * m - total) for m in means.values()])
+    return grouped.select(
+        "device_id", "day",
+        *[to_double(round_ratio(F.col(f"_s{ph}"), F.col(f"_n{ph}").cast("decimal(38,0)"), 2))
+          .alias(f"{ph.lower()}_amps") for ph in ("A", "B", "C")],
+        to_double(round_ratio(F.lit(100) * worst, total, 1)).alias("unbalance_pct"),
+    ).orderBy(F.col("unbalance_pct").desc_nulls_last(), "device_id", "day")
+
+
 def peak_current_by_channel(readings: DataFrame) -> DataFrame:
     """Unrounded peak current per channel id (NULL and unknown ids included),
     highest first, NULL first.  No joins."""

@@ -223,6 +223,12 @@ def device_liveness(spark: SparkSession, base: str, as_of=None) -> DataFrame:
                                    t["areas"], _now(spark, as_of))
 
 
+def phase_unbalance(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Three-phase current unbalance per device and day, worst first."""
+    t = _t(spark, base, "readings", "channels")
+    return reports.phase_unbalance(t["readings"], t["channels"], period)
+
+
 def stale_devices(spark: SparkSession, base: str, as_of=None, minutes: int = 60) -> DataFrame:
     t = _t(spark, base, "readings", "channels", "devices")
     return reports.stale_devices(t["readings"], t["channels"], t["devices"],
