@@ -304,3 +304,17 @@ def test_phase_unbalance(spark):
     got = [(x.device_id, x.day.day, x.a_amps, x.b_amps, x.c_amps, x.unbalance_pct)
            for x in reports.phase_unbalance(r, t["channels"]).collect()]
     assert got == [(1, 1, 12.0, 9.0, 9.0, 20.0), (1, 2, 0.0, 0.0, 0.0, None)]
+
+
+def test_power_factor_by_channel(spark):
+    r = frame(spark, "readings", [
+        reading(1, "2026-03-01 10:00:00", current=10.0, voltage=100.0, power=920.0),  # 0.92: not low
+        reading(2, "2026-03-01 10:30:00", current=10.0, voltage=100.0, power=919.9),  # just below
+        reading(3, "2026-03-01 11:00:00", current=10.0, voltage=100.0),  # power omitted: skipped
+        reading(4, "2026-03-01 11:30:00", current=5.0, voltage=200.0, power=1000.0),
+        reading(5, "2026-03-02 10:00:00", current=0.0, voltage=220.0, power=0.0),  # no load
+    ])
+    got = sorted((x.channel_id, x.day.day, x.pf, x.readings, x.low_pf_readings)
+                 for x in reports.power_factor_by_channel(r).collect())
+    # Day 1: (920 + 919.9 + 1000) / 3000 = 0.94663...
+    assert got == [(1, 1, 0.947, 3, 1), (1, 2, None, 1, 0)]

@@ -421,6 +421,18 @@ SELECT device_id, day, """ + _rnd("sa", "na") + """ / 100.0 AS a_amps,
                   "abs(3 * mc - (ma + mb + mc)))", "ma + mb + mc") + """ / 10.0 AS unbalance_pct
 FROM m"""
 
+# Stored power over current x voltage, both in milliwatts, per channel and day.
+POWER_FACTOR_BY_CHANNEL = """
+WITH m AS (
+  SELECT channel_id, CAST(ts AS DATE) AS day, CAST(round(power_w * 1000) AS HUGEINT) AS p,
+         CAST(round(current_a * 100) AS HUGEINT) * CAST(round(voltage_v * 10) AS HUGEINT) AS s
+  FROM readings
+  WHERE power_w IS NOT NULL AND current_a IS NOT NULL AND voltage_v IS NOT NULL
+)
+SELECT channel_id, day, """ + _rnd("1000 * SUM(p)", "SUM(s)") + """ / 1000.0 AS pf,
+       CAST(COUNT(*) AS BIGINT) AS readings, CAST(COUNT_IF(100 * p < 92 * s) AS BIGINT) AS low_pf_readings
+FROM m GROUP BY 1, 2"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

@@ -182,6 +182,33 @@ def phase_unbalance(readings: DataFrame, channels: DataFrame, period=None) -> Da
     ).orderBy(F.col("unbalance_pct").desc_nulls_last(), "device_id", "day")
 
 
+def power_factor_by_channel(readings: DataFrame, period=None,
+                            limit: Decimal | str = Decimal("0.92")) -> DataFrame:
+    """Power factor per channel and day: real power over apparent power.
+
+    Only readings that store power, current and voltage count (a power filled
+    in as current x voltage says nothing about the power factor).  ``pf`` is
+    the summed stored power over the summed current x voltage, rounded to 3
+    places (NULL when the apparent power is zero); ``low_pf_readings`` counts
+    readings whose own power is strictly below ``limit`` times their current x
+    voltage.  All comparisons are on exact decimals.  No joins, so readings of
+    unknown channels stay; one map-side reduced row per (channel, day).
+    """
+    real = F.col("power_w").try_cast("decimal(18,4)")
+    apparent = (F.col("current_a").try_cast("decimal(12,4)")
+                * F.col("voltage_v").try_cast("decimal(10,4)"))
+    measured = real.isNotNull() & apparent.isNotNull()
+    grouped = (readings.where(ts_period("ts", period) & measured)
+               .groupBy("channel_id", F.to_date("ts").alias("day"))
+               .agg(F.sum(real).alias("_p"), F.sum(apparent).alias("_s"),
+                    F.count(F.lit(1)).alias("readings"),
+                    F.count_if(real < F.lit(Decimal(str(limit))) * apparent)
+                    .alias("low_pf_readings")))
+    return grouped.select(
+        "channel_id", "day", to_double(round_ratio("_p", "_s", 3)).alias("pf"),
+        "readings", "low_pf_readings")
+
+
 def peak_current_by_channel(readings: DataFrame) -> DataFrame:
     """Unrounded peak current per channel id (NULL and unknown ids included),
     highest first, NULL first.  No joins."""

@@ -229,6 +229,11 @@ def phase_unbalance(spark: SparkSession, base: str, period=None) -> DataFrame:
     return reports.phase_unbalance(t["readings"], t["channels"], period)
 
 
+def power_factor_by_channel(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Power factor per channel and day, and readings below 0.92."""
+    return reports.power_factor_by_channel(_t(spark, base, "readings")["readings"], period)
+
+
 def stale_devices(spark: SparkSession, base: str, as_of=None, minutes: int = 60) -> DataFrame:
     t = _t(spark, base, "readings", "channels", "devices")
     return reports.stale_devices(t["readings"], t["channels"], t["devices"],
