@@ -50,6 +50,12 @@ CASES = {
     "reading_coverage_by_day": (lambda s, b: run.reading_coverage_by_day(
         s, b, "2026-01-01", "2026-03-31"), R.READING_COVERAGE_BY_DAY),
     "panel_hierarchy": (run.panel_hierarchy, R.PANEL_HIERARCHY),
+    "panel_net_energy": (run.panel_net_energy, R.PANEL_NET_ENERGY),
+    "device_outages": (lambda s, b: run.device_outages(s, b, AS_OF),
+                       R.with_as_of(R.DEVICE_OUTAGES)),
+    "site_peak_demand": (run.site_peak_demand, R.SITE_PEAK_DEMAND),
+    "phase_unbalance": (run.phase_unbalance, R.PHASE_UNBALANCE),
+    "power_factor_by_channel": (run.power_factor_by_channel, R.POWER_FACTOR_BY_CHANNEL),
 }
 
 
@@ -73,7 +79,9 @@ def test_matches_sql(spark, sf001, con_sf001, name):
 @pytest.mark.parametrize("name", ["daily_energy_integral", "allocate_invoices",
                                   "detect_sudden_drop", "peak_power_by_channel",
                                   "device_liveness", "check_foreign_keys", "check_primary_keys",
-                                  "panel_hierarchy"])
+                                  "panel_hierarchy", "panel_net_energy", "device_outages",
+                                  "site_peak_demand", "phase_unbalance",
+                                  "power_factor_by_channel"])
 def test_matches_sql_on_dirty_tables(spark, odd, con_odd, name):
     fn, sql = CASES[name]
     extra, missing = compare(fn(spark, odd), con_odd, sql)
