@@ -44,11 +44,13 @@ def panel_tree_energy(daily: DataFrame, channels: DataFrame, devices: DataFrame,
     """
     own = (panel_day_energy(daily, channels, devices, panels)
            .groupBy("panel_id", "day").agg(F.sum("kwh_dec").alias("own")))
+    # The ancestor pairs hold each panel once with itself, so one aggregate
+    # gives both figures and the daily energy is derived only once.
     anc = panel_ancestors(panels)
-    subtree = (own.join(anc, "panel_id")
-               .groupBy(F.col("ancestor_id").alias("panel_id"), "day")
-               .agg(F.sum("own").alias("subtree")))
-    out = subtree.join(own, ["panel_id", "day"], "left")
+    is_self = F.col("panel_id") == F.col("ancestor_id")
+    out = (own.join(anc, "panel_id")
+           .groupBy(F.col("ancestor_id").alias("panel_id"), "day")
+           .agg(F.sum("own").alias("subtree"), F.sum(F.when(is_self, F.col("own"))).alias("own")))
     return out.select(
         "panel_id", "day",
         to_double(F.round(F.coalesce("own", F.lit(0).cast("decimal(38,3)")), 3)).alias("own_kwh"),
