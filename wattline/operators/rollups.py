@@ -73,13 +73,21 @@ def panel_net_energy(daily: DataFrame, channels: DataFrame, devices: DataFrame,
     """
     own = (panel_day_energy(daily, channels, devices, panels)
            .groupBy("panel_id", "day").agg(F.sum("kwh_dec").alias("own")))
-    feeds = (panels.select(F.col("panel_id").alias("_child"),
-                           F.col("parent_panel_id").alias("_parent"))
-             .where(F.col("_parent").isNotNull() & (F.col("_parent") != F.col("_child"))))
-    children = (own.join(feeds, own["panel_id"] == feeds["_child"])
-                .groupBy(F.col("_parent").alias("panel_id"), "day")
-                .agg(F.sum("own").alias("children")))
-    out = own.join(children, ["panel_id", "day"], "left")
+    feeds = (panels.select("panel_id", F.col("parent_panel_id").alias("_parent"))
+             .where(F.col("_parent").isNotNull() & (F.col("_parent") != F.col("panel_id"))))
+    # Each panel-day counts once as its panel's own energy and once as child
+    # energy of its parent, so one aggregate gives both and the daily energy
+    # is derived only once.
+    roles = F.array(F.struct(F.col("panel_id").alias("_to"), F.lit(True).alias("_own")),
+                    F.struct(F.col("_parent").alias("_to"), F.lit(False).alias("_own")))
+    out = (own.join(feeds, "panel_id", "left")
+           .select(F.explode(roles).alias("_r"), "day", "own")
+           .where(F.col("_r._to").isNotNull())
+           .groupBy(F.col("_r._to").alias("panel_id"), "day")
+           .agg(F.sum(F.when(F.col("_r._own"), F.col("own"))).alias("own"),
+                F.sum(F.when(~F.col("_r._own"), F.col("own"))).alias("children"),
+                F.max(F.col("_r._own")).alias("_metered"))
+           .where(F.col("_metered")))
     zero = F.lit(0).cast("decimal(38,3)")
     return out.select(
         "panel_id", "day",
