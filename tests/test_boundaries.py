@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tables import frame, reading, topology, ts
-from wattline.operators import alerts, billing, energy, rollups, status, topology as topo
+from wattline.operators import alerts, billing, energy, quality, rollups, status, topology as topo
 from wattline.plans import reports
 
 # One channel at 200 V with power omitted, around midnight.
@@ -194,7 +194,6 @@ def test_null_resolved_is_not_open(spark):
 
 
 def test_integrity_checks_on_odd_values(spark):
-    from wattline.operators import quality
 
     channels = frame(spark, "channels", [
         {"channel_id": 1, "phase": "A"}, {"channel_id": 2, "phase": "a"},
@@ -318,3 +317,15 @@ def test_power_factor_by_channel(spark):
                  for x in reports.power_factor_by_channel(r).collect())
     # Day 1: (920 + 919.9 + 1000) / 3000 = 0.94663...
     assert got == [(1, 1, 0.947, 3, 1), (1, 2, None, 1, 0)]
+
+
+def test_alert_codes_must_match_exactly(spark):
+    base = {"channel_id": 1, "ts": ts("2026-03-01 10:00:00"), "resolved": False}
+    rows = [dict(base, alert_id=1, alert_type="sobrecorrente", severity="critico"),
+            dict(base, alert_id=2, alert_type="SOBRECORRENTE", severity="critico"),
+            dict(base, alert_id=3, alert_type=" queda_brusca", severity="aviso"),
+            dict(base, alert_id=4, alert_type="queda_brusca", severity="Critico"),
+            dict(base, alert_id=5, alert_type=None, severity=None),
+            dict(base, alert_id=6, alert_type="consumo_fora_horario", severity="info")]
+    got = sorted(r.alert_id for r in quality.check_alert_codes(frame(spark, "alerts", rows)).collect())
+    assert got == [2, 3, 4]

@@ -12,7 +12,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.schemas import FOREIGN_KEYS, PHASES, PRIMARY_KEYS, REQUIRED, STATUS_CODES, UNIQUE_KEYS
+from wattline.schemas import (
+    ALERT_TYPES,
+    FOREIGN_KEYS,
+    PHASES,
+    PRIMARY_KEYS,
+    REQUIRED,
+    SEVERITIES,
+    STATUS_CODES,
+    UNIQUE_KEYS,
+)
 
 
 def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,6 +57,20 @@ def check_status_domain(device_status: DataFrame) -> DataFrame:
     return device_status.where(bad).select("device_id", "status")
 
 
+def check_alert_codes(alerts: DataFrame) -> DataFrame:
+    """Alerts whose type or severity is not exactly one of the stored codes.
+
+    Reports group alerts by these codes, so a variant spelling (other case,
+    stray spaces) splits a group and a filter on the code misses the row.
+    NULL passes, as in the other domain checks; missing values are
+    :func:`check_not_null`'s business.  Returns ``alert_id, alert_type,
+    severity``.
+    """
+    bad_type = F.col("alert_type").isNotNull() & ~F.col("alert_type").isin(*ALERT_TYPES)
+    bad_severity = F.col("severity").isNotNull() & ~F.col("severity").isin(*SEVERITIES)
+    return alerts.where(bad_type | bad_severity).select("alert_id", "alert_type", "severity")
+
+
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Unique (site, date) keys of invoices and tariffs held by more than one row.
 

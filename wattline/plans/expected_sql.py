@@ -433,6 +433,12 @@ SELECT channel_id, day, """ + _rnd("1000 * SUM(p)", "SUM(s)") + """ / 1000.0 AS
        CAST(COUNT(*) AS BIGINT) AS readings, CAST(COUNT_IF(100 * p < 92 * s) AS BIGINT) AS low_pf_readings
 FROM m GROUP BY 1, 2"""
 
+CHECK_ALERT_CODES = """
+SELECT alert_id, alert_type, severity FROM alerts
+WHERE (alert_type IS NOT NULL
+       AND alert_type NOT IN ('sobrecorrente', 'consumo_fora_horario', 'queda_brusca'))
+   OR (severity IS NOT NULL AND severity NOT IN ('info', 'aviso', 'critico'))"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

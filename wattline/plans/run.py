@@ -262,6 +262,10 @@ def check_domain(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_domain(_t(spark, base, "channels")["channels"])
 
 
+def check_alert_codes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_alert_codes(_t(spark, base, "alerts")["alerts"])
+
+
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_unique(_t(spark, base, "invoices", "tariffs"))
 

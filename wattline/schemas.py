@@ -129,5 +129,9 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 # Allowed values of checked text columns (compared exactly).
 PHASES = ("A", "B", "C")
 STATUS_CODES = ("ONLINE", "ATRASO", "OFFLINE")
+# Alert types (overcurrent, out-of-hours consumption, sudden drop) and
+# severities (info, warning, critical) as the alert log stores them.
+ALERT_TYPES = ("sobrecorrente", "consumo_fora_horario", "queda_brusca")
+SEVERITIES = ("info", "aviso", "critico")
 
 DIMENSIONS = ("sites", "areas", "panels", "devices", "channels")
