@@ -329,3 +329,21 @@ def test_alert_codes_must_match_exactly(spark):
             dict(base, alert_id=6, alert_type="consumo_fora_horario", severity="info")]
     got = sorted(r.alert_id for r in quality.check_alert_codes(frame(spark, "alerts", rows)).collect())
     assert got == [2, 3, 4]
+
+
+def test_duplicate_readings(spark):
+    r = frame(spark, "readings", [
+        reading(1, "2026-03-01 10:00:00", current=5.0, voltage=220.0),
+        reading(7, "2026-03-01 10:00:00", current=5.0, voltage=220.0),   # same values
+        reading(2, "2026-03-01 10:30:00", current=5.0, voltage=220.0),
+        reading(3, "2026-03-01 10:30:00", current=5.0, voltage=220.0, power=1000.0),
+        reading(4, "2026-03-01 10:30:00", current=5.0, voltage=220.0),   # NULL vs a value
+        reading(5, "2026-03-01 11:00:00", current=5.0, voltage=220.0),   # alone
+        reading(6, "2026-03-01 11:00:00", channel=2, current=6.0, voltage=220.0),
+        reading(8, "2026-03-01 11:00:00", channel=None, current=1.0),
+        reading(9, "2026-03-01 11:00:00", channel=None, current=2.0),
+    ])
+    got = sorted((x.channel_id, x.ts, x.readings, x.first_reading_id, x.last_reading_id,
+                  x.conflicting) for x in quality.duplicate_readings(r).collect())
+    assert got == [(1, ts("2026-03-01 10:00:00"), 2, 1, 7, False),
+                   (1, ts("2026-03-01 10:30:00"), 3, 2, 4, True)]

@@ -43,6 +43,7 @@ CASES = {
     "check_not_null": (run.check_not_null, R.CHECK_NOT_NULL),
     "check_domain": (run.check_domain, R.CHECK_DOMAIN),
     "check_alert_codes": (run.check_alert_codes, R.CHECK_ALERT_CODES),
+    "duplicate_readings": (run.duplicate_readings, R.DUPLICATE_READINGS),
     "check_unique": (run.check_unique, R.CHECK_UNIQUE),
     "check_foreign_keys": (run.check_foreign_keys, R.CHECK_FOREIGN_KEYS),
     "check_primary_keys": (run.check_primary_keys, R.CHECK_PRIMARY_KEYS),
@@ -82,7 +83,8 @@ def test_matches_sql(spark, sf001, con_sf001, name):
                                   "device_liveness", "check_foreign_keys", "check_primary_keys",
                                   "panel_hierarchy", "panel_net_energy", "device_outages",
                                   "site_peak_demand", "phase_unbalance",
-                                  "power_factor_by_channel", "check_alert_codes"])
+                                  "power_factor_by_channel", "check_alert_codes",
+                                  "duplicate_readings"])
 def test_matches_sql_on_dirty_tables(spark, odd, con_odd, name):
     fn, sql = CASES[name]
     extra, missing = compare(fn(spark, odd), con_odd, sql)

@@ -71,6 +71,30 @@ def check_alert_codes(alerts: DataFrame) -> DataFrame:
     return alerts.where(bad_type | bad_severity).select("alert_id", "alert_type", "severity")
 
 
+def duplicate_readings(readings: DataFrame) -> DataFrame:
+    """Channel times held by more than one reading.
+
+    A repeated reading counts twice in mean-based figures (the integral rule
+    gives it a zero-length interval instead).  Per (channel, ts) shared by
+    several readings: how many, the lowest and highest reading id, and
+    ``conflicting`` when their current, voltage or power differ (a NULL
+    differs from a value).  Readings of no channel are left out.  A hash
+    aggregate per key; ids are not listed, so a flood of copies stays one
+    small row.
+    """
+    n = F.count(F.lit(1))
+    differs = [(F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < n))
+               for c in ("current_a", "voltage_v", "power_w")]
+    conflicting = F.coalesce(differs[0], F.lit(False))
+    for d in differs[1:]:
+        conflicting = conflicting | F.coalesce(d, F.lit(False))
+    return (readings.where(F.col("channel_id").isNotNull())
+            .groupBy("channel_id", "ts")
+            .agg(n.alias("readings"), F.min("reading_id").alias("first_reading_id"),
+                 F.max("reading_id").alias("last_reading_id"), conflicting.alias("conflicting"))
+            .where(F.col("readings") > 1))
+
+
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Unique (site, date) keys of invoices and tariffs held by more than one row.
 

@@ -439,6 +439,13 @@ WHERE (alert_type IS NOT NULL
        AND alert_type NOT IN ('sobrecorrente', 'consumo_fora_horario', 'queda_brusca'))
    OR (severity IS NOT NULL AND severity NOT IN ('info', 'aviso', 'critico'))"""
 
+DUPLICATE_READINGS = """
+SELECT channel_id, ts, CAST(COUNT(*) AS BIGINT) AS readings, MIN(reading_id) AS first_reading_id,
+       MAX(reading_id) AS last_reading_id,
+       COUNT(DISTINCT (current_a, voltage_v, power_w)) > 1 AS conflicting
+FROM readings WHERE channel_id IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(*) > 1"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

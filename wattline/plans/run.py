@@ -266,6 +266,10 @@ def check_alert_codes(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_alert_codes(_t(spark, base, "alerts")["alerts"])
 
 
+def duplicate_readings(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_readings(_t(spark, base, "readings")["readings"])
+
+
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_unique(_t(spark, base, "invoices", "tariffs"))
 
