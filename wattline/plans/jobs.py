@@ -26,6 +26,7 @@ from wattline.sources.tables import (
     load_tables,
     read_table,
     table_path,
+    write_by_day,
     write_clustered,
     write_table,
 )
@@ -53,7 +54,7 @@ def nightly_daily_energy(spark: SparkSession, base: str, out: str | None = None)
     path = _out(spark, out, "daily_energy")
     readings = load_tables(spark, base, ["readings"])["readings"]
     daily = energy.as_daily_table(energy.daily_energy_integral(readings))
-    daily.write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(daily, path)
     return read_daily_energy(spark, path)
 
 

@@ -68,6 +68,25 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
+def write_by_day(df: DataFrame, path: str, key: str = "channel_id",
+                 replace: str = "static") -> None:
+    """Write a table that has a ``day`` column as one folder per day.
+
+    Range partitioning on (day, key) gives each task a contiguous run of days
+    and keys, so a task writes into one or two day folders rather than a small
+    file into every folder, and rows are sorted by key inside each file so
+    min/max statistics skip row groups on key lookups.  ``replace`` is
+    ``"static"`` (the whole table is replaced) or ``"dynamic"`` (only the days
+    present in ``df`` are).
+    """
+    (df.repartitionByRange("day", key)
+       .sortWithinPartitions("day", key)
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", replace)
+       .partitionBy("day")
+       .parquet(path))
+
+
 def write_clustered(df: DataFrame, path: str, ts: str = "ts", key: str = "channel_id") -> None:
     """Lay readings out for time and channel lookups.
 

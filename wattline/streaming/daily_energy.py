@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators.energy import as_daily_table, daily_energy_integral
 from wattline.schemas import SCHEMAS
+from wattline.sources.tables import write_by_day
 from wattline.streaming.common import finish, read_landing
 
 
@@ -64,10 +65,8 @@ def refresh_days(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
     low = affected.agg(F.min("day")).first()[0]
     readings = stored.where(F.col("day") >= F.lit(low)).select(cols)
     daily = as_daily_table(daily_energy_integral(readings))
-    (daily.join(affected, "day", "left_semi")
-     .select("channel_id", "kwh", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
+    write_by_day(daily.join(affected, "day", "left_semi").select("channel_id", "kwh", "day"),
+                 table, replace="dynamic")
 
 
 def incremental_daily_energy(spark: SparkSession, landing: str, store: str, table: str,
