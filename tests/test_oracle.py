@@ -53,6 +53,7 @@ CASES = {
         s, b, "2026-01-01", "2026-03-31"), R.READING_COVERAGE_BY_DAY),
     "panel_hierarchy": (run.panel_hierarchy, R.PANEL_HIERARCHY),
     "panel_net_energy": (run.panel_net_energy, R.PANEL_NET_ENERGY),
+    "area_cost_by_month": (run.area_cost_by_month, R.AREA_COST_BY_MONTH),
     "device_outages": (lambda s, b: run.device_outages(s, b, AS_OF),
                        R.with_as_of(R.DEVICE_OUTAGES)),
     "site_peak_demand": (run.site_peak_demand, R.SITE_PEAK_DEMAND),
@@ -84,7 +85,7 @@ def test_matches_sql(spark, sf001, con_sf001, name):
                                   "panel_hierarchy", "panel_net_energy", "device_outages",
                                   "site_peak_demand", "phase_unbalance",
                                   "power_factor_by_channel", "check_alert_codes",
-                                  "duplicate_readings"])
+                                  "duplicate_readings", "area_cost_by_month"])
 def test_matches_sql_on_dirty_tables(spark, odd, con_odd, name):
     fn, sql = CASES[name]
     extra, missing = compare(fn(spark, odd), con_odd, sql)

@@ -446,6 +446,30 @@ SELECT channel_id, ts, CAST(COUNT(*) AS BIGINT) AS readings, MIN(reading_id) AS
 FROM readings WHERE channel_id IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(*) > 1"""
 
+# Area-days priced at the site's latest tariff starting on or before the day;
+# cost in units of 1e-9 (milli-kWh times micro-price), rounded once per month.
+AREA_COST_BY_MONTH = "WITH " + _DAILY_MILLI + _LINKS + """,
+area_day AS (
+  SELECT l.site_id, l.area_id, d.day, SUM(d.km) AS k
+  FROM daily d JOIN links l ON d.channel_id = l.channel_id
+  WHERE l.site_id IS NOT NULL AND l.area_id IS NOT NULL GROUP BY 1, 2, 3
+),
+priced AS (
+  SELECT ad.*, CAST(round(t.price_per_kwh * 1000000) AS HUGEINT) AS pu,
+         ROW_NUMBER() OVER (PARTITION BY ad.site_id, ad.area_id, ad.day
+                            ORDER BY t.valid_from DESC, t.tariff_id DESC) AS rn
+  FROM area_day ad LEFT JOIN tariffs t ON t.site_id = ad.site_id AND t.valid_from <= ad.day
+),
+m AS (
+  SELECT area_id, CAST(date_trunc('month', day) AS DATE) AS month, SUM(k) AS k,
+         SUM(k * pu) AS c, SUM(CASE WHEN pu IS NULL THEN k ELSE 0 END) AS u
+  FROM priced WHERE rn = 1 GROUP BY 1, 2
+)
+SELECT m.month, m.area_id, a.area, m.k / 1000.0 AS kwh,
+       """ + _rnd("m.c", "10000000") + """ / 100.0 AS cost, m.u / 1000.0 AS unpriced_kwh
+FROM m JOIN areas a ON m.area_id = a.area_id
+ORDER BY m.month, m.area_id"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""

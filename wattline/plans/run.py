@@ -126,6 +126,13 @@ def site_peak_demand(spark: SparkSession, base: str, interval_minutes: int = 15)
                                    interval_minutes)
 
 
+def area_cost_by_month(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
+    """Each named area's monthly energy priced at the tariffs in force."""
+    t = _t(spark, base, "tariffs", "channels", "devices", "panels", "areas")
+    return billing.area_cost_by_month(daily_energy_table(spark, base, daily), t["tariffs"],
+                                      t["channels"], t["devices"], t["panels"], t["areas"])
+
+
 def panel_net_energy(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     """Daily kWh of each metered panel less that of the panels it feeds."""
     t = _t(spark, base, "panels", "channels", "devices")
