@@ -60,15 +60,21 @@ def _key_tie(key: Column) -> Column:
     return (key % F.lit(_SHIFT)).cast("bigint")
 
 
-def hot_key_slices(rows: DataFrame, key: str, ts: str, rows_per_slice: int,
+def key_rates(rows: DataFrame, key: str, ts: str = "ts") -> DataFrame:
+    """Per key: row count ``_n`` and first and last time ``_a`` / ``_b``
+    (one map-side combined hash aggregate).  Rates of a coarser key are
+    the sum of counts and the min and max times of its finer keys."""
+    return (rows.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_a"), F.max(ts).alias("_b")))
+
+
+def hot_key_slices(rates: DataFrame, key: str, rows_per_slice: int,
                    max_hot_channels: int) -> dict:
     """Slices per day for the busiest keys: ``{key: slices}``, at most
     ``max_hot_channels`` entries, only keys whose daily rate exceeds
-    ``rows_per_slice``.  One map-side aggregate; only the short list reaches
-    the driver."""
-    stats = (rows.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_a"), F.max(ts).alias("_b"))
-             .select(key, "_n", (F.datediff(F.to_date("_b"), F.to_date("_a")) + 1).alias("_d")))
+    ``rows_per_slice``.  ``rates`` is :func:`key_rates` output; only the
+    short list reaches the driver."""
+    stats = rates.select(key, "_n", (F.datediff(F.to_date("_b"), F.to_date("_a")) + 1).alias("_d"))
     per_day = F.col("_n") / F.col("_d")
     hot = (stats.where(per_day > rows_per_slice)
            .orderBy(F.col("_n").desc()).limit(max_hot_channels)
@@ -90,19 +96,24 @@ def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
                     next_cols: Sequence[str] = (), key: str = "channel_id",
                     ts: str = "ts", tie: str = "reading_id",
                     rows_per_slice: int | None = 2_000_000,
-                    max_hot_channels: int = 1000) -> DataFrame:
+                    max_hot_channels: int = 1000, rates: DataFrame | None = None) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` columns from the neighbouring readings.
 
     Rows with a NULL ``key`` are dropped.  A first reading has NULL ``prev_*``
     and a last reading NULL ``next_*``.  Adds ``_day`` (the date of ``ts``).
     ``ts`` and ``tie`` must be non-NULL, and ``tie`` non-negative.  With
     ``rows_per_slice`` set, days of the busiest channels are split into time
-    slices (see the module notes); ``None`` keeps whole days.
+    slices (see the module notes); ``None`` keeps whole days.  ``rates``
+    (:func:`key_rates` per ``key``) may be given when a cheaper way to count
+    the keys exists, for example summing per-channel rates of a joined key.
     """
     prev_cols, next_cols = list(prev_cols), list(next_cols)
     base = readings.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date(F.col(ts)))
-    slices = (hot_key_slices(base, key, ts, rows_per_slice, max_hot_channels)
-              if rows_per_slice else {})
+    if rows_per_slice:
+        rates = rates if rates is not None else key_rates(base, key, ts)
+        slices = hot_key_slices(rates, key, rows_per_slice, max_hot_channels)
+    else:
+        slices = {}
     base = base.withColumn(SLICE, _slice_of(key, base.schema[key].dataType, ts, slices))
     extra_prev = [c for c in prev_cols if c not in (ts, tie)]
     extra_next = [c for c in next_cols if c not in (ts, tie)]
