@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tables import frame, reading
-from wattline.operators import alerts, energy
+from tables import frame, reading, topology
+from wattline.operators import alerts, energy, status
 from wattline.schemas import SCHEMAS
 from wattline.streaming import alerts as stream_alerts
 from wattline.streaming import daily_energy as stream_daily
 from wattline.streaming import ingest as stream_ingest
+from wattline.streaming import outages as stream_outages
 
 COLS = SCHEMAS["readings"].fieldNames()
 ARROW = pa.schema([("reading_id", pa.int64()), ("ts", pa.timestamp("us")),
@@ -93,6 +94,29 @@ def test_generate_alerts_stream_equals_batch(spark):
     assert got == want
 
 
+def test_device_outage_stream_equals_batch(spark):
+    root = tempfile.mkdtemp(prefix="wl-outages-")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    # Channels 1 and 2 belong to device 1; channel 99 and NULL to no device.
+    t = topology(spark, channels=[{"channel_id": 1, "device_id": 1, "phase": "A", "channel": "A"},
+                                  {"channel_id": 2, "device_id": 1, "phase": "B", "channel": "B"}])
+    batches = _batches() + _sentinels(dt.datetime(2026, 3, 3, 2), 3)
+    _run(batches, lambda landing: stream_outages.stream_device_outages(
+        spark, landing, t["channels"], out, ckpt, delay="3 days", max_files=1))
+    got = sorted(tuple(r) for r in spark.read.parquet(out)
+                 .select(stream_outages.OUTAGE_COLUMNS).collect())
+    batch = status.device_outages(frame(spark, "readings", _all_rows()), t["channels"],
+                                  "2026-03-10 00:00:00")
+    want = sorted(tuple(r) for r in batch.where("resumed_at IS NOT NULL")
+                  .select(stream_outages.OUTAGE_COLUMNS).collect())
+    assert got == want
+    # The late reading 8 splits the silence after 10:30 on day 1 in two.
+    assert [(r[1], r[2]) for r in got][:3] == [
+        (dt.datetime(2026, 3, 1, 10, 0), dt.datetime(2026, 3, 1, 10, 30)),
+        (dt.datetime(2026, 3, 1, 10, 30), dt.datetime(2026, 3, 1, 20, 0)),
+        (dt.datetime(2026, 3, 1, 20, 0), dt.datetime(2026, 3, 2, 9, 0))]
+
+
 @pytest.mark.parametrize("lookback_days", [0, 7])
 def test_incremental_daily_energy_revises_late_days(spark, lookback_days):
     # With no look-back, channel 2's earlier day is found in older partitions.

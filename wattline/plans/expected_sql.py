@@ -470,6 +470,25 @@ SELECT m.month, m.area_id, a.area, m.k / 1000.0 AS kwh,
 FROM m JOIN areas a ON m.area_id = a.area_id
 ORDER BY m.month, m.area_id"""
 
+# Outages that have ended: silence between a device's consecutive readings
+# strictly longer than 10 minutes; OFFLINE when strictly longer than 60.
+ENDED_DEVICE_OUTAGES = """
+WITH r AS (
+  SELECT c.device_id, r.ts, r.reading_id
+  FROM readings r JOIN channels c ON r.channel_id = c.channel_id
+  WHERE c.device_id IS NOT NULL
+),
+s AS (
+  SELECT device_id, ts,
+         LEAD(ts) OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS nxt
+  FROM r
+)
+SELECT device_id, ts AS silent_from, nxt AS resumed_at,
+       CAST(""" + _rnd("CAST(epoch_us(nxt) - epoch_us(ts) AS HUGEINT)", "60000000") + """ AS BIGINT)
+         AS silent_minutes,
+       CASE WHEN nxt > ts + INTERVAL 60 MINUTE THEN 'OFFLINE' ELSE 'ATRASO' END AS worst_status
+FROM s WHERE nxt IS NOT NULL AND nxt > ts + INTERVAL 10 MINUTE"""
+
 CHECK_DOMAIN = """
 SELECT channel_id, phase FROM channels
 WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""
