@@ -55,7 +55,7 @@ def _report(spark, args) -> None:
 
 
 def _stream(spark, args) -> None:
-    from wattline.streaming import alerts, daily_energy, ingest, status
+    from wattline.streaming import alerts, daily_energy, ingest, outages, status
 
     common = {"available_now": not args.continuous}
     if args.kind == "alerts":
@@ -71,6 +71,10 @@ def _stream(spark, args) -> None:
     elif args.kind == "daily":
         daily_energy.incremental_daily_energy(spark, args.landing, args.store, args.out,
                                               args.checkpoint, **common)
+    elif args.kind == "outages":
+        channels = load_tables(spark, args.tables, ["channels"])["channels"]
+        outages.stream_device_outages(spark, args.landing, channels, args.out, args.checkpoint,
+                                      delay=args.delay, **common)
     elif args.kind == "ingest":
         channels = load_tables(spark, args.tables, ["channels"])["channels"]
         ingest.stream_ingest_readings(spark, args.landing, channels, args.out, args.quarantine,
@@ -108,13 +112,14 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--quarantine", required=True)
 
     s = sub.add_parser("stream", help="run a stream over a landing folder")
-    s.add_argument("kind", choices=["alerts", "thresholds", "drops", "status", "daily", "ingest"])
+    s.add_argument("kind", choices=["alerts", "thresholds", "drops", "status", "outages", "daily",
+                                    "ingest"])
     s.add_argument("--landing", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--delay", default="3 days")
     s.add_argument("--store", help="reading store for the daily stream")
-    s.add_argument("--tables", help="folder holding channels.parquet, for ingest")
+    s.add_argument("--tables", help="folder holding channels.parquet, for ingest and outages")
     s.add_argument("--quarantine", help="quarantine folder, for ingest")
     s.add_argument("--continuous", action="store_true",
                    help="keep running instead of processing what has landed and stopping")
