@@ -152,12 +152,16 @@ def test_shares_add_up_to_the_bill_within_half_a_cent_per_area(spark, sf001):
 def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
     from wattline.plans import run
 
+    queries = [run.daily_energy_integral, run.generate_alerts, run.site_peak_demand,
+               lambda s, b: run.device_outages(s, b, "2026-04-01 00:00:00")]
+
+    def results():
+        return [sorted(map(tuple, q(spark, sf001).collect())) for q in queries]
+
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-        got = sorted(map(tuple, run.daily_energy_integral(spark, sf001).collect()))
-        alerts = sorted(map(tuple, run.generate_alerts(spark, sf001).collect()))
+        got = results()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert got == sorted(map(tuple, run.daily_energy_integral(spark, sf001).collect()))
-    assert alerts == sorted(map(tuple, run.generate_alerts(spark, sf001).collect()))
+    assert got == results()
