@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import round_ratio, to_double
@@ -84,8 +84,7 @@ def from_daily_table(daily: DataFrame) -> DataFrame:
                         F.col("kwh").cast("decimal(38,3)").alias("kwh_dec"))
 
 
-
-def interval_start(ts, minutes: int):
+def interval_start(ts, minutes: int) -> Column:
     """Start of the ``minutes``-long clock interval holding ``ts`` (intervals
     start at midnight; ``minutes`` must divide a day)."""
     if minutes <= 0 or 1440 % minutes:
