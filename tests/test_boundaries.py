@@ -307,7 +307,8 @@ def test_phase_unbalance(spark):
 
 def test_power_factor_by_channel(spark):
     r = frame(spark, "readings", [
-        reading(1, "2026-03-01 10:00:00", current=10.0, voltage=100.0, power=920.0),  # 0.92: not low
+        # A power factor of exactly 0.92 is not low.
+        reading(1, "2026-03-01 10:00:00", current=10.0, voltage=100.0, power=920.0),
         reading(2, "2026-03-01 10:30:00", current=10.0, voltage=100.0, power=919.9),  # just below
         reading(3, "2026-03-01 11:00:00", current=10.0, voltage=100.0),  # power omitted: skipped
         reading(4, "2026-03-01 11:30:00", current=5.0, voltage=200.0, power=1000.0),
@@ -327,7 +328,8 @@ def test_alert_codes_must_match_exactly(spark):
             dict(base, alert_id=4, alert_type="queda_brusca", severity="Critico"),
             dict(base, alert_id=5, alert_type=None, severity=None),
             dict(base, alert_id=6, alert_type="consumo_fora_horario", severity="info")]
-    got = sorted(r.alert_id for r in quality.check_alert_codes(frame(spark, "alerts", rows)).collect())
+    bad = quality.check_alert_codes(frame(spark, "alerts", rows))
+    got = sorted(r.alert_id for r in bad.collect())
     assert got == [2, 3, 4]
 
 

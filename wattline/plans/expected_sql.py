@@ -353,8 +353,8 @@ s AS (
 ),
 u AS (SELECT *, COALESCE(nxt, TIMESTAMP '__AS_OF__') AS till FROM s)
 SELECT device_id, ts AS silent_from, nxt AS resumed_at,
-       CAST(""" + _rnd("CAST(epoch_us(till) - epoch_us(ts) AS HUGEINT)", "60000000") + """ AS BIGINT)
-         AS silent_minutes,
+       CAST(""" + _rnd("CAST(epoch_us(till) - epoch_us(ts) AS HUGEINT)",
+                       "60000000") + """ AS BIGINT) AS silent_minutes,
        CASE WHEN till > ts + INTERVAL 60 MINUTE THEN 'OFFLINE' ELSE 'ATRASO' END AS worst_status
 FROM u WHERE till > ts + INTERVAL 10 MINUTE"""
 
@@ -416,7 +416,8 @@ m AS (
   FROM w
 )
 SELECT device_id, day, """ + _rnd("sa", "na") + """ / 100.0 AS a_amps,
-       """ + _rnd("sb", "nb") + """ / 100.0 AS b_amps, """ + _rnd("sc", "nc") + """ / 100.0 AS c_amps,
+       """ + _rnd("sb", "nb") + """ / 100.0 AS b_amps,
+       """ + _rnd("sc", "nc") + """ / 100.0 AS c_amps,
        """ + _rnd("1000 * greatest(abs(3 * ma - (ma + mb + mc)), abs(3 * mb - (ma + mb + mc)), "
                   "abs(3 * mc - (ma + mb + mc)))", "ma + mb + mc") + """ / 10.0 AS unbalance_pct
 FROM m"""
@@ -430,7 +431,8 @@ WITH m AS (
   WHERE power_w IS NOT NULL AND current_a IS NOT NULL AND voltage_v IS NOT NULL
 )
 SELECT channel_id, day, """ + _rnd("1000 * SUM(p)", "SUM(s)") + """ / 1000.0 AS pf,
-       CAST(COUNT(*) AS BIGINT) AS readings, CAST(COUNT_IF(100 * p < 92 * s) AS BIGINT) AS low_pf_readings
+       CAST(COUNT(*) AS BIGINT) AS readings,
+       CAST(COUNT_IF(100 * p < 92 * s) AS BIGINT) AS low_pf_readings
 FROM m GROUP BY 1, 2"""
 
 CHECK_ALERT_CODES = """
@@ -484,8 +486,8 @@ s AS (
   FROM r
 )
 SELECT device_id, ts AS silent_from, nxt AS resumed_at,
-       CAST(""" + _rnd("CAST(epoch_us(nxt) - epoch_us(ts) AS HUGEINT)", "60000000") + """ AS BIGINT)
-         AS silent_minutes,
+       CAST(""" + _rnd("CAST(epoch_us(nxt) - epoch_us(ts) AS HUGEINT)",
+                       "60000000") + """ AS BIGINT) AS silent_minutes,
        CASE WHEN nxt > ts + INTERVAL 60 MINUTE THEN 'OFFLINE' ELSE 'ATRASO' END AS worst_status
 FROM s WHERE nxt IS NOT NULL AND nxt > ts + INTERVAL 10 MINUTE"""
 
