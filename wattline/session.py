@@ -50,8 +50,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        current = tempfile.mkdtemp(prefix="wattline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        current = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="wattline-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
