@@ -30,6 +30,8 @@ from wattline.llm.text import distinct, hash_words, mix, ragged, shingles, signe
 
 #: Shingles ordered last; more would only need more memory, fewer only more comparisons.
 COMMON_SHINGLES = 1 << 17
+#: One in so many shingles of a set is looked at beyond those needed to meet at all.
+SPARE = 20
 #: Shingles that one part of a bucket may hold.
 PART_SHINGLES = 1 << 21
 
@@ -62,8 +64,9 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 def _first_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """The first shingles of each set in the global order, rare and common ones apart.
 
-    Sets of n shingles that share ``percent`` of their union share at least that
-    share of n, so they meet among the first n - ceil(n * percent / 100) + 1.
+    Of a set of n shingles, one that is similar lacks n - ceil(n * percent / 100)
+    at most.  With n / SPARE more than that taken from both, they have as many in
+    common among those taken, counted for the smaller of the two.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -72,7 +75,7 @@ def _first_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarra
                 last = np.zeros(len(s), bool)
                 if len(common):
                     last = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
-                take = len(s) + (-len(s) * percent) // 100 + 1 if len(s) else 0
+                take = len(s) + (-len(s) * percent) // 100 - (-len(s) // SPARE)
                 first = s[~last][:take]
                 rare.append(signed(first))
                 usual.append(signed(s[last][:take - len(first)]))
@@ -81,8 +84,12 @@ def _first_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarra
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, rare array<long>, usual array<long>")
 
 
-def _buckets(first: DataFrame) -> DataFrame:
-    """(bucket, doc_id): each shingle's holders meet in the bucket of the smallest of them."""
+def _buckets(first: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(bucket, doc_id): each shingle's holders meet in the bucket of the smallest of them.
+
+    Documents that share fewer of their first shingles than any similar pair
+    would are left out: most only have a line or passage in common with others.
+    """
     rare = first.select("doc_id", F.explode("rare").alias("shingle"))
     holders = Window.partitionBy("shingle")
     by_rare = rare.select("doc_id", F.min("doc_id").over(holders).alias("bucket"),
@@ -91,7 +98,11 @@ def _buckets(first: DataFrame) -> DataFrame:
     # At most COMMON_SHINGLES rows, so this side is small whatever the corpus.
     smallest = usual.groupBy("shingle").agg(F.min("doc_id").alias("bucket"), F.max("doc_id").alias("other"))
     by_usual = usual.join(F.broadcast(smallest), "shingle").select("doc_id", "bucket", "other")
-    return by_rare.unionByName(by_usual).where("bucket < other").select("bucket", "doc_id").distinct()
+    shared = (by_rare.unionByName(by_usual).where("bucket < other").groupBy("doc_id", "bucket").count()
+              .groupBy("doc_id").agg(F.sum("count").alias("shared"), F.collect_list("bucket").alias("buckets")))
+    needed = F.ceil(F.col("n_shingles") * percent / (100 * SPARE))
+    return (shared.join(classes.select("doc_id", "n_shingles"), "doc_id").where(F.col("shared") >= needed)
+            .select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles"))
 
 
 def _joined_parts(rows: DataFrame, words: int, percent: int) -> DataFrame:
@@ -138,16 +149,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = (profiles.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
                .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     firsts = classes.select("doc_id").distinct()
-    buckets = stored(_buckets(_first_shingles(docs, words, percent, common).join(firsts, "doc_id")), "buckets")
+    buckets = stored(_buckets(_first_shingles(docs, words, percent, common).join(firsts, "doc_id"), classes, percent),
+                     "buckets")
 
-    sizes = buckets.join(classes, "doc_id").groupBy("bucket").agg(
-        F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    sizes = buckets.groupBy("bucket").agg(
+        F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"), F.min("doc_id").alias("head"),
+        F.max("doc_id").alias("last")).where("head < last").drop("last")
     placed = buckets.join(sizes, "bucket").select(
-        "bucket", "doc_id", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+        "bucket", "head", "doc_id", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     # The smallest member joins every part, so near copies in different parts connect through it.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     dealt = placed.select("bucket", "doc_id", F.explode(
-        F.when(F.col("doc_id") == F.col("bucket"), everywhere).otherwise(F.array("part"))).alias("part"))
+        F.when(F.col("doc_id") == F.col("head"), everywhere).otherwise(F.array("part"))).alias("part"))
     texts = docs.select("doc_id", "text")
     links = stored(_joined_parts(dealt.join(texts, "doc_id"), words, percent), "links")
 
@@ -157,7 +170,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = connected(links)
         split = (split.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id")))
-        home = split.where("doc_id = bucket").select("bucket", F.col("component").alias("home"))
+        home = split.where("doc_id = head").select("bucket", F.col("component").alias("home"))
         apart = split.join(home, "bucket").withColumn("apart", F.col("component") != F.col("home"))
         links = links.unionByName(_across_parts(apart, texts, words, percent))
 
