@@ -92,16 +92,16 @@ def test_matches_sql_on_dirty_tables(spark, odd, con_odd, name):
     assert not extra and not missing, (name, list(extra)[:3], list(missing)[:3])
 
 
-def test_hot_channel_slicing_keeps_results(spark, sf001, con_sf001):
-    """Force the busiest channel's days into time slices; nothing changes."""
+def test_slicing_keeps_results(spark, sf001, con_sf001):
+    """However finely days are sliced, nothing changes."""
     from wattline.operators import alerts, energy
     from wattline.sources.tables import load_tables
 
     r = load_tables(spark, sf001, ["readings"])["readings"]
-    daily = energy.as_daily_table(energy.daily_energy_integral(r, rows_per_slice=20))
+    daily = energy.as_daily_table(energy.daily_energy_integral(r, slices_per_day=1000))
     extra, missing = compare(daily, con_sf001, R.DAILY_ENERGY_INTEGRAL)
     assert not extra and not missing
-    raised = alerts.generate_alerts(r, rows_per_slice=20)
+    raised = alerts.generate_alerts(r, slices_per_day=1000)
     extra, missing = compare(raised, con_sf001, R.GENERATE_ALERTS)
     assert not extra and not missing
 

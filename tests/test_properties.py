@@ -45,15 +45,14 @@ def _random_readings(seed: int, n: int = 400):
     return rows
 
 
-@pytest.mark.parametrize("rows_per_slice", [None, 3, 2_000_000])
-def test_neighbours_match_a_full_sort(spark, rows_per_slice):
-    # A small rows_per_slice makes the busy channel 1 hot, so its days are
-    # cut into time slices that must be bridged like day boundaries.
+@pytest.mark.parametrize("slices_per_day", [1, 24, 1440])
+def test_neighbours_match_a_full_sort(spark, slices_per_day):
+    # Time slices must be bridged like day boundaries.
     rows = _random_readings(3)
     df = frame(spark, "readings", rows)
     got = {r.reading_id: (r.prev_current_a, r.next_ts) for r in
            with_neighbours(df, prev_cols=["current_a"], next_cols=["ts"],
-                           rows_per_slice=rows_per_slice).collect()}
+                           slices_per_day=slices_per_day).collect()}
     pdf = pd.DataFrame([r for r in rows if r["channel_id"] is not None])
     pdf = pdf.sort_values(["channel_id", "ts", "reading_id"])
     g = pdf.groupby("channel_id")

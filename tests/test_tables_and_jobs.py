@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tables import frame, reading
+from tables import frame, reading, topology
 from wattline.plans import jobs
 from wattline.sources.tables import load_rows, read_table, write_clustered
 
@@ -123,3 +123,58 @@ def test_reports_read_a_stored_daily_table(spark, sf001):
         stored = sorted(map(tuple, fn(spark, sf001, daily=daily).collect()))
         fresh = sorted(map(tuple, fn(spark, sf001).collect()))
         assert stored == fresh
+
+
+@pytest.mark.parametrize("column", [
+    ("reading_id", pa.array([1], pa.int32())), ("current_a", pa.array([0.1], pa.float32())),
+    ("ts", pa.array([dt.date(2026, 3, 1)])), ("ts", pa.array([dt.datetime(2026, 3, 1)], pa.timestamp("us", "UTC")))])
+def test_read_table_refuses_types_that_would_be_converted(spark, column):
+    root = tempfile.mkdtemp(prefix="wl-types-")
+    pq.write_table(pa.table(dict([column])), os.path.join(root, "a.parquet"))
+    with pytest.raises(ValueError, match=column[0]):
+        read_table(spark, root, "readings")
+
+
+def test_ingest_refuses_files_that_differ_in_defaulted_columns(spark):
+    raw = tempfile.mkdtemp(prefix="wl-raw-")
+    first = {"reading_id": pa.array([1]), "ts": pa.array([dt.datetime(2026, 3, 1)], pa.timestamp("us")),
+             "channel_id": pa.array([1]), "current_a": pa.array([10.0]), "voltage_v": pa.array([220.0])}
+    pq.write_table(pa.table(first), os.path.join(raw, "a.parquet"))
+    power = {**first, "reading_id": pa.array([2]), "power_w": pa.array([1234.56789])}
+    pq.write_table(pa.table(power), os.path.join(raw, "b.parquet"))
+    channels = frame(spark, "channels", [{"channel_id": 1}])
+    out = tempfile.mkdtemp(prefix="wl-out-")
+    rows = jobs.ingest_readings(spark, raw, channels, f"{out}/a", f"{out}/b", "2026-04-01 00:00").collect()
+    assert sorted((r.reading_id, r.power_w, r.valid) for r in rows) == [(1, 2200.0, True), (2, 1234.56789, True)]
+    pq.write_table(pa.table({**power, "valid": pa.array([False])}), os.path.join(raw, "c.parquet"))
+    with pytest.raises(ValueError, match="valid"):
+        jobs.ingest_readings(spark, raw, channels, f"{out}/c", f"{out}/d", "2026-04-01 00:00")
+
+
+def test_allocations_of_panels_without_area_are_stored_once(spark):
+    base = _folder(
+        spark, sites=[{"site_id": 1, "site": "Depot"}], areas=[], panels=[{"panel_id": 1, "panel": "P", "site_id": 1}],
+        devices=[{"device_id": 1, "device": "D", "panel_id": 1}], channels=[{"channel_id": 1, "device_id": 1}],
+        readings=[reading(i, f"2026-03-01 0{i}:00:00", 1, 10.0, 100.0) for i in (1, 2)],
+        invoices=[{"invoice_id": 1, "site_id": 1, "month": dt.date(2026, 3, 1), "total_amount": Decimal("10.00")}],
+        tariffs=[])
+    out = tempfile.mkdtemp(prefix="wl-alloc-")
+    first = jobs.register_invoice_allocations(spark, base, None, f"{out}/a")
+    again = jobs.register_invoice_allocations(spark, base, f"{out}/a", f"{out}/b")
+    assert first.count() == 1 and again.count() == 1
+    jobs.monthly_billing_close(spark, base, f"{out}/close", existing_allocations=f"{out}/b")
+    assert spark.read.parquet(f"{out}/close/allocations").count() == 1
+
+
+def test_products_are_rounded_once(spark):
+    from wattline.operators import billing
+    from wattline.plans import reports
+    t = topology(spark)
+    night = frame(spark, "readings", [reading(1, "2026-03-01 02:00:00", 1, 1.0, 1.0, 0.999)])
+    row = reports.off_hours_energy(night, t["channels"], t["devices"], t["panels"], t["areas"]).first()
+    assert row.kwh == 0.0                               # 0.0004995 kWh
+    daily = spark.sql("SELECT 1L AS channel_id, DATE'2026-03-01' AS day, CAST(0.005 AS DECIMAL(38,3)) AS kwh_dec")
+    price = frame(spark, "tariffs", [{"tariff_id": 1, "site_id": 1, "price_per_kwh": Decimal("0.999999"),
+                                      "valid_from": dt.date(2026, 1, 1)}])
+    cost = billing.estimate_cost(daily, price, t["channels"], t["devices"], t["panels"]).first().cost
+    assert cost == Decimal("0.00")

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
@@ -28,5 +27,5 @@ def effective_power_exact(power="power_w", current="current_a", voltage="voltage
 
 
 def effective_power(power="power_w", current="current_a", voltage="voltage_v") -> Column:
-    """Effective power as a double (the exact product, correctly rounded)."""
-    return effective_power_exact(power, current, voltage).cast("double")
+    """Effective power as a double: the stored value untouched, or the exact product."""
+    return F.coalesce(_c(power), effective_power_exact(power, current, voltage).cast("double"))

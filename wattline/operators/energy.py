@@ -52,20 +52,19 @@ def daily_energy_mean(readings: DataFrame) -> DataFrame:
     return agg.select("channel_id", "day", kwh.alias("kwh_dec"))
 
 
-def daily_energy_integral(readings: DataFrame, rows_per_slice: int | None = 2_000_000) -> DataFrame:
+def daily_energy_integral(readings: DataFrame, slices_per_day: int = 24) -> DataFrame:
     """kWh per channel and day, integrating power over time to the next reading.
 
     Readings are ordered by (ts, reading_id) within a channel.  Readings that
     share a ts give zero-length intervals to all but the last in that order.
     An interval crossing midnight counts wholly on its starting day.  The sum
     of power x microseconds is exact and is rounded once to 3 places.
-    Returns ``channel_id, day, kwh_dec`` (``decimal(38,3)``).  ``rows_per_slice``
-    bounds the rows a busy channel puts in one window task (see
-    :func:`wattline.operators.sequence.with_neighbours`).
+    Returns ``channel_id, day, kwh_dec`` (``decimal(38,3)``).  ``slices_per_day``
+    sets how finely a channel's day is split between tasks.
     """
     r = readings.select("channel_id", "ts", "reading_id",
                         effective_power_exact().alias("_p"))
-    seq = with_neighbours(r, next_cols=["ts"], rows_per_slice=rows_per_slice)
+    seq = with_neighbours(r, next_cols=["ts"], slices_per_day=slices_per_day)
     span = elapsed_micros(F.col("next_ts"), F.col("ts"))
     wus = F.coalesce(F.col("_p") * span, F.lit(Decimal(0)))
     daily = seq.groupBy("channel_id", DAY).agg(F.sum(wus).alias("_wus"))

@@ -42,15 +42,21 @@ def apply_defaults(df: DataFrame, table: str, as_of: _dt.datetime | str | None =
     return df.select(cols)
 
 
-def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str],
+                     nulls_match: bool = False) -> DataFrame:
     """Add rows whose key is unseen; an existing row always wins.
 
     Among new rows sharing a key one is kept.  Rows with a NULL key part never
-    conflict and are all inserted.  Re-running with the same ``new`` rows
-    against the result changes nothing.
+    conflict and are all inserted, unless ``nulls_match`` makes NULL a key value
+    like any other, so that a rerun with the same rows changes nothing for them
+    either.
     """
     keys = list(keys)
     new = new.select(target.columns)
+    if nulls_match:
+        stored = target.select([F.col(k).alias(f"_stored_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+        return target.unionByName(new.dropDuplicates(keys).join(stored, same, "left_anti"))
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()

@@ -14,13 +14,9 @@ into a single task.  Instead the window is partitioned by (channel, day):
 3. ``lag`` and ``lead`` over (channel, day) now see across day boundaries; the
    ghosts are dropped afterwards.
 
-A channel so busy that even one of its days is too big for a task is split
-further: a map-side count per channel finds the busiest channels (at most
-``max_hot_channels`` of them, so the list is small and its size is bounded),
-and each of their days is cut into equal time slices, as many as its reading
-rate needs to keep a slice near ``rows_per_slice`` rows.  Slice boundaries are
-bridged by ghosts exactly like day boundaries, so the split never changes the
-result, only the task sizes.
+Each day is cut into equal time slices, an hour by default, bridged by ghosts
+exactly like day boundaries.  So a task's share of a channel is an hour of its
+readings however busy the channel is, and the split never changes the result.
 
 The summary is a hash aggregate (first and last are the min and max of one
 exact ordering key, ``ts`` in microseconds x 10^19 + ``reading_id``), combined
@@ -60,61 +56,25 @@ def _key_tie(key: Column) -> Column:
     return (key % F.lit(_SHIFT)).cast("bigint")
 
 
-def key_rates(rows: DataFrame, key: str, ts: str = "ts") -> DataFrame:
-    """Per key: row count ``_n`` and first and last time ``_a`` / ``_b``
-    (one map-side combined hash aggregate).  Rates of a coarser key are
-    the sum of counts and the min and max times of its finer keys."""
-    return (rows.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_a"), F.max(ts).alias("_b")))
-
-
-def hot_key_slices(rates: DataFrame, key: str, rows_per_slice: int,
-                   max_hot_channels: int) -> dict:
-    """Slices per day for the busiest keys: ``{key: slices}``, at most
-    ``max_hot_channels`` entries, only keys whose daily rate exceeds
-    ``rows_per_slice``.  ``rates`` is :func:`key_rates` output; only the
-    short list reaches the driver."""
-    stats = rates.select(key, "_n", (F.datediff(F.to_date("_b"), F.to_date("_a")) + 1).alias("_d"))
-    per_day = F.col("_n") / F.col("_d")
-    hot = (stats.where(per_day > rows_per_slice)
-           .orderBy(F.col("_n").desc()).limit(max_hot_channels)
-           .select(key, F.least(F.ceil(per_day / rows_per_slice), F.lit(1440)).alias("_s")))
-    return {r[0]: int(r[1]) for r in hot.collect()}
-
-
-def _slice_of(key: str, key_type, ts: str, slices: dict) -> Column:
-    if not slices:
-        return F.lit(0)
-    per_key = F.create_map(*[x for k, n in slices.items()
-                             for x in (F.lit(k).cast(key_type), F.lit(n))])
-    n = F.coalesce(per_key[F.col(key)], F.lit(1)).cast("bigint")
+def _slice_of(ts: str, slices_per_day: int) -> Column:
     second_of_day = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("bigint")
-    return F.floor(second_of_day * n / F.lit(86400)).cast("int")
+    return F.floor(second_of_day * slices_per_day / F.lit(86400)).cast("int")
 
 
 def with_neighbours(readings: DataFrame, prev_cols: Sequence[str] = (),
                     next_cols: Sequence[str] = (), key: str = "channel_id",
                     ts: str = "ts", tie: str = "reading_id",
-                    rows_per_slice: int | None = 2_000_000,
-                    max_hot_channels: int = 1000, rates: DataFrame | None = None) -> DataFrame:
+                    slices_per_day: int = 24) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` columns from the neighbouring readings.
 
     Rows with a NULL ``key`` are dropped.  A first reading has NULL ``prev_*``
     and a last reading NULL ``next_*``.  Adds ``_day`` (the date of ``ts``).
-    ``ts`` and ``tie`` must be non-NULL, and ``tie`` non-negative.  With
-    ``rows_per_slice`` set, days of the busiest channels are split into time
-    slices (see the module notes); ``None`` keeps whole days.  ``rates``
-    (:func:`key_rates` per ``key``) may be given when a cheaper way to count
-    the keys exists, for example summing per-channel rates of a joined key.
+    ``ts`` and ``tie`` must be non-NULL, and ``tie`` non-negative.  Each task
+    handles one of ``slices_per_day`` parts of a key's day (see the module notes).
     """
     prev_cols, next_cols = list(prev_cols), list(next_cols)
     base = readings.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date(F.col(ts)))
-    if rows_per_slice:
-        rates = rates if rates is not None else key_rates(base, key, ts)
-        slices = hot_key_slices(rates, key, rows_per_slice, max_hot_channels)
-    else:
-        slices = {}
-    base = base.withColumn(SLICE, _slice_of(key, base.schema[key].dataType, ts, slices))
+    base = base.withColumn(SLICE, _slice_of(ts, slices_per_day))
     extra_prev = [c for c in prev_cols if c not in (ts, tie)]
     extra_next = [c for c in next_cols if c not in (ts, tie)]
 

@@ -24,6 +24,7 @@ from wattline.schemas import ALERT_EVENT_SCHEMA, SCHEMAS
 from wattline.session import work_path
 from wattline.sources.tables import (
     load_tables,
+    present_columns,
     read_table,
     table_path,
     write_by_day,
@@ -92,7 +93,7 @@ def register_invoice_allocations(spark: SparkSession, base: str, existing: str |
     new = _typed(alloc, "allocations")
     target = (_typed(spark.read.parquet(existing), "allocations") if existing
               else spark.createDataFrame([], SCHEMAS["allocations"]))
-    insert_if_absent(target, new, ["invoice_id", "area_id"]).write.mode("overwrite").parquet(path)
+    insert_if_absent(target, new, ["invoice_id", "area_id"], nulls_match=True).write.mode("overwrite").parquet(path)
     return _typed(spark.read.parquet(path), "allocations")
 
 
@@ -131,15 +132,16 @@ def ingest_readings(spark: SparkSession, raw: str, channels: DataFrame, out: str
                     quarantine: str, as_of=None) -> DataFrame:
     """Load raw reading files into the readings table.
 
-    Files are read under the fixed schema (columns a file lacks are filled
-    with their defaults, and a column of another type fails the load); power
+    Files are read under the fixed schema.  Columns that no file has are filled
+    with their defaults; a column of another type, or one with a default that
+    only some files have, fails the load before anything is stored.  Power
     is filled where omitted; rows with a NULL channel or one with no channel
     row go to ``quarantine``, every other row to ``out``, partitioned by the
     date of ``ts``.  Rows are not deduplicated: resends are legal.  Both
     outputs are rewritten, so a rerun on the same input gives the same tables.
     """
     schema = SCHEMAS["readings"]
-    present = [c for c in spark.read.parquet(raw).columns if c in schema.fieldNames()]
+    present = present_columns(spark, raw, "readings")
     loaded = spark.read.schema(StructType([schema[c] for c in present])).parquet(raw)
     rows = energy.derive_power(apply_defaults(loaded, "readings", as_of))
     # Unknown channel ids are found on distinct values first, so the readings
@@ -163,15 +165,17 @@ def read_readings_table(spark: SparkSession, path: str) -> DataFrame:
     return _typed(spark.read.parquet(path), "readings")
 
 
-def monthly_billing_close(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def monthly_billing_close(spark: SparkSession, base: str, out_dir: str | None = None,
+                          existing_allocations: str | None = None) -> DataFrame:
     """Month-end run: store daily energy, allocations, reconciliation and the
     estimated cost of site-months that have energy but no bill.
 
     Daily energy is computed once, stored, and read back for every later
     step, so the expensive readings pass is never repeated and a lost
-    executor only recomputes from the stored table.  Returns one row per
-    site and month with energy: metered kWh, bill (if any), allocated amount,
-    estimated cost and whether the month was billed.
+    executor only recomputes from the stored table.  Allocations in
+    ``existing_allocations``, an earlier close's table, keep their stored values.
+    Returns one row per site and month with energy or a bill: metered kWh, bill
+    (if any), allocated amount, estimated cost and whether the month was billed.
     """
     root = out_dir or work_path(spark, "billing_close")
     daily_path = os.path.join(root, "daily_energy")
@@ -179,7 +183,7 @@ def monthly_billing_close(spark: SparkSession, base: str, out_dir: str | None =
     daily = energy.from_daily_table(read_daily_energy(spark, daily_path))
     t = load_tables(spark, base, ["invoices", "tariffs", "channels", "devices", "panels",
                                   "sites"])
-    alloc = register_invoice_allocations(spark, base, None, os.path.join(root, "allocations"),
+    alloc = register_invoice_allocations(spark, base, existing_allocations, os.path.join(root, "allocations"),
                                          daily=daily)
     recon = billing.invoice_reconciliation(t["invoices"], t["sites"], daily, t["channels"],
                                            t["devices"], t["panels"])
@@ -190,7 +194,7 @@ def monthly_billing_close(spark: SparkSession, base: str, out_dir: str | None =
         F.count(F.lit(1)).alias("_d"), F.count("cost_exact").alias("_p"))
     inv = t["invoices"].select("invoice_id", "site_id", "month", "total_amount", "billed_kwh")
     billed = alloc.groupBy("invoice_id").agg(F.sum("amount").alias("allocated"))
-    summary = (month_cost.join(inv, ["site_id", "month"], "left")
+    summary = (month_cost.join(inv, ["site_id", "month"], "full_outer")
                .join(billed, "invoice_id", "left")
                .select("site_id", "month",
                        F.col("metered").cast("double").alias("metered_kwh"),

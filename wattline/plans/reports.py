@@ -80,11 +80,11 @@ def off_hours_energy(readings: DataFrame, channels: DataFrame, devices: DataFram
     per_area = (per_channel.join(links, "channel_id").groupBy("area")
                 .agg(F.sum("_rows").alias("_rows"), F.sum("_cs").alias("_cs"),
                      F.sum("_cn").alias("_cn"), F.sum("_ps").alias("_ps")))
-    factor = F.lit(Decimal(str(sample_hours)) / Decimal(1000))
+    watt_hours = F.col("_ps") * F.lit(Decimal(str(sample_hours)))
     return per_area.select(
         "area", F.col("_rows").cast("bigint").alias("readings"),
         to_double(round_ratio("_cs", F.col("_cn").cast("decimal(38,0)"), 2)).alias("avg_a"),
-        to_double(round_half_away(F.col("_ps") * factor, 3)).alias("kwh"),
+        to_double(round_ratio(watt_hours, F.lit(Decimal(1000)), 3)).alias("kwh"),
     ).orderBy(F.col("kwh").desc_nulls_first())
 
 

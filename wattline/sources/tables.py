@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.operators.keyed import apply_defaults
-from wattline.schemas import SCHEMAS
+from wattline.schemas import DEFAULTS, SCHEMAS
 
 
 def table_path(base: str, table: str) -> str:
@@ -24,19 +24,56 @@ def table_path(base: str, table: str) -> str:
     return os.path.join(base, f"{table}.parquet")
 
 
+def file_schema(spark: SparkSession, path: str, table: str) -> StructType:
+    """The merged schema of all files of a table, checked against the declared one.
+
+    Raises where a file's column has another type than declared, also one that
+    Spark would convert silently, such as a 32-bit id or a zoned timestamp.
+    """
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    declared = {f.name: f.dataType for f in SCHEMAS[table]}
+    other = [f"{f.name} is {f.dataType.simpleString()}, not {declared[f.name].simpleString()}"
+             for f in found if f.name in declared and f.dataType != declared[f.name]]
+    if other:
+        raise ValueError(f"{path} does not fit the {table} table: {'; '.join(other)}")
+    return found
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Scan ``path`` under the declared schema of ``table``.
 
-    The vectorized reader compares each file's column types with the declared
-    ones and raises on a mismatch; a column absent from a file reads as NULL.
+    A column of another type in any file is an error; one that a file lacks
+    reads as NULL.
+    """
+    file_schema(spark, path, table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def present_columns(spark: SparkSession, path: str, table: str) -> list[str]:
+    """Columns of ``table`` that the files hold.
+
+    A missing column may take a default, and that is decided for all files at
+    once.  So a load is refused when only some files have such a column.
     """
-    schema = SCHEMAS[table]
-    return spark.read.schema(schema).parquet(path)
+    found = [c for c in file_schema(spark, path, table).fieldNames() if c in SCHEMAS[table].fieldNames()]
+    filled = [c for c in found if c in DEFAULTS.get(table, {})]
+    if filled:
+        # A file without a column reads as all NULL, so only such files can lack it.
+        rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+        held = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in filled])
+        for c in filled:
+            for r in held.where(F.col(c) == 0).select("file").toLocalIterator():
+                if c not in spark.read.parquet(r["file"]).columns:
+                    raise ValueError(f"{r['file']} has no column {c}, which other files of {path} have")
+    return found
 
 
 def load_tables(spark: SparkSession, base: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several tables from a folder of ``<name>.parquet`` tables."""
-    return {n: read_table(spark, table_path(base, n), n) for n in names}
+    """Read several accepted tables from a folder of ``<name>.parquet`` tables.
+
+    Types are those declared; :func:`read_table` also checks every file.
+    """
+    return {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(base, n)) for n in names}
 
 
 def load_rows(spark: SparkSession, table: str, rows: Sequence, columns: Sequence[str],
