@@ -134,7 +134,7 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text (a longer text stands alone)."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
