@@ -145,6 +145,19 @@ def test_stream_ingest_quarantines_unknown_channels(spark):
     assert rejected == [6, 7]
 
 
+def test_channel_added_between_restarts_loses_no_reading(spark):
+    root = tempfile.mkdtemp(prefix="wl-ingest-")
+    table, quarantine = os.path.join(root, "readings"), os.path.join(root, "quarantine")
+    # The second run knows channel 2, whose first reading came before.
+    known = iter([[{"channel_id": 1}], [{"channel_id": 1}, {"channel_id": 2}]])
+    _run(_batches(), lambda landing: stream_ingest.stream_ingest_readings(
+        spark, landing, frame(spark, "channels", next(known)), table, quarantine,
+        os.path.join(root, "ckpt")))
+    stored = sorted(r.reading_id for r in spark.read.parquet(table).collect())
+    rejected = sorted(r.reading_id for r in spark.read.parquet(quarantine).collect())
+    assert stored == [1, 2, 4, 5, 8, 9, 10] and rejected == [3, 6, 7]
+
+
 def test_device_status_stream_equals_snapshot(spark):
     from wattline.operators.status import device_status_snapshot
     from wattline.streaming import status as stream_status

@@ -17,28 +17,36 @@ def stream_ingest_readings(spark: SparkSession, landing: str, channels: DataFram
                            available_now: bool = True):
     """Ingest reading files as they land.
 
-    Power is filled where omitted.  A stream-static join against the channel
-    table splits the rows: known channels go to ``table`` (partitioned by the
-    date of ``ts``), NULL or unknown channels to ``quarantine``.  Both sinks
-    are Parquet file sinks, whose commit log makes each file's rows appear
-    exactly once across restarts.  Late rows are stored whenever they come.
+    Power is filled where omitted.  Readings of known channels go to ``table``
+    (partitioned by the date of ``ts``), those of NULL or unknown channels to
+    ``quarantine``.  One query does both: each micro-batch is checked once and
+    owns a folder on either side, which a retry replaces as a whole.  So a
+    reading lands on exactly one side, also when channels are added between
+    restarts.  Late rows are stored whenever they come.  ``checkpoint`` belongs
+    to the two tables: with a new one, start new tables too.
     """
     cols = SCHEMAS["readings"].fieldNames()
-    src = read_landing(spark, landing, max_files).withColumn("power_w", effective_power())
-    ids = channels.select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
-    known = src.join(ids, "channel_id", "left_semi").select(cols).withColumn(
-        "day", F.to_date("ts"))
-    rejected = src.join(ids, "channel_id", "left_anti").select(cols)
-    queries = []
-    for df, path, name, parts in ((known, table, "readings", ["day"]),
-                                  (rejected, quarantine, "quarantine", [])):
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", os.path.join(checkpoint, name)))
-        if parts:
-            w = w.partitionBy(*parts)
-        w = w.trigger(availableNow=True) if available_now else w
-        queries.append(w.start(path))
+    ids = (channels.select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
+           .withColumn("_known", F.lit(True)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        checked = (batch.withColumn("power_w", effective_power())
+                   .join(ids, "channel_id", "left").persist())
+        known = checked.where("_known").select(cols).withColumn("day", F.to_date("ts"))
+        _replace(known, table, batch_id, "day")
+        _replace(checked.where("_known IS NULL").select(cols), quarantine, batch_id)
+        checked.unpersist()
+
+    w = (read_landing(spark, landing, max_files).writeStream.foreachBatch(store)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w
+    query = w.start()
     if available_now:
-        for q in queries:
-            finish(q)
-    return queries
+        finish(query)
+    return query
+
+
+def _replace(rows: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
+    """Write the rows of one micro-batch in place of any earlier attempt's."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partitions).parquet(os.path.join(table, f"batch_id={batch_id}")))
