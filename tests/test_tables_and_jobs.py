@@ -178,3 +178,14 @@ def test_products_are_rounded_once(spark):
                                       "valid_from": dt.date(2026, 1, 1)}])
     cost = billing.estimate_cost(daily, price, t["channels"], t["devices"], t["panels"]).first().cost
     assert cost == Decimal("0.00")
+
+
+def test_handled_alerts_are_resolved_and_unknown_ids_reported(spark):
+    base = _folder(spark, alerts=[{"alert_id": 1, "resolved": False}, {"alert_id": 2, "resolved": None},
+                                  {"alert_id": 3, "resolved": None}, {"alert_id": 4, "resolved": True}])
+    spark.createDataFrame([(2,), (1,), (2,), (None,), (9,), (9,)], "alert_id long").write.parquet(
+        os.path.join(base, "handled_alerts.parquet"))
+    unmatched = os.path.join(base, "unmatched")
+    got = jobs.resolve_handled_alerts(spark, base, os.path.join(base, "out"), unmatched)
+    assert {r.alert_id: r.resolved for r in got.collect()} == {1: True, 2: True, 3: None, 4: True}
+    assert [r.alert_id for r in spark.read.parquet(unmatched).collect()] == [9]

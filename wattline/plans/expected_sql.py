@@ -601,3 +601,9 @@ CHECK_PRIMARY_KEYS = "\nUNION ALL\n".join([
 TARIFF_COVERAGE_GAPS = "WITH " + _DAILY_MILLI + _LINKS + _SITE_DAYS + """
 SELECT site_id, day, k / 1000.0 AS kwh FROM cost WHERE price_per_kwh IS NULL
 ORDER BY site_id, day"""
+
+RESOLVE_HANDLED_ALERTS = """
+SELECT alert_id, channel_id, alert_type, severity, message, value, threshold, ts,
+       CASE WHEN alert_id IN (SELECT alert_id FROM handled_alerts WHERE alert_id IS NOT NULL)
+            THEN true ELSE resolved END AS resolved, created_at
+FROM alerts"""

@@ -111,6 +111,26 @@ def raise_alerts_batch(spark: SparkSession, base: str, alerts_out: str | None =
     return spark.read.schema(ALERT_EVENT_SCHEMA).parquet(path)
 
 
+def resolve_handled_alerts(spark: SparkSession, base: str, out: str | None = None,
+                           unmatched: str | None = None) -> DataFrame:
+    """Mark the alerts listed in ``handled_alerts`` as resolved.
+
+    All other alerts and columns keep their values.  A repeated id acts once and
+    a NULL id not at all, so a rerun changes nothing.  The alerts go to ``out``;
+    listed ids that no alert has go to ``unmatched``, each once.
+    """
+    path = _out(spark, out, "alerts")
+    alerts = load_tables(spark, base, ["alerts"])["alerts"]
+    handled = (spark.read.schema("alert_id long").parquet(table_path(base, "handled_alerts"))
+               .where(F.col("alert_id").isNotNull()).distinct())
+    handled.join(alerts, "alert_id", "left_anti").write.mode("overwrite").parquet(
+        _out(spark, unmatched, "unmatched_alert_ids"))
+    marked = alerts.join(handled.withColumn("_handled", F.lit(True)), "alert_id", "left")
+    (marked.withColumn("resolved", F.coalesce("_handled", "resolved")).select(alerts.columns)
+     .write.mode("overwrite").parquet(path))
+    return _typed(spark.read.parquet(path), "alerts")
+
+
 def refresh_device_status(spark: SparkSession, base: str, as_of, existing: str | None = None,
                           out: str | None = None) -> DataFrame:
     """Refresh the device status table from readings at ``as_of``.
