@@ -89,6 +89,9 @@ def _buckets(first: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
     Documents that share fewer of their first shingles than any similar pair
     would are left out: most only have a line or passage in common with others.
+    A document also leaves its smallest buckets while these hold less than half
+    of the shingles that a similar pair shares.  Two similar documents then
+    leave less than all they share, so they still meet somewhere.
     """
     rare = first.select("doc_id", F.explode("rare").alias("shingle"))
     holders = Window.partitionBy("shingle")
@@ -98,11 +101,14 @@ def _buckets(first: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     # At most COMMON_SHINGLES rows, so this side is small whatever the corpus.
     smallest = usual.groupBy("shingle").agg(F.min("doc_id").alias("bucket"), F.max("doc_id").alias("other"))
     by_usual = usual.join(F.broadcast(smallest), "shingle").select("doc_id", "bucket", "other")
+    of_doc = Window.partitionBy("doc_id")
     shared = (by_rare.unionByName(by_usual).where("bucket < other").groupBy("doc_id", "bucket").count()
-              .groupBy("doc_id").agg(F.sum("count").alias("shared"), F.collect_list("bucket").alias("buckets")))
+              .select("doc_id", "bucket", F.sum("count").over(of_doc).alias("shared"),
+                      F.sum("count").over(of_doc.orderBy("count", "bucket")).alias("up_to_here")))
     needed = F.ceil(F.col("n_shingles") * percent / (100 * SPARE))
-    return (shared.join(classes.select("doc_id", "n_shingles"), "doc_id").where(F.col("shared") >= needed)
-            .select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles"))
+    return (shared.join(classes.select("doc_id", "n_shingles"), "doc_id")
+            .where((F.col("shared") >= needed) & (2 * F.col("up_to_here") >= needed))
+            .select("bucket", "doc_id", "n_shingles"))
 
 
 def _joined_parts(rows: DataFrame, words: int, percent: int) -> DataFrame:
