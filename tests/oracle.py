@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("sites", "areas", "panels", "devices", "channels", "readings", "alerts",
-          "invoices", "tariffs", "goals")
+          "invoices", "tariffs", "goals", "handled_alerts")
 
 
 def data_dir(sf: str) -> str:
