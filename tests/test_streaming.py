@@ -132,6 +132,24 @@ def test_incremental_daily_energy_revises_late_days(spark, lookback_days):
     assert got == want
 
 
+def test_late_reading_rewrites_only_its_own_and_the_previous_day(spark):
+    # Channel 1 is silent for weeks on both sides of its late reading; channel 2 reports daily.
+    march = [reading(i, f"2026-03-{i:02d} 12:00:00", 2, 5.0, 220.0) for i in range(1, 29)]
+    first = [reading(101, "2026-03-02 08:00:00", 1, 10.0, 220.0), reading(102, "2026-03-27 08:00:00", 1, 10.0, 220.0)]
+    late = [reading(103, "2026-03-14 08:00:00", 1, 30.0, 220.0)]
+    root = tempfile.mkdtemp(prefix="wl-daily-")
+    table, store = os.path.join(root, "daily"), os.path.join(root, "store")
+    stream_daily.refresh_days(spark, frame(spark, "readings", march + first), 0, store, table, 3)
+    before = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("day=")}
+    stream_daily.refresh_days(spark, frame(spark, "readings", late), 1, store, table, 3)
+    changed = {d for d in os.listdir(table) if d.startswith("day=")
+               and sorted(os.listdir(os.path.join(table, d))) != before.get(d)}
+    assert changed == {"day=2026-03-02", "day=2026-03-14"}
+    got = sorted((r.channel_id, str(r.day), r.kwh) for r in spark.read.parquet(table).collect())
+    batch = energy.as_daily_table(energy.daily_energy_integral(frame(spark, "readings", march + first + late)))
+    assert got == sorted((r.channel_id, str(r.day), r.kwh) for r in batch.collect())
+
+
 def test_stream_ingest_quarantines_unknown_channels(spark):
     root = tempfile.mkdtemp(prefix="wl-ingest-")
     channels = frame(spark, "channels", [{"channel_id": 1}, {"channel_id": 2}])
@@ -164,20 +182,20 @@ def test_device_status_stream_equals_snapshot(spark):
 
     root = tempfile.mkdtemp(prefix="wl-status-")
     table, ckpt = os.path.join(root, "status"), os.path.join(root, "ckpt")
-    _run(_batches(), lambda landing: stream_status.stream_device_status(
-        spark, landing, table, ckpt, max_files=1))
     channels = frame(spark, "channels", [{"channel_id": 1, "device_id": 1},
                                          {"channel_id": 2, "device_id": 1},
                                          {"channel_id": 3, "device_id": 2}])
     devices = frame(spark, "devices", [{"device_id": 1, "device": "D1"},
                                        {"device_id": 2, "device": "D2"}])
+    _run(_batches(), lambda landing: stream_status.stream_device_status(
+        spark, landing, channels, table, ckpt, max_files=1))
     as_of = "2026-03-03 01:05:00"
     got = sorted(map(tuple, stream_status.current_device_status(
-        spark, table, channels, devices, as_of).collect()))
+        spark, table, devices, as_of).collect()))
     want = sorted(map(tuple, device_status_snapshot(
         frame(spark, "readings", _all_rows()), channels, devices, as_of).collect()))
     assert got == want
     assert got[0][1] == "ONLINE" and got[1][1] == "OFFLINE"
-    compacted = stream_status.compact_device_status(spark, table, channels, devices, as_of,
-                                                    os.path.join(root, "compacted"))
-    assert sorted(tuple(r)[:4] for r in compacted.collect()) == want
+    # Three batches were stored; one row for the one device with readings is left.
+    assert stream_status.stored_device_status(spark, table).count() == 1
+    assert spark.read.parquet(table).count() == 2

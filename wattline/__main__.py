@@ -67,7 +67,8 @@ def _stream(spark, args) -> None:
         alerts.stream_sudden_drop(spark, args.landing, args.out, args.checkpoint,
                                   delay=args.delay, **common)
     elif args.kind == "status":
-        status.stream_device_status(spark, args.landing, args.out, args.checkpoint, **common)
+        channels = load_tables(spark, args.tables, ["channels"])["channels"]
+        status.stream_device_status(spark, args.landing, channels, args.out, args.checkpoint, **common)
     elif args.kind == "daily":
         daily_energy.incremental_daily_energy(spark, args.landing, args.store, args.out,
                                               args.checkpoint, **common)
@@ -119,7 +120,7 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--delay", default="3 days")
     s.add_argument("--store", help="reading store for the daily stream")
-    s.add_argument("--tables", help="folder holding channels.parquet, for ingest and outages")
+    s.add_argument("--tables", help="folder holding channels.parquet, for ingest, outages and status")
     s.add_argument("--quarantine", help="quarantine folder, for ingest")
     s.add_argument("--continuous", action="store_true",
                    help="keep running instead of processing what has landed and stopping")

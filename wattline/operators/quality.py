@@ -124,34 +124,22 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def missing_references(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> DataFrame:
-    """Distinct non-NULL values of ``child.col`` that name no ``parent.pcol``.
-
-    The child is first reduced to its distinct references (a map-side
-    aggregate), so a large fact table is never shuffled against its parent.
-    """
-    refs = child.select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    ids = parent.select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull())
-    return refs.join(ids, "_ref", "left_anti")
-
-
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row.
 
-    Returns ``table_name, column_name, row_id, missing_id``.  The missing
-    references are found on distinct values first; only then are the child
-    rows holding them picked out, a join against a set that is usually tiny
-    and that Spark broadcasts when its measured size allows.
+    Returns ``table_name, column_name, row_id, missing_id``.  Each child is read
+    once and joined straight to the parent's ids.  Spark knows the size of that
+    side from its files, so it broadcasts it while it is small and splits busy
+    keys when it is not.
     """
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         c = tables[child]
-        missing = missing_references(c, col, tables[parent], pcol)
         refs = c.select(F.col(c.columns[0]).cast("bigint").alias("row_id"),
                         F.col(col).alias("_ref")).where(F.col("_ref").isNotNull())
-        orphans = refs.join(missing, "_ref", "left_semi")
+        orphans = refs.join(tables[parent].select(F.col(pcol).alias("_ref")), "_ref", "left_anti")
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit(col).alias("column_name"), "row_id",
                                     F.col("_ref").cast("bigint").alias("missing_id")))

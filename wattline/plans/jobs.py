@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from wattline.operators import alerts as al
 from wattline.operators import billing, energy, status
 from wattline.operators.keyed import apply_defaults, insert_if_absent, upsert
-from wattline.operators.quality import missing_references
 from wattline.schemas import ALERT_EVENT_SCHEMA, SCHEMAS
 from wattline.session import work_path
 from wattline.sources.tables import (
@@ -164,19 +163,12 @@ def ingest_readings(spark: SparkSession, raw: str, channels: DataFrame, out: str
     present = present_columns(spark, raw, "readings")
     loaded = spark.read.schema(StructType([schema[c] for c in present])).parquet(raw)
     rows = energy.derive_power(apply_defaults(loaded, "readings", as_of))
-    # Unknown channel ids are found on distinct values first, so the readings
-    # are only filtered against that (usually tiny) set, never shuffled
-    # against the whole channel table.
-    unknown = missing_references(rows, "channel_id", channels, "channel_id").select(
-        F.col("_ref").alias("channel_id"), F.lit(True).alias("_unknown"))
-    tagged = rows.join(unknown, "channel_id", "left")
-    bad = F.col("channel_id").isNull() | F.col("_unknown").isNotNull()
-    known = tagged.where(~bad).drop("_unknown")
-    rejected = tagged.where(bad).drop("_unknown")
-    (known.select(schema.fieldNames()).withColumn("day", F.to_date("ts"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day").parquet(out))
-    rejected.select(schema.fieldNames()).write.mode("overwrite").parquet(quarantine)
+    # Joined straight to the channel ids, whose size Spark knows from their files.
+    ids = channels.select("channel_id").where(F.col("channel_id").isNotNull())
+    known = rows.join(ids, "channel_id", "left_semi").select(schema.fieldNames())
+    write_by_day(known.withColumn("day", F.to_date("ts")), out, "ts")
+    rejected = rows.join(ids, "channel_id", "left_anti").select(schema.fieldNames())
+    rejected.write.mode("overwrite").parquet(quarantine)
     return read_readings_table(spark, out)
 
 

@@ -6,14 +6,15 @@ the last run) does three idempotent steps:
 1. stores its readings in the reading store, partitioned by (day, batch_id)
    and overwriting only its own partitions;
 2. finds the affected days: each new reading's day and, per channel, the
-   previous day with readings, whose last interval a new reading may shorten.
-   That day is looked up in the last few day partitions; only channels silent
-   for that whole stretch are looked up further back, so a batch does not scan
-   the whole history;
-3. recomputes the time-weighted kWh of every channel on the affected days
-   from the store (reading only days from the earliest affected one on, for
-   the look-ahead to the next reading) and overwrites just those day
-   partitions of the daily energy table.
+   previous day with readings, whose last interval a new reading may shorten;
+3. recomputes the time-weighted kWh of every channel on the affected days and
+   overwrites just those day partitions of the daily energy table.  A day's last
+   interval ends at the channel's next reading, so of later days only each
+   channel's first reading is used.
+
+Previous and next readings are looked up in the few day partitions around the
+affected ones.  Only for channels silent that long are others read, so one very
+late reading does not cost all days since.
 
 A retried batch repeats the same writes, and untouched days keep their rows.
 """
@@ -31,41 +32,72 @@ from wattline.sources.tables import write_by_day
 from wattline.streaming.common import finish, read_landing
 
 
+def _around(days: set[_dt.date], reach: int) -> set[_dt.date]:
+    """The given days and those up to ``reach`` days after them, or before if it is negative."""
+    step = 1 if reach > 0 else -1
+    return days | {d + _dt.timedelta(days=step * k) for d in days for k in range(1, abs(reach) + 1)}
+
+
+def _dates(days: DataFrame) -> set[_dt.date]:
+    # At most one row for each calendar day.
+    return {r["day"] for r in days.where(F.col("day").isNotNull()).distinct().collect()}
+
+
+def _previous_days(stored: DataFrame, new: DataFrame, reach: int) -> set[_dt.date]:
+    """The last day with readings before each (channel, day) of ``new``."""
+    by_day = Window.partitionBy("channel_id").orderBy("day")
+    near = stored.where(F.col("day").isin(_around(_dates(new.select("day")), -reach)))
+    found = (near.select("channel_id", "day").distinct().withColumn("other", F.lag("day").over(by_day))
+             .join(new, ["channel_id", "day"], "left_semi"))
+    close = F.coalesce(F.date_diff("day", "other") <= reach, F.lit(False))
+    previous = _dates(found.where(close).select(F.col("other").alias("day")))
+    silent = found.where(~close).select("channel_id", F.col("day").alias("own"))
+    last = silent.agg(F.max("own")).first()[0]
+    if last is not None:
+        older = (stored.where(F.col("day") < F.lit(last - _dt.timedelta(days=reach))).select("channel_id", "day")
+                 .join(silent, "channel_id").where("day < own")
+                 .groupBy("channel_id", "own").agg(F.max("day").alias("day")))
+        previous |= _dates(older.select("day"))
+    return previous
+
+
+def _next_readings(stored: DataFrame, days: set[_dt.date], reach: int) -> DataFrame:
+    """Times (channel_id, ts) that hold the first reading after each channel's part of ``days``."""
+    by_day = Window.partitionBy("channel_id").orderBy("day")
+    firsts = (stored.where(F.col("day").isin(_around(days, reach)))
+              .groupBy("channel_id", "day").agg(F.min("ts").alias("ts")))
+    gap = F.date_diff(F.lead("day").over(by_day), F.col("day"))
+    silent = (firsts.withColumn("gap", gap).where(F.col("day").isin(days) & F.coalesce(F.col("gap") > reach, F.lit(True)))
+              .select("channel_id", F.col("day").alias("own")))
+    following = firsts.where(~F.col("day").isin(days)).select("channel_id", "ts")
+    first = silent.agg(F.min("own")).first()[0]
+    if first is not None:
+        later = (stored.where(F.col("day") > F.lit(first + _dt.timedelta(days=reach))).select("channel_id", "day", "ts")
+                 .join(silent, "channel_id").where("day > own")
+                 .groupBy("channel_id", "own").agg(F.min("ts").alias("ts")))
+        following = following.unionByName(later.select("channel_id", "ts"))
+    return following
+
+
 def refresh_days(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
                  table: str, lookback_days: int = 7) -> None:
     cols = SCHEMAS["readings"].fieldNames()
     (batch.select(cols).withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(store))
-    new_days = (batch.where(F.col("channel_id").isNotNull())
-                .select("channel_id", F.to_date("ts").alias("day")).distinct())
-    bounds = new_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds is None or bounds["hi"] is None:
+    new = (batch.where(F.col("channel_id").isNotNull())
+           .select("channel_id", F.to_date("ts").alias("day")).distinct())
+    days = _dates(new.select("day"))
+    if not days:
         return
-    stored = spark.read.parquet(store)
-    since = bounds["lo"] - _dt.timedelta(days=lookback_days)
-    # Previous day with readings, looked up in a few recent day partitions.
-    recent = (stored.where(F.col("day").between(F.lit(since), F.lit(bounds["hi"])))
-              .where(F.col("channel_id").isNotNull())
-              .select("channel_id", "day").distinct())
-    w = Window.partitionBy("channel_id").orderBy("day")
-    touched = (recent.select("channel_id", "day", F.lag("day").over(w).alias("prev_day"))
-               .join(new_days, ["channel_id", "day"], "left_semi"))
-    prev_days = touched.select(F.col("prev_day").alias("day"))
-    # Channels silent for the whole look-back: search older partitions, for
-    # those channels only, and only when there are any.
-    unresolved = touched.where(F.col("prev_day").isNull()).select("channel_id").distinct()
-    if not unresolved.isEmpty():
-        older = (stored.where(F.col("day") < F.lit(since))
-                 .join(unresolved, "channel_id", "left_semi")
-                 .groupBy("channel_id").agg(F.max("day").alias("day")))
-        prev_days = prev_days.unionByName(older.select("day"))
-    affected = (touched.select("day").unionByName(prev_days)
-                .where(F.col("day").isNotNull()).distinct())
-    low = affected.agg(F.min("day")).first()[0]
-    readings = stored.where(F.col("day") >= F.lit(low)).select(cols)
+    stored = spark.read.parquet(store).where(F.col("channel_id").isNotNull())
+    days |= _previous_days(stored, new, lookback_days)
+    # A next reading only ends the interval before it: it has no power of its own here,
+    # and where the same reading is among the day's own rows it adds an interval of length 0.
+    ends = _next_readings(stored, days, lookback_days).withColumn("reading_id", F.lit(0).cast("long"))
+    readings = stored.where(F.col("day").isin(days)).select(cols).unionByName(ends, allowMissingColumns=True)
     daily = as_daily_table(daily_energy_integral(readings))
-    write_by_day(daily.join(affected, "day", "left_semi").select("channel_id", "kwh", "day"),
+    write_by_day(daily.where(F.col("day").isin(days)).select("channel_id", "kwh", "day"),
                  table, replace="dynamic")
 
 

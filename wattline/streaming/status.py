@@ -2,12 +2,12 @@
 
 A streaming aggregate keeps, per channel, the latest reading by (ts,
 reading_id) in Spark's state store; a late reading never replaces a newer
-one.  Each micro-batch writes the channels it changed into its own partition
-of the status log (``batch_id=N``), overwriting only that partition, so a
-retried batch rewrites the same rows.  Reading the table merges the log into
-one row per device and classifies it against the time asked for: a device
-goes offline because nothing arrives, so no arriving row could trigger that
-change.
+one.  Each micro-batch stores one row per device with readings.  Two copies
+take turns (``copy=0`` and ``copy=1``): a batch replaces the older one, so the
+table never grows with the number of batches, a retried batch writes the same
+rows, and readers always find a whole table.  Status is classified when the
+table is read: a device goes offline because nothing arrives, so no arriving
+row could trigger that change.
 """
 
 from __future__ import annotations
@@ -18,25 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.power import effective_power_exact
-from wattline.operators.keyed import apply_defaults
-from wattline.operators.status import device_status_from_channels
+from wattline.operators.status import classify_devices, latest_by_device
 from wattline.streaming.common import finish, read_landing
 
 
-def stream_device_status(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         max_files: int | None = None, available_now: bool = True):
+def stream_device_status(spark: SparkSession, landing: str, channels: DataFrame, table: str,
+                         checkpoint: str, max_files: int | None = None, available_now: bool = True):
     src = read_landing(spark, landing, max_files).where(F.col("channel_id").isNotNull())
     latest = src.groupBy("channel_id").agg(
         F.max(F.struct("ts", "reading_id", effective_power_exact().alias("p"))).alias("_l"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("channel_id", F.col("_l.ts").alias("last_ts"),
-                      F.col("_l.reading_id").alias("reading_id"), F.col("_l.p").alias("power"))
-         .withColumn("batch_id", F.lit(batch_id))
+        per_channel = batch.select("channel_id", F.col("_l.ts").alias("last_ts"), F.col("_l.p").alias("power"))
+        (latest_by_device(per_channel, channels)
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("copy", F.lit(batch_id % 2))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
+         .partitionBy("copy").parquet(table))
 
-    w = (latest.writeStream.outputMode("update").foreachBatch(store)
+    # Complete output: devices get their power from all their channels, not only those just heard.
+    w = (latest.writeStream.outputMode("complete").foreachBatch(store)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     query = w.start()
@@ -45,21 +45,14 @@ def stream_device_status(spark: SparkSession, landing: str, table: str, checkpoi
     return query
 
 
-def current_device_status(spark: SparkSession, table: str, channels: DataFrame,
-                          devices: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
-    """One row per device from the status log, classified at ``as_of``."""
-    log = spark.read.parquet(table)
-    latest = (log.groupBy("channel_id")
-              .agg(F.max(F.struct("last_ts", "reading_id", "power")).alias("_l"))
-              .select("channel_id", F.col("_l.last_ts").alias("last_ts"),
-                      F.col("_l.power").alias("power")))
-    return device_status_from_channels(latest, channels, devices, as_of)
+def stored_device_status(spark: SparkSession, table: str) -> DataFrame:
+    """The newer copy of the table: ``device_id, last_ts, power``, one row per device."""
+    copies = spark.read.parquet(table)
+    newest = copies.agg(F.max("batch_id")).first()[0]
+    return copies.where(F.col("batch_id") == F.lit(newest)).select("device_id", "last_ts", "power")
 
 
-def compact_device_status(spark: SparkSession, table: str, channels: DataFrame,
-                          devices: DataFrame, as_of: _dt.datetime | str, out: str) -> DataFrame:
-    """Write the status log merged to one row per device (with ``updated_at``
-    = ``as_of``) to ``out``, a new location, and return it read back."""
-    current = current_device_status(spark, table, channels, devices, as_of)
-    apply_defaults(current, "device_status", as_of).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def current_device_status(spark: SparkSession, table: str, devices: DataFrame,
+                          as_of: _dt.datetime | str) -> DataFrame:
+    """One row per device of ``devices``, classified at ``as_of``."""
+    return classify_devices(stored_device_status(spark, table), devices, as_of)
