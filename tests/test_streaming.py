@@ -82,6 +82,15 @@ def test_sudden_drop_stream_equals_batch(spark):
     assert (4, 100.0) in got and (2, 30.0) in got
 
 
+def test_threshold_stream_raises_each_alert_once(spark):
+    root = tempfile.mkdtemp(prefix="wl-thresholds-")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    _run(_batches(), lambda landing: stream_alerts.stream_threshold_alerts(spark, landing, out, ckpt, max_files=1))
+    # The 45 A reading has no channel and raises nothing.
+    assert sorted((r.reading_id, r.alert_type, r.value) for r in spark.read.parquet(out).collect()) == [
+        (5, "consumo_fora_horario", 12.0), (8, "sobrecorrente", 100.0), (9, "consumo_fora_horario", 20.0)]
+
+
 def test_generate_alerts_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="wl-alerts-")
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")

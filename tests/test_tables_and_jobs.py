@@ -11,7 +11,7 @@ import pytest
 
 from tables import frame, reading, topology
 from wattline.plans import jobs
-from wattline.sources.tables import load_rows, read_table, write_clustered
+from wattline.sources.tables import append_rows, load_rows, read_table, write_clustered
 
 
 def _folder(spark, **tables):
@@ -189,3 +189,51 @@ def test_handled_alerts_are_resolved_and_unknown_ids_reported(spark):
     got = jobs.resolve_handled_alerts(spark, base, os.path.join(base, "out"), unmatched)
     assert {r.alert_id: r.resolved for r in got.collect()} == {1: True, 2: True, 3: None, 4: True}
     assert [r.alert_id for r in spark.read.parquet(unmatched).collect()] == [9]
+
+
+def test_append_adds_rows_and_leaves_stored_files(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="wl-append-"), "readings")
+    append_rows(frame(spark, "readings", [reading(1, "2026-03-01 10:00:00", 1, 1.5)]), path, "readings")
+    before = set(os.listdir(path))
+    # A repeated row is stored again: appending does not look at what is there.
+    more = [reading(1, "2026-03-01 10:00:00", 1, 1.5), reading(2, "2026-03-01 11:00:00", None)]
+    append_rows(frame(spark, "readings", more), path, "readings")
+    assert before <= set(os.listdir(path))
+    rows = read_table(spark, path, "readings").collect()
+    assert sorted((r.reading_id, r.channel_id, r.current_a) for r in rows) == [(1, 1, 1.5), (1, 1, 1.5), (2, None, None)]
+
+
+def test_mean_rollup_keeps_stored_days_and_adds_new_ones(spark):
+    base = _folder(spark, readings=[reading(1, "2026-03-01 10:00:00", 1, power=1000.0),
+                                    reading(2, "2026-03-01 11:00:00", 1, power=3000.0),
+                                    reading(3, "2026-03-02 10:00:00", 1, power=500.0)])
+    new = jobs.daily_energy_mean_rollup(spark, base, None, f"{base}/a")
+    assert sorted((r.day.day, r.kwh) for r in new.collect()) == [(1, 48.0), (2, 12.0)]
+    spark.sql("SELECT 1L AS channel_id, DATE'2026-03-01' AS day, 7D AS kwh").write.parquet(f"{base}/old")
+    kept = jobs.daily_energy_mean_rollup(spark, base, f"{base}/old", f"{base}/b")
+    assert sorted((r.day.day, r.kwh) for r in kept.collect()) == [(1, 7.0), (2, 12.0)]
+
+
+def test_raised_alerts_are_appended_once_a_run(spark):
+    base = _folder(spark, readings=[reading(1, "2026-03-01 12:00:00", 1, 50.0), reading(2, "2026-03-01 13:00:00", 1, 12.0),
+                                    reading(3, "2026-03-01 23:00:00", 1, 11.0), reading(4, "2026-03-01 23:10:00", 1, 9.0)])
+    want = [(1, "sobrecorrente", 40.0), (2, "queda_brusca", 50.0), (3, "consumo_fora_horario", 10.0)]
+    for runs in (1, 2):
+        got = jobs.raise_alerts_batch(spark, base, f"{base}/raised").collect()
+        assert sorted((r.reading_id, r.alert_type, r.threshold) for r in got) == sorted(want * runs)
+
+
+def test_billing_close_reports_billed_and_unbilled_months(spark):
+    base = _folder(
+        spark, sites=[{"site_id": 1, "site": "Depot"}], areas=[{"area_id": 1, "area": "Stores", "site_id": 1}],
+        panels=[{"panel_id": 1, "panel": "P", "site_id": 1, "area_id": 1}],
+        devices=[{"device_id": 1, "device": "D", "panel_id": 1}], channels=[{"channel_id": 1, "device_id": 1}],
+        # 1 kW for 2 h in March, 3 kW for 1 h in April.
+        readings=[reading(1, "2026-03-01 10:00:00", 1, power=1000.0), reading(2, "2026-03-01 12:00:00", 1, power=0.0),
+                  reading(3, "2026-04-01 10:00:00", 1, power=3000.0), reading(4, "2026-04-01 11:00:00", 1, power=0.0)],
+        invoices=[{"invoice_id": 7, "site_id": 1, "month": dt.date(2026, 3, 1), "total_amount": Decimal("50.00"),
+                   "billed_kwh": 2.5}],
+        tariffs=[{"tariff_id": 1, "site_id": 1, "price_per_kwh": Decimal("0.5"), "valid_from": dt.date(2026, 1, 1)}])
+    rows = jobs.monthly_billing_close(spark, base, f"{base}/close").orderBy("month").collect()
+    assert [(r.month.month, r.metered_kwh, r.invoice_id, r.total_amount, r.billed_kwh, r.allocated, r.estimated_cost, r.billed)
+            for r in rows] == [(3, 2.0, 7, 50.0, 2.5, 50.0, 1.0, True), (4, 3.0, None, None, None, None, 1.5, False)]
