@@ -237,3 +237,22 @@ def test_billing_close_reports_billed_and_unbilled_months(spark):
     rows = jobs.monthly_billing_close(spark, base, f"{base}/close").orderBy("month").collect()
     assert [(r.month.month, r.metered_kwh, r.invoice_id, r.total_amount, r.billed_kwh, r.allocated, r.estimated_cost, r.billed)
             for r in rows] == [(3, 2.0, 7, 50.0, 2.5, 50.0, 1.0, True), (4, 3.0, None, None, None, None, 1.5, False)]
+
+
+def test_integrity_checks_cover_stored_results(spark):
+    from wattline.operators import quality
+    day = dt.date(2026, 3, 1)
+    tables = {
+        "channels": frame(spark, "channels", [{"channel_id": 1}]),
+        "daily_energy": frame(spark, "daily_energy", [{"channel_id": 1, "day": day, "kwh": 1.0}, {"channel_id": 1, "kwh": 1.0},
+                                                      {"channel_id": 9, "day": day, "kwh": 1.0},
+                                                      {"channel_id": 9, "day": day, "kwh": 2.0}]),
+        "devices": frame(spark, "devices", [{"device_id": 1, "device": "D"}]),
+        "device_status": frame(spark, "device_status", [{"device_id": 1}, {"device_id": 2, "status": "ONLINE"}]),
+    }
+    assert sorted(map(tuple, quality.check_foreign_keys(tables).collect())) == [
+        ("daily_energy", "channel_id", 9, 9), ("daily_energy", "channel_id", 9, 9), ("device_status", "device_id", 2, 2)]
+    assert sorted(map(tuple, quality.check_not_null(tables).collect())) == [
+        ("daily_energy", 1, "day"), ("device_status", 1, "status")]
+    # One channel has a row for each of its days, so only the repeated day counts.
+    assert [tuple(r) for r in quality.check_primary_keys(tables).collect()] == [("daily_energy", 9, 2)]

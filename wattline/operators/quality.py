@@ -113,14 +113,18 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row ids held by more than one row: ``table_name, row_id, rows``."""
+    """Keys held by more than one row: ``table_name, row_id, rows``.
+
+    ``row_id`` is the key's first column; stored daily energy and allocations
+    have a second one.
+    """
     parts = []
     for name, df in tables.items():
-        key = PRIMARY_KEYS[name][0]
-        parts.append(df.where(F.col(key).isNotNull()).groupBy(key)
+        keys = PRIMARY_KEYS[name]
+        parts.append(df.where(F.col(keys[0]).isNotNull()).groupBy(keys)
                      .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
                      .select(F.lit(name).alias("table_name"),
-                             F.col(key).cast("bigint").alias("row_id"), "rows"))
+                             F.col(keys[0]).cast("bigint").alias("row_id"), "rows"))
     return _union(parts)
 
 

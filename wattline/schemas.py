@@ -97,6 +97,9 @@ REQUIRED: dict[str, list[str]] = {
     "invoices": ["month", "total_amount"],
     "tariffs": ["price_per_kwh", "valid_from"],
     "goals": ["baseline_kwh", "target_kwh", "start_date"],
+    "daily_energy": ["day", "kwh"],
+    "allocations": ["amount"],
+    "device_status": ["status"],
 }
 
 # Values an omitted column takes on load.  "now" means the load time.
@@ -124,6 +127,10 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("channels", "device_id", "devices", "device_id"),
     ("readings", "channel_id", "channels", "channel_id"),
     ("alerts", "channel_id", "channels", "channel_id"),
+    ("daily_energy", "channel_id", "channels", "channel_id"),
+    ("allocations", "invoice_id", "invoices", "invoice_id"),
+    ("allocations", "area_id", "areas", "area_id"),
+    ("device_status", "device_id", "devices", "device_id"),
 ]
 
 # Allowed values of checked text columns (compared exactly).
