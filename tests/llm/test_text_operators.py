@@ -196,6 +196,14 @@ def test_languages(docs, empty, texts):
     assert {r.lang_pred for r in language.identify(docs, language.learn(empty)).collect()} == {"und"}
 
 
+def test_a_very_long_text_leaves_languages_as_they_are(docs, spark, texts):
+    long = spark.createDataFrame([(500, "abc " + "7" * 70_000, "aa", 1)], SCHEMA)
+    model = language.learn(docs.where("doc_id < 60").unionByName(long))
+    assert np.isfinite(model.vectors).all() and np.isfinite(model.least_similarity)
+    found = {r.doc_id: r for r in language.identify(docs, model).collect()}
+    assert np.mean([found[i].lang_pred == lang for i, _, lang in texts[60:90]]) > 0.9
+
+
 def test_toxicity_needs_the_pair(spark, empty):
     rnd = random.Random(5)
     rows = []

@@ -101,10 +101,10 @@ def learn(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> Ce
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=1 << 21):
-            rows = counts(batch.column("text")).astype(np.float16)
+            rows = counts(batch.column("text"))
             yield pa.record_batch({"lang": batch.column("lang"), "counts": pa.array([r.tobytes() for r in rows])})
     sample = picked.select("lang", "text").mapInArrow(run, "lang string, counts binary").toArrow()
-    found = np.frombuffer(b"".join(sample["counts"].to_pylist()), np.float16).reshape(-1, SIZE).astype(np.float32)
+    found = np.frombuffer(b"".join(sample["counts"].to_pylist()), np.float32).reshape(-1, SIZE)
     units, langs = vectors(found, idf), np.array(sample["lang"].to_pylist(), object)
     centres, names = [], []
     for lang in sorted(set(langs)):
