@@ -302,3 +302,14 @@ def test_word_hashes_do_not_depend_on_the_batch():
     both = hash_words(pa.array(["a b", None, "B a " * 30_000]))
     alone = hash_words(pa.array(["B a " * 30_000]))
     assert (both.hashes[both.first[2]:] == alone.hashes).all() and both.hashes[0] == both.hashes[3]
+
+
+def test_an_unlearned_language_is_rejected(spark):
+    rnd = random.Random(1)
+    letters = {"aa": "abcdefgh", "bb": "mnopqrst", "foreign": "abcdefuv"}
+    rows = [(i, " ".join("".join(rnd.choices(letters[lang], k=rnd.randint(2, 6))) for _ in range(80)), lang)
+            for i, lang in enumerate(sorted(letters) * 60)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(made.where("doc_id < 90 AND lang <> 'foreign'"))
+    found = language.identify(made.where("doc_id >= 90"), model).collect()
+    assert all(r.lang_rejected == (r.lang == "foreign") for r in found)

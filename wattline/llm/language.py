@@ -112,9 +112,23 @@ def learn(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> Ce
         centres.append(own)
         names += [lang] * len(own)
     learned = np.concatenate(centres) if centres else np.zeros((0, SIZE), np.float32)
-    # A quarter of the similarity that nearly all learned texts reach, so only foreign text is rejected.
-    near = (units @ learned.T).max(axis=1)
-    return Centroids(idf, learned, names, float(np.quantile(near, 0.01)) / 4)
+    return Centroids(idf, learned, names, _least_similarity(units @ learned.T, langs, np.array(names, object)))
+
+
+def _least_similarity(near: np.ndarray, langs: np.ndarray, names: np.ndarray) -> float:
+    """The similarity that tells learned languages from others.
+
+    ``near`` has the similarity of each learned text to each centroid.  To the
+    centroids of other languages a text is foreign, so the limit is what 95 %
+    of a typical language's texts stay below there.  It is at least half, and at
+    most all, of what 99 % of texts reach in their own language.
+    """
+    if not len(near):
+        return 0.0
+    reached = float(np.quantile(near.max(axis=1), 0.01))
+    foreign = [np.quantile(near[langs == lang][:, names != lang].max(axis=1), 0.95)
+               for lang in set(names) if (names != lang).any()]
+    return min(reached, max(reached / 2, float(np.median(foreign)) if foreign else 0.0))
 
 
 def identify(docs: DataFrame, model: Centroids) -> DataFrame:
