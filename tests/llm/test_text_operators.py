@@ -313,3 +313,19 @@ def test_an_unlearned_language_is_rejected(spark):
     model = language.learn(made.where("doc_id < 90 AND lang <> 'foreign'"))
     found = language.identify(made.where("doc_id >= 90"), model).collect()
     assert all(r.lang_rejected == (r.lang == "foreign") for r in found)
+
+
+def test_slashes_do_not_hide_secrets(spark):
+    rnd = random.Random(2)
+    # Made-up keys, of characters drawn at random.
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    rows = [(i, "".join(rnd.choices(symbols, k=1600))) for i in range(20)]
+    key = "Xk29fjQp0sLmV7aRt4BzUe81"
+    address = "https://hooks.test/services/T000/B000/"
+    rows += [(100, address + key), (101, "https://a.test/blog/2024/03/10-best-ways-to-cook-pasta-at-home/"),
+             (102, "/orders/550e8400-e29b-41d4-a716-446655440000/items/3/")]
+    found = {r.doc_id: r.spans for r in secret_scan.secret_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(20):
+        assert sum(int(s.split(":")[2]) - int(s.split(":")[1]) for s in found[i].split(",") if s) > 1500
+    assert found[100] == f"random_base64:{len(address)}:{len(address + key)}"
+    assert found[101] == found[102] == ""

@@ -10,6 +10,7 @@ Repeated rows are scanned each on their own.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,14 +52,17 @@ CLASSES = (
                    r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}", 24, 3.9),
 )
 
-#: Strings that look random but are public: UUIDs, paths and dates of addresses, documentation keys, alphabets.
+#: Strings that look random but are public: UUIDs, documentation keys, alphabets.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"/[A-Za-z0-9_-]+/[A-Za-z0-9_-]+/",
     r"(?i)example|sample|placeholder|dummy",
     r"(?i)0123456789|abcdefgh",
 )
 
+#: Strings that may be paths, and what tells a random segment from words, dates and numbers.
+PATH = r"/[A-Za-z0-9_-]+/[A-Za-z0-9_-]+/"
+MIXED = r"[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]|[A-Za-z0-9]{24}"
+
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
     """Start, length, whole match and one group of each match, found left to right.
@@ -94,7 +98,8 @@ def _random_part(found: Column, kind: CharacterClass) -> Column:
     the sum is kept up to date instead of being computed for every window.
     """
     n = kind.window
-    empty = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"), F.lit(0.0).alias("total"),
+    alphabet = kind.alphabet + " "          # blanks stand for parts of paths
+    empty = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(-1).alias("first"), F.lit(-1).alias("last"))
     # Character i enters at event 2i; the one that leaves the window then goes at event 2i + 1.
     events = F.sequence(F.lit(0), 2 * F.length(found) - 1)
@@ -106,14 +111,14 @@ def _random_part(found: Column, kind: CharacterClass) -> Column:
         i = F.floor(event / 2).cast("int")
         enters = event % 2 == 0
         place = F.when(enters, i).otherwise(i - (n - 1))
-        code = F.instr(F.lit(kind.alphabet), F.substr(found, place + 1, F.lit(1)))
+        code = F.instr(F.lit(alphabet), F.substr(found, place + 1, F.lit(1)))
         old = F.element_at(state["counts"], code)
         new = old + F.when(enters, 1).otherwise(-1)
         total = state["total"] + weight(new) - weight(old)
         hot = enters & (i >= n - 1) & (math.log2(n) - total / n >= kind.bits)
         moved = F.struct(
             F.concat(F.slice(state["counts"], F.lit(1), code - 1), F.array(new),
-                     F.slice(state["counts"], code + 1, F.lit(len(kind.alphabet)))).alias("counts"),
+                     F.slice(state["counts"], code + 1, F.lit(len(alphabet)))).alias("counts"),
             total.alias("total"),
             F.when(hot & (state["first"] < 0), i - (n - 1)).otherwise(state["first"]).alias("first"),
             F.when(hot, i + 1).otherwise(state["last"]).alias("last"))
@@ -127,14 +132,35 @@ def _known_spans(text: Column, rank: int, f: Format) -> Column:
     return F.transform(matches, lambda m: _span(m["start"], m["start"] + F.length(m["found"]), rank, f.kind))
 
 
+def _without_path(found: Column, is_allowed: Callable[[Column], Column]) -> Column:
+    """A string with blanks in place of the segments of a path that are words, numbers or allowed.
+
+    A slash is also a character of random strings, so the other segments stay.
+    """
+    segments = F.transform(F.split(found, "/", -1), lambda s: F.when(
+        F.regexp_like(s, F.lit(MIXED)) & ~is_allowed(s), s).otherwise(F.repeat(F.lit(" "), F.length(s))))
+    return F.when(F.regexp_like(found, F.lit(PATH)), F.array_join(segments, "/")).otherwise(found)
+
+
 def _random_spans(text: Column, rank: int, kind: CharacterClass, allowed: tuple[str, ...]) -> Column:
     patterns = F.array(*map(F.lit, allowed)) if allowed else F.array().cast("array<string>")
-    candidates = F.filter(_matches(text, kind.pattern, 0), lambda m: ~F.exists(
-        patterns, lambda pattern: F.regexp_like(m["found"], pattern)))
-    parts = F.transform(candidates, lambda m: F.struct(
-        m["start"].alias("start"), _random_part(m["found"], kind).alias("part")))
-    return F.transform(F.filter(parts, lambda p: p["part"].isNotNull()), lambda p: _span(
-        p["start"] + p["part"]["first"], p["start"] + p["part"]["last"], rank, kind.kind))
+
+    def is_allowed(found: Column) -> Column:
+        return F.exists(patterns, lambda pattern: F.regexp_like(found, pattern))
+    candidates = F.filter(_matches(text, kind.pattern, 0), lambda m: ~is_allowed(m["found"]))
+    scored = F.transform(candidates, lambda m: F.struct(
+        m["start"].alias("start"), _without_path(m["found"], is_allowed).alias("found")))
+    parts = F.transform(scored, lambda m: F.struct(
+        m["start"].alias("start"), m["found"].alias("found"), _random_part(m["found"], kind).alias("part")))
+
+    def span(p: Column) -> Column:
+        # What is left of a path at either end is no part of the secret.
+        first, last = p["part"]["first"], p["part"]["last"]
+        inside = F.substr(p["found"], first + 1, last - first)
+        before = F.length(F.regexp_extract(inside, r"^(?:/* +/*)*", 0))
+        after = F.length(F.regexp_extract(inside, r"(?:/* +/*)*$", 0))
+        return _span(p["start"] + first + before, p["start"] + last - after, rank, kind.kind)
+    return F.transform(F.filter(parts, lambda p: p["part"].isNotNull()), span)
 
 
 def find_secrets(docs: DataFrame, formats: tuple[Format, ...] = FORMATS,
