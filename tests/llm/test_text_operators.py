@@ -329,3 +329,11 @@ def test_slashes_do_not_hide_secrets(spark):
         assert sum(int(s.split(":")[2]) - int(s.split(":")[1]) for s in found[i].split(",") if s) > 1500
     assert found[100] == f"random_base64:{len(address)}:{len(address + key)}"
     assert found[101] == found[102] == ""
+
+
+def test_a_word_has_one_count_in_any_spelling(spark):
+    rows = [(1, "in it a"), (2, "In It A"), (3, "IN IT")]
+    spellings = [spark.createDataFrame([r], "doc_id long, text string") for r in rows]
+    counted = language_model.count_words(spellings[0].union(spellings[1]).union(spellings[2])).collect()
+    assert len({r.word for r in counted}) == len(counted)
+    assert sorted(r["count"] for r in counted) == [2, 3, 3, 3]

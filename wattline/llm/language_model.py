@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm import recurrent_model
 from wattline.llm.staging import stored
-from wattline.llm.text import NOT_SPACE, buffer_of, mix, ragged, signed, slices, span_hashes, word_spans
+from wattline.llm.text import LOWER, NOT_SPACE, buffer_of, mix, ragged, signed, slices, span_hashes, word_spans
 
 CLASSES, CLASS_SIZE, HIDDEN = 48, 48, 24
 #: Symbols of the last class stand for the kinds of words that have no symbol.
@@ -50,8 +50,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = buffer_of(texts)
     found = word_spans(data, offsets, NOT_SPACE)
     hashes = span_hashes(data, found.starts, found.ends)
-    last = data[found.ends - 1].astype(np.int64) if len(hashes) else np.zeros(0, np.int64)
-    second = data[np.maximum(found.ends - 2, found.starts)] if len(hashes) else last
+    # Lower-cased like the hashes, so each word is of one kind.
+    last = LOWER[data[found.ends - 1]].astype(np.int64) if len(hashes) else np.zeros(0, np.int64)
+    second = LOWER[data[np.maximum(found.ends - 2, found.starts)]] if len(hashes) else last
     kinds = (last * 31 + second * 7) % CLASS_SIZE
     at = found.first[1:]
     return np.insert(hashes, at, _END), np.insert(kinds, at, 0), found.first + np.arange(len(found.first))
