@@ -337,3 +337,14 @@ def test_a_word_has_one_count_in_any_spelling(spark):
     counted = language_model.count_words(spellings[0].union(spellings[1]).union(spellings[2])).collect()
     assert len({r.word for r in counted}) == len(counted)
     assert sorted(r["count"] for r in counted) == [2, 3, 3, 3]
+
+
+def test_benchmark_items_of_numbers_and_of_names_that_open_sentences(spark):
+    maria = "Maria buys 12 pencils for 3 dollars each. Maria then gives 4 to Tom. How much did she spend?"
+    items = [(1, "Evaluate 12 / 3 + 4 * 2 - 1"), (2, maria)]
+    rows = [(1, "Now: Evaluate 12 / 3 + 4 * 2 - 1 at once"), (2, "Evaluate 13 / 3 + 5 * 2 - 1"), (3, maria),
+            (4, "Question. " + maria.replace("Maria", "Sofia")), (5, "Ben sells 12 pens for 3 dollars each. Anna then leaves.")]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in found.collect()) == [
+        (1, 1, 1.0, False), (3, 2, 1.0, False), (4, 2, 1.0, True)]
