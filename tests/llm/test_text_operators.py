@@ -348,3 +348,13 @@ def test_benchmark_items_of_numbers_and_of_names_that_open_sentences(spark):
                                          spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in found.collect()) == [
         (1, 1, 1.0, False), (3, 2, 1.0, False), (4, 2, 1.0, True)]
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    rnd = random.Random(4)
+    words = sorted({w for t in licences.TEMPLATES for w in t.text.split()})
+    notices = "\n\n".join(t.text for t in licences.TEMPLATES if t.label in ("bsd", "mit", "isc", "mpl-2.0", "cc-by"))
+    rows = [(1, notices), (2, " ".join([*rnd.choices(words, k=2000), licences.TEMPLATES[1].text, *rnd.choices(words, k=2000)])),
+            (3, " ".join(rnd.choices(words, k=2000)))]
+    found = {r.doc_id: r.labels for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "bsd,cc-by,isc,mit,mpl-2.0", 2: "bsd", 3: ""}

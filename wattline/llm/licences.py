@@ -1,10 +1,10 @@
-"""Licence notices in text, found by their rarest words and where those stand.
+"""Licence notices in text, found by the rarest words of their key phrases.
 
-An index holds every word of each licence template with its positions.  For a
-text, the licence words that the whole corpus uses least are looked up first.
-Each template position that a word could stand for proposes where the template
-would start; the start that most words agree on is checked against all of the
-template, and its key phrase must be there in full.
+An index holds the word of each licence template's key phrase that the whole
+corpus uses least.  Wherever that word stands in a text with the rest of the
+phrase around it, every start of the template that covers the phrase is checked
+against all of the template.  So each template is looked for on its own, however
+many other notices a text has.
 
 Defined cases: null texts are empty; they have no words and no labels.
 Repeated rows are scanned each on their own.  Words are runs of letters, digits
@@ -14,7 +14,7 @@ and non-ASCII characters, with A-Z in lower case, counted from 0.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -96,54 +96,52 @@ def word_rarity(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) ->
 
 
 class Index:
-    """Postings of the templates' words: hash to (template, position)."""
-
-    def __init__(self, rarity: dict[int, float], templates: tuple[Template, ...], looked_up: int, least: float):
-        self.rarity, self.looked_up, self.least = rarity, looked_up, least
-        self.templates = [(t.label, _hashes(t.text), _hashes(t.key)) for t in templates]
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for i, (_, words, _) in enumerate(self.templates):
-            for position, word in enumerate(words):
-                self.postings[word].append((i, position))
-        self.weights = [sum(rarity[w] for w in words) for _, words, _ in self.templates]
+    """Each template with the rarest word of its key phrase and that word's place in the phrase."""
+
+    def __init__(self, rarity: dict[int, float], templates: tuple[Template, ...], least: float):
+        self.least = least
+        self.words = {w for t in templates for w in _hashes(t.key)}
+        self.templates = []
+        for t in templates:
+            words, key = _hashes(t.text), _hashes(t.key)
+            rarest = max(range(len(key)), key=lambda k, key=key: rarity.get(key[k], math.inf))
+            weights = np.array([rarity[w] for w in words])
+            self.templates.append((t.label, np.array(words, np.uint64), weights / weights.sum(), key, rarest))
 
     def match(self, places: dict[int, list[int]], words: np.ndarray) -> dict[str, float]:
         """Labels found and the share of each template's rarity that stands in place.
 
         ``places`` holds the positions of each licence word in the text ``words``.
         """
-        starts: Counter[tuple[int, int]] = Counter()
-        for word in sorted(places, key=lambda w: (-self.rarity[w], w))[:self.looked_up]:
-            for template, position in self.postings[word]:
-                for place in places[word]:
-                    starts[template, place - position] += 1
         found: dict[str, float] = {}
-        for (i, start), votes in starts.items():
-            label, template, key = self.templates[i]
-            if votes < 2:
+        for label, template, weights, key, rarest in self.templates:
+            if not all(w in places for w in key):
                 continue
-            here = words[max(start, 0):start + len(template)].tolist()
-            there = template[max(-start, 0):]
-            score = sum(self.rarity[w] for w, x in zip(there, here, strict=False) if w == x) / self.weights[i]
-            if score >= self.least and any(tuple(here[k:k + len(key)]) == key for k in range(len(here) - len(key) + 1)):
-                found[label] = max(score, found.get(label, 0.0))
+            phrases = [p - rarest for p in places[key[rarest]]
+                       if p >= rarest and tuple(words[p - rarest:p - rarest + len(key)].tolist()) == key]
+            offsets = np.arange(len(template))
+            for phrase in phrases:
+                at = phrase - np.arange(len(template) - len(key) + 1)[:, None] + offsets
+                there = words[np.clip(at, 0, len(words) - 1)] == template
+                score = float(((there & (at >= 0) & (at < len(words))) @ weights).max())
+                if score >= self.least:
+                    found[label] = max(score, found.get(label, 0.0))
         return found
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: tuple[Template, ...] = TEMPLATES,
-         looked_up: int = 8, least: float = 0.6) -> DataFrame:
+         least: float = 0.6) -> DataFrame:
     """Licence phrases and notices of every text.
 
     Returns doc_id; n_words; n_base, first_word and last_word: how often the
     words of ``phrases`` stand in a row, and the first and last start;
     base_labels and labels: what the phrases name, and with them what the index
     finds; and score: the best share of a template found (1 for a phrase).
-    ``looked_up`` is how many of a text's rarest licence words propose places;
     ``least`` is the share of a template, weighted by rarity, that must be there.
     """
-    index = Index(word_rarity(docs, templates), templates, looked_up, least)
+    index = Index(word_rarity(docs, templates), templates, least)
     sought = [(_hashes(phrase), label) for phrase, label in phrases.items()]
-    words = np.array(sorted({*index.postings, *(h for phrase, _ in sought for h in phrase)}), np.uint64)
+    words = np.array(sorted({*index.words, *(h for phrase, _ in sought for h in phrase)}), np.uint64)
     table = _member_table(words)
 
     def one(own: np.ndarray, at: np.ndarray) -> tuple:
@@ -155,7 +153,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: tuple[Te
             hits = [p for p in places.get(phrase[0], ()) if tuple(own[p:p + len(phrase)].tolist()) == phrase]
             starts += hits
             base |= {label} if hits else set()
-        found = index.match({w: p for w, p in places.items() if w in index.postings}, own)
+        found = index.match(places, own)
         return (len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
                 ",".join(sorted(base | set(found))), 1.0 if base else min(1.0, max(found.values(), default=0.0)))
 
