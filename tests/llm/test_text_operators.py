@@ -358,3 +358,17 @@ def test_every_notice_of_a_text_is_found(spark):
             (3, " ".join(rnd.choices(words, k=2000)))]
     found = {r.doc_id: r.labels for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: "bsd,cc-by,isc,mit,mpl-2.0", 2: "bsd", 3: ""}
+
+
+def test_repeated_lines_do_not_outvote_the_rest_of_a_text():
+    rnd = random.Random(1)
+    method = fingerprint.OrderMinHash()
+
+    def prose(words):
+        return " ".join("".join(rnd.choices("abcdefghijklmnop", k=5)) for _ in range(words))
+    shares = []
+    for _ in range(10):
+        text = (prose(8) + "\n") * 1000
+        changed = fingerprint.edited(text, prose(3000))
+        shares.append((method.values(text.encode()) == method.values(changed.encode())).mean())
+    assert min(shares) > 0.15

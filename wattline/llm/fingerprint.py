@@ -29,8 +29,11 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 def _numbered(sequences: np.ndarray) -> np.ndarray:
     """Hashes of sequences with the count of earlier ones like them."""
-    order = np.argsort(sequences, kind="stable")
-    ordered = sequences[order]
+    # Sorting hash and place as one value is several times faster than an argsort.
+    bits = np.uint64(len(sequences).bit_length())
+    ordered = np.sort(sequences >> bits << bits | np.arange(len(sequences), dtype=np.uint64))
+    order = (ordered & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ordered >>= bits
     new = np.append(True, ordered[1:] != ordered[:-1])
     place = np.arange(len(ordered))
     number = np.empty(len(ordered), np.uint64)
@@ -42,31 +45,36 @@ class OrderMinHash:
     """Fingerprints of ``hashes`` values of 16 bits.
 
     ``length`` is that of a sequence in bytes and ``picked`` how many sequences
-    each hash function picks.  Hash functions choose among the ``kept``
-    sequences whose own hash is smallest in the whole text: those are the same
-    for similar texts, and a long text costs little more than one pass.
+    each hash function picks, out of all sequences of the text.  These are
+    taken in blocks, so memory does not grow with hash functions times text.
     """
 
-    def __init__(self, length: int = 7, hashes: int = 64, picked: int = 2, kept: int = 256):
-        self.length, self.picked, self.kept = length, picked, kept
-        self.keys = mix(np.arange(1000, 1000 + hashes, dtype=np.uint64))
+    def __init__(self, length: int = 7, hashes: int = 64, picked: int = 2, block: int = 1 << 11):
+        self.length, self.picked, self.block = length, picked, block
+        # Odd factors order 32-bit values differently each.
+        self.factors = (mix(np.arange(1000, 1000 + hashes, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+    def _smallest(self, found: np.ndarray) -> np.ndarray:
+        """Places of the sequences that each hash function picks, a row per function."""
+        short = (found >> np.uint64(32)).astype(np.uint32)
+        each, values, places = np.arange(len(self.factors)), [], []
+        for at in range(0, len(short), self.block):
+            hashed = short[at:at + self.block] * self.factors[:, None]
+            for _ in range(min(self.picked, hashed.shape[1])):
+                place = hashed.argmin(axis=1)
+                values.append(hashed[each, place])
+                places.append(at + place)
+                hashed[each, place] = np.iinfo(np.uint32).max
+        first = np.argsort(np.stack(values, axis=1), axis=1, kind="stable")[:, :self.picked]
+        return np.take_along_axis(np.stack(places, axis=1), first, axis=1)
 
     def values(self, text: bytes) -> np.ndarray:
         found = shingles(_BYTES[np.frombuffer(text, np.uint8)], self.length)
         if not len(found):
-            return np.zeros(len(self.keys), np.uint16)
-        if len(found) > self.kept:
-            found = found[np.sort(np.argpartition(found, self.kept)[:self.kept])]
+            return np.zeros(len(self.factors), np.uint16)
         found = _numbered(found)
-        hashed = (found[None, :] ^ self.keys[:, None]) * np.uint64(0xD6E8FEB86659FD93)
-        hashed ^= hashed >> np.uint64(32)
-        each = np.arange(len(self.keys))
-        smallest = np.empty((min(self.picked, len(found)), len(self.keys)), np.int64)
-        for k in range(len(smallest)):
-            smallest[k] = hashed.argmin(axis=1)
-            hashed[each, smallest[k]] = np.iinfo(np.uint64).max
-        total = np.zeros(len(self.keys), np.uint64)
-        for places in np.sort(smallest, axis=0):
+        total = np.zeros(len(self.factors), np.uint64)
+        for places in np.sort(self._smallest(found), axis=1).T:
             total = mix(total * np.uint64(31) + found[places])
         return (total >> np.uint64(48)).astype(np.uint16)
 
