@@ -372,3 +372,14 @@ def test_repeated_lines_do_not_outvote_the_rest_of_a_text():
         changed = fingerprint.edited(text, prose(3000))
         shares.append((method.values(text.encode()) == method.values(changed.encode())).mean())
     assert min(shares) > 0.15
+
+
+def test_the_recurrent_model_learns_from_texts_outside_its_sample(spark, empty):
+    texts = spark.createDataFrame([(i, "one two three four five six " * 20) for i in range(200)], "doc_id long, text string")
+    v = language_model.vocabulary(language_model.count_words(texts))
+    data = texts.limit(1).select("text").toArrow()["text"].combine_chunks()
+    hashes, kinds, first = language_model._tokens(data)
+    symbols, _ = language_model._look_up(v, hashes, kinds)
+    scores = [recurrent_model.score(language_model.learn(docs, v, tokens=0), symbols, first, language_model._end_symbol(v))[0]
+              for docs in (empty, texts)]
+    assert scores[1] > scores[0] + 1

@@ -108,23 +108,65 @@ def _end_symbol(v: Vocabulary) -> int:
     return int(_look_up(v, np.array([_END]), np.zeros(1, np.int64))[0][0])
 
 
-def learn(docs: DataFrame, v: Vocabulary, tokens: int = 250_000) -> recurrent_model.Weights:
-    """Train on about ``tokens`` tokens of documents picked by a hash of their ids."""
+def _texts(batch: pa.RecordBatch, v: Vocabulary) -> list[np.ndarray]:
+    """The symbols of each text."""
+    hashes, kinds, first = _tokens(batch.column("text"))
+    symbols, _ = _look_up(v, hashes, kinds)
+    return [symbols[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def learn(docs: DataFrame, v: Vocabulary, tokens: int = 250_000, rounds: int = 4) -> recurrent_model.Weights:
+    """Train on all documents, starting from weights that fit a sample of about ``tokens`` tokens.
+
+    Documents are dealt over the rounds by a hash of their ids.  In each round
+    every task trains on its own share, and the weights are averaged after it.
+    """
     share = min(1.0, tokens / max(v.tokens, 1))
     picked = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, kinds, first = _tokens(batch.column("text"))
-            symbols, _ = _look_up(v, hashes, kinds)
-            yield pa.record_batch({"symbols": ragged([symbols[a:b].astype(np.int32) for a, b in
-                                                      zip(first[:-1], first[1:], strict=True)], pa.int32())})
+            yield pa.record_batch({"symbols": ragged([t.astype(np.int32) for t in _texts(batch, v)], pa.int32())})
     texts = [np.array(t, np.int64) for t in picked.select("text").mapInArrow(run, "symbols array<int>")
              .toArrow()["symbols"].to_pylist()]
     counts = np.bincount(v.symbols[v.symbols >= 0], v.counts[v.symbols >= 0], minlength=CLASSES * CLASS_SIZE)
     counts[WORDS:] = 10 ** v.kind_share
     start = recurrent_model.new_weights(CLASSES, CLASS_SIZE, HIDDEN, counts)
-    return recurrent_model.train(start, texts, _end_symbol(v))
+    weights = recurrent_model.train(start, texts, _end_symbol(v))
+    for i in range(rounds):
+        dealt = F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(rounds)) == i
+        weights = _averaged(docs.where(dealt), v, weights)
+    return weights
+
+
+def _averaged(docs: DataFrame, v: Vocabulary, weights: recurrent_model.Weights) -> recurrent_model.Weights:
+    """The mean of what each task makes of the weights, by the tokens it trained on."""
+    end = _end_symbol(v)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = {k: w.copy() for k, w in weights.items()}, 0
+        for batch in slices(batches):
+            texts = _texts(batch, v)
+            own = recurrent_model.train(own, texts, end, lanes=256, rounds=1, rate=1e-3)
+            seen += sum(map(len, texts))
+        if seen:
+            yield pa.record_batch({"tokens": [seen], "sum": [(recurrent_model.packed(own).astype(np.float64) * seen).tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, total = 0, 0.0
+        for batch in batches:
+            for n, row in zip(batch["tokens"].to_pylist(), batch["sum"], strict=True):
+                tokens += n
+                total = total + np.frombuffer(row.as_buffer())
+        if tokens:
+            yield pa.record_batch({"tokens": [tokens], "sum": [total.tobytes()]})
+    # Tasks add up most rows, so the driver holds a few, however many partitions there are.
+    sums = docs.select("text").mapInArrow(fit, "tokens long, sum binary").repartition(8).mapInArrow(
+        add, "tokens long, sum binary").collect()
+    if not sums:
+        return weights
+    total = np.sum([np.frombuffer(r["sum"]) for r in sums], axis=0)
+    return recurrent_model.unpacked(total / sum(r["tokens"] for r in sums), weights)
 
 
 def log_likelihoods(docs: DataFrame, learned_from: DataFrame) -> DataFrame:

@@ -80,10 +80,12 @@ def train(w: Weights, texts: list[np.ndarray], end: int, lanes: int = 64, window
           rounds: int = 4, rate: float = 4e-3) -> Weights:
     """Fit the weights to texts of symbols that each finish with ``end``."""
     stream = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-    steps = len(stream) // lanes
-    if steps < 2:
+    if len(stream) < 2:
         return w
-    table = stream[:steps * lanes].reshape(lanes, steps).T
+    lanes = min(lanes, max(1, len(stream) // window))
+    steps = -(-len(stream) // lanes)
+    # Lanes overlap a little where the length does not divide, so every symbol is in one.
+    table = stream[np.linspace(0, len(stream) - steps, lanes).astype(np.int64) + np.arange(steps)[:, None]]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     t = 0
     for _ in range(rounds):
@@ -105,6 +107,18 @@ def train(w: Weights, texts: list[np.ndarray], end: int, lanes: int = 64, window
     return w
 
 
+def packed(w: Weights) -> np.ndarray:
+    """All weights in one row."""
+    return np.concatenate([v.ravel() for v in w.values()])
+
+
+def unpacked(row: np.ndarray, like: Weights) -> Weights:
+    """Weights from one row, in the shapes of ``like``."""
+    edges = np.cumsum([v.size for v in like.values()])[:-1]
+    return {k: part.reshape(v.shape).astype(v.dtype)
+            for (k, v), part in zip(like.items(), np.split(row, edges), strict=True)}
+
+
 def _gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
                end: int) -> tuple[Weights, np.ndarray]:
     n, size = state.shape[1], w["symbol"].shape[2]
