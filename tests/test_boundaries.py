@@ -194,12 +194,12 @@ def test_null_resolved_is_not_open(spark):
 
 
 def test_integrity_checks_on_odd_values(spark):
-
     channels = frame(spark, "channels", [
         {"channel_id": 1, "phase": "A"}, {"channel_id": 2, "phase": "a"},
         {"channel_id": 3, "phase": " B"}, {"channel_id": 4, "phase": "N"},
         {"channel_id": 5, "phase": None}])
-    assert sorted(r.channel_id for r in quality.check_domain(channels).collect()) == [2, 3, 4]
+    found = quality.check_domain(channels, frame(spark, "device_status", []))
+    assert sorted(r.row_id for r in found.collect()) == [2, 3, 4]
     invoices = frame(spark, "invoices", [
         {"invoice_id": 1, "site_id": 1, "month": dt.date(2026, 3, 1)},
         {"invoice_id": 2, "site_id": 1, "month": dt.date(2026, 3, 1)},

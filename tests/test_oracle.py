@@ -41,7 +41,7 @@ CASES = {
                         R.with_as_of(R.DEVICE_LIVENESS)),
     "stale_devices": (lambda s, b: run.stale_devices(s, b, AS_OF), R.with_as_of(R.STALE_DEVICES)),
     "check_not_null": (run.check_not_null, R.CHECK_NOT_NULL),
-    "check_domain": (run.check_domain, R.CHECK_DOMAIN),
+    "check_domain": (lambda s, b: run.check_domain(s, b, AS_OF), R.with_as_of(R.CHECK_DOMAIN)),
     "check_alert_codes": (run.check_alert_codes, R.CHECK_ALERT_CODES),
     "duplicate_readings": (run.duplicate_readings, R.DUPLICATE_READINGS),
     "check_unique": (run.check_unique, R.CHECK_UNIQUE),

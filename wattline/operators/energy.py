@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import round_ratio, to_double
 from wattline.functions.power import effective_power, effective_power_exact
 from wattline.functions.timefn import elapsed_micros
+from wattline.operators.arrivals import energy_changes
 from wattline.operators.sequence import DAY, with_neighbours
 from wattline.operators.topology import channel_panels
 
@@ -72,6 +73,39 @@ def daily_energy_integral(readings: DataFrame, slices_per_day: int = 24) -> Data
     return daily.select("channel_id", F.col(DAY).alias("day"), kwh.alias("kwh_dec"))
 
 
+def kwh_of(watt_micros) -> Column:
+    """Watt-microseconds as kWh, rounded once to 3 places."""
+    return round_ratio(watt_micros, F.lit(_WUS_PER_KWH), 3, scale=6)
+
+
+def daily_energy_history(readings: DataFrame) -> DataFrame:
+    """When each channel-day was first stored by a nightly run, and how later runs revised it.
+
+    A run takes place every midnight and sees the readings that arrived before it
+    (``created_at``, or ``ts`` where that is NULL).  It stores days that are new or
+    whose kWh, by the rule of :func:`daily_energy_integral`, changed.  Returns
+    ``channel_id, day, first_kwh, created_at, kwh, revised_at, revisions``:
+    value and time of the first run that stored the day, its final value, and time
+    and number of later runs that changed it.  All runs come from one pass over the
+    readings.
+    """
+    first_run = F.unix_date(F.to_date(F.coalesce("created_at", "ts"))) + 1
+    by_run = Window.partitionBy("channel_id", "day").orderBy("seen")
+    runs = (energy_changes(readings, first_run)
+            .select("channel_id", "day", "seen", kwh_of(F.sum("wus").over(by_run)).alias("kwh_dec")))
+    changed = F.lag("kwh_dec").over(by_run) != F.col("kwh_dec")
+    stored = (runs.withColumn("_revised", F.when(changed, F.col("seen")))
+              .groupBy("channel_id", "day")
+              .agg(F.min_by("kwh_dec", "seen").alias("first"), F.min("seen").alias("created"),
+                   F.max_by("kwh_dec", "seen").alias("last"), F.max("_revised").alias("revised"),
+                   F.count("_revised").alias("revisions")))
+
+    def midnight(run: str) -> Column:
+        return F.date_from_unix_date(F.col(run).cast("int")).cast("timestamp_ntz")
+    return stored.select("channel_id", "day", to_double("first").alias("first_kwh"), midnight("created").alias("created_at"),
+                         to_double("last").alias("kwh"), midnight("revised").alias("revised_at"), "revisions")
+
+
 def as_daily_table(daily: DataFrame) -> DataFrame:
     """The stored/public form: ``channel_id, day, kwh`` with kwh a double."""
     return daily.select("channel_id", "day", to_double("kwh_dec").alias("kwh"))

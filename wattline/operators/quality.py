@@ -7,7 +7,7 @@ NULL part never count as violations, as in SQL constraints.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,19 +42,23 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def check_domain(channels: DataFrame, device_status: DataFrame | None = None) -> DataFrame:
-    """Channels whose phase is non-NULL and not exactly A, B or C.
+def wrong_codes(df: DataFrame, table: str, column: str, codes: Sequence[str]) -> DataFrame:
+    """Rows of a table whose text is non-NULL and not exactly one of ``codes``.
 
-    With a ``device_status`` table, also its rows whose status is not one of
-    the three codes (returned by :func:`check_status_domain`).
+    Returns ``table_name, row_id, column_name, value``; ``row_id`` is the first column.
     """
-    bad = F.col("phase").isNotNull() & ~F.col("phase").isin(*PHASES)
-    return channels.where(bad).select("channel_id", "phase")
+    bad = F.col(column).isNotNull() & ~F.col(column).isin(*codes)
+    return df.where(bad).select(F.lit(table).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"),
+                                F.lit(column).alias("column_name"), F.col(column).alias("value"))
 
 
-def check_status_domain(device_status: DataFrame) -> DataFrame:
-    bad = F.col("status").isNotNull() & ~F.col("status").isin(*STATUS_CODES)
-    return device_status.where(bad).select("device_id", "status")
+def check_domain(channels: DataFrame, device_status: DataFrame) -> DataFrame:
+    """Phases other than A, B and C, and device statuses outside the three codes.
+
+    Case and blanks count, NULL passes.  One row per stored value, as :func:`wrong_codes` returns it.
+    """
+    return wrong_codes(channels, "channels", "phase", PHASES).unionByName(
+        wrong_codes(device_status, "device_status", "status", STATUS_CODES))
 
 
 def check_alert_codes(alerts: DataFrame) -> DataFrame:

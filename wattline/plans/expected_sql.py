@@ -492,8 +492,11 @@ SELECT device_id, ts AS silent_from, nxt AS resumed_at,
 FROM s WHERE nxt IS NOT NULL AND nxt > ts + INTERVAL 10 MINUTE"""
 
 CHECK_DOMAIN = """
-SELECT channel_id, phase FROM channels
-WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')"""
+SELECT 'channels' AS table_name, channel_id AS row_id, 'phase' AS column_name, phase AS value FROM channels
+WHERE phase IS NOT NULL AND phase NOT IN ('A', 'B', 'C')
+UNION ALL
+SELECT 'device_status', device_id, 'status', status FROM (""" + DEVICE_STATUS_SNAPSHOT + """)
+WHERE status IS NOT NULL AND status NOT IN ('ONLINE', 'ATRASO', 'OFFLINE')"""
 
 CHECK_UNIQUE = """
 SELECT 'invoices' AS table_name, site_id, month AS key_date, CAST(COUNT(*) AS BIGINT) AS rows

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.operators import alerts as al
-from wattline.operators import billing, energy, status
+from wattline.operators import billing, curation, energy, status
 from wattline.operators.keyed import apply_defaults, insert_if_absent, upsert
 from wattline.schemas import ALERT_EVENT_SCHEMA, SCHEMAS
 from wattline.session import work_path
@@ -58,6 +58,36 @@ def nightly_daily_energy(spark: SparkSession, base: str, out: str | None = None)
     return read_daily_energy(spark, path)
 
 
+def daily_energy_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Store daily energy with the times at which each day was first stored and last revised.
+
+    The runs of :func:`nightly_daily_energy` are replayed from the arrival of
+    the readings.  Fully rewritten, so a rerun replaces the table.
+    """
+    path = _out(spark, out, "daily_energy_history")
+    readings = load_tables(spark, base, ["readings"])["readings"]
+    write_by_day(energy.daily_energy_history(readings), path)
+    return _typed(spark.read.parquet(path), "daily_energy_history")
+
+
+def curate_readings(spark: SparkSession, base: str, out: str | None = None, set_aside: str | None = None,
+                    lowest_a: float = 0.0, highest_a: float = 1000.0) -> DataFrame:
+    """Store the readings that bills and reports can trust, and the others with a reason.
+
+    Trusted readings go to ``out`` as a readings table, those left out to
+    ``set_aside``; together they are exactly the given readings.  Both are
+    rewritten, so a rerun gives the same tables, and a run on the trusted readings
+    sets none aside.
+    """
+    path = _out(spark, out, "readings_trusted")
+    readings = load_tables(spark, base, ["readings"])["readings"]
+    trusted = curation.trusted_readings(readings, lowest_a, highest_a)
+    write_by_day(trusted.withColumn("day", F.to_date("ts")), path, "ts")
+    left_out = curation.set_aside_readings(readings, spark.read.parquet(path), lowest_a, highest_a)
+    left_out.write.mode("overwrite").parquet(_out(spark, set_aside, "readings_set_aside"))
+    return read_readings_table(spark, path)
+
+
 def daily_energy_mean_rollup(spark: SparkSession, base: str, existing: str | None = None,
                              out: str | None = None) -> DataFrame:
     """Mean-power daily roll-up stored insert-if-absent by (channel, day).

@@ -68,6 +68,12 @@ def allocate_invoices(spark: SparkSession, base: str, daily: str | None = None)
                                                    for c in ("kwh", "share_pct", "amount")])
 
 
+def allocation_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Each area's part of each bill when it was registered and now."""
+    t = _t(spark, base, "invoices", "readings", "channels", "devices", "panels")
+    return billing.allocation_revisions(t["invoices"], t["readings"], t["channels"], t["devices"], t["panels"])
+
+
 def allocation_report(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
     t = _t(spark, base, "invoices", "channels", "devices", "panels", "areas", "sites")
     alloc = billing.allocate_invoices(t["invoices"], daily_energy_table(spark, base, daily),
@@ -156,6 +162,11 @@ def generate_alerts(spark: SparkSession, base: str) -> DataFrame:
     return al.generate_alerts(_t(spark, base, "readings")["readings"])
 
 
+def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts of all rules, folded into incidents."""
+    return al.alert_incidents(generate_alerts(spark, base))
+
+
 def device_status_snapshot(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     t = _t(spark, base, "readings", "channels", "devices")
     return status.device_status_snapshot(t["readings"], t["channels"], t["devices"],
@@ -265,8 +276,9 @@ def check_not_null(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_not_null(_t(spark, base, *ALL_TABLES))
 
 
-def check_domain(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_domain(_t(spark, base, "channels")["channels"])
+def check_domain(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Phases and device statuses outside their codes; statuses are those at ``as_of``."""
+    return quality.check_domain(_t(spark, base, "channels")["channels"], device_status_snapshot(spark, base, as_of))
 
 
 def check_alert_codes(spark: SparkSession, base: str) -> DataFrame:

@@ -54,6 +54,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("created_at", TS),
     ),
     "daily_energy": _schema(("channel_id", L), ("day", DT), ("kwh", D)),
+    "daily_energy_history": _schema(
+        ("channel_id", L), ("day", DT), ("first_kwh", D), ("created_at", TS), ("kwh", D),
+        ("revised_at", TS), ("revisions", L),
+    ),
     "allocations": _schema(
         ("invoice_id", L), ("area_id", L), ("kwh", D), ("share_pct", D), ("amount", D),
     ),
@@ -73,6 +77,7 @@ PRIMARY_KEYS: dict[str, list[str]] = {
     name: [schema.fieldNames()[0]] for name, schema in SCHEMAS.items()
 }
 PRIMARY_KEYS["daily_energy"] = ["channel_id", "day"]
+PRIMARY_KEYS["daily_energy_history"] = ["channel_id", "day"]
 PRIMARY_KEYS["allocations"] = ["invoice_id", "area_id"]
 PRIMARY_KEYS["device_status"] = ["device_id"]
 
