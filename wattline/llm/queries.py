@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from wattline.llm import (
     decontamination,
     fingerprint,
+    host_rules,
     language,
     language_model,
     licences,
     packing,
+    ranked_search,
     secret_scan,
     similarity_join,
     toxicity,
@@ -86,3 +88,13 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in each document: counts by format, and all spans."""
     return secret_scan.secret_digest(_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of each document, and whether it and its source are good enough to keep."""
+    return host_rules.judge(_table(spark, sf_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
