@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected
+from wattline.llm.id_filter import may_hold
 from wattline.llm.prefix_tree import similar_pairs
 from wattline.llm.staging import stored
 from wattline.llm.text import distinct, hash_words, mix, ragged, shingles, signed, slices
@@ -66,12 +67,21 @@ def _first_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarra
 
     Of a set of n shingles, one that is similar lacks n - ceil(n * percent / 100)
     at most.  With n / SPARE more than that taken from both, they have as many in
-    common among those taken, counted for the smaller of the two.
+    common among those taken, counted for the smaller of the two.  Of equal sets in
+    a slice only that of the smallest id is listed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rare, usual = [], []
-            for s in _sets(batch.column("text"), words):
+            rare, usual, listed = [], [], []
+            sets = _sets(batch.column("text"), words)
+            seen = set()
+            for i in batch.column("doc_id").to_numpy().argsort(kind="stable").tolist():
+                s = sets[i]
+                key = s.tobytes()
+                if key in seen:
+                    continue
+                seen.add(key)
+                listed.append(i)
                 last = np.zeros(len(s), bool)
                 if len(common):
                     last = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
@@ -79,9 +89,9 @@ def _first_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarra
                 first = s[~last][:take]
                 rare.append(signed(first))
                 usual.append(signed(s[last][:take - len(first)]))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "rare": ragged(rare, pa.int64()),
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(listed)), "rare": ragged(rare, pa.int64()),
                                    "usual": ragged(usual, pa.int64())})
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, rare array<long>, usual array<long>")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, rare array<long>, usual array<long>")
 
 
 def _buckets(first: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -91,7 +101,8 @@ def _buckets(first: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     would are left out: most only have a line or passage in common with others.
     A document also leaves its smallest buckets while these hold less than half
     of the shingles that a similar pair shares.  Two similar documents then
-    leave less than all they share, so they still meet somewhere.
+    leave less than all they share, so they still meet somewhere.  Only documents
+    in ``classes``, the first of each kind of equal sets, are returned.
     """
     rare = first.select("doc_id", F.explode("rare").alias("shingle"))
     holders = Window.partitionBy("shingle")
@@ -154,9 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     classes = (profiles.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
                .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
-    firsts = classes.select("doc_id").distinct()
-    buckets = stored(_buckets(_first_shingles(docs, words, percent, common).join(firsts, "doc_id"), classes, percent),
-                     "buckets")
+    buckets = stored(_buckets(_first_shingles(docs, words, percent, common), classes, percent), "buckets")
 
     sizes = buckets.groupBy("bucket").agg(
         F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"), F.min("doc_id").alias("head"),
@@ -165,9 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "bucket", "head", "doc_id", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     # The smallest member joins every part, so near copies in different parts connect through it.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    dealt = placed.select("bucket", "doc_id", F.explode(
-        F.when(F.col("doc_id") == F.col("head"), everywhere).otherwise(F.array("part"))).alias("part"))
-    texts = docs.select("doc_id", "text")
+    dealt = stored(placed.select("bucket", "doc_id", F.explode(
+        F.when(F.col("doc_id") == F.col("head"), everywhere).otherwise(F.array("part"))).alias("part")), "dealt")
+    # Most documents are in no bucket, so their texts stay where they are.
+    compared = may_hold(dealt.select("doc_id"))
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").where(compared(F.col("doc_id")))
     links = stored(_joined_parts(dealt.join(texts, "doc_id"), words, percent), "links")
 
     split = placed.where("parts > 1")
@@ -192,11 +203,16 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat an id one stays; rows without an id stay unless equal in text.
     """
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
+    groups = stored(near_duplicates(docs).select("doc_id", "component_id"), "groups")
+    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only rows that may go are shuffled; all others are passed on as they are read.
+    may_go = may_hold(extra.unionByName(repeated))
     no_id = "_text_without_id"
-    return (kept.withColumn(no_id, F.when(F.col("doc_id").isNull(), F.col("text")))
-            .dropDuplicates(["doc_id", no_id]).select(docs.columns))
+    doubtful = (docs.where(may_go(F.col("doc_id"))).join(extra, "doc_id", "left_anti")
+                .withColumn(no_id, F.when(F.col("doc_id").isNull(), F.col("text")))
+                .dropDuplicates(["doc_id", no_id]).select(docs.columns))
+    return docs.where(~may_go(F.col("doc_id"))).unionByName(doubtful)
 
 
 def _across_parts(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
