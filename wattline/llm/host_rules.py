@@ -16,11 +16,10 @@ count for their host.  An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.arrays import bound
 from wattline.llm.staging import stored
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -39,11 +38,6 @@ WORD_LENGTH = (2, 12)
 HOST_LIMIT = 0.5
 
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window of ``WINDOW`` words which the text holds at least twice."""
     def windows(hashes: Column) -> Column:
@@ -52,10 +46,10 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         in_order = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        return _bound(in_order, lambda s: _covered(F.filter(F.transform(s, lambda w, i: F.when(
+        return bound(in_order, lambda s: _covered(F.filter(F.transform(s, lambda w, i: F.when(
             (F.get(s, i - 1)["hash"] == w["hash"]) | (F.get(s, i + 1)["hash"] == w["hash"]), w["at"])), lambda at: at.isNotNull())))
-    found = _bound(F.transform(words, lambda w: F.xxhash64(w)), windows)
-    return F.coalesce(_bound(found, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w))), F.lit(0))
+    found = bound(F.transform(words, lambda w: F.xxhash64(w)), windows)
+    return F.coalesce(bound(found, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w))), F.lit(0))
 
 
 def _covered(starts: Column) -> Column:
@@ -74,12 +68,12 @@ def measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
 
     def counts(words: Column) -> Column:
-        return _bound(lines, lambda own: F.struct(
+        return bound(lines, lambda own: F.struct(
             F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), F.size(own).cast("long").alias("n_lines"),
             (F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words")))
-    return _bound(F.array_remove(F.split(text, f"{SPACE}+", -1), ""), counts)
+    return bound(F.array_remove(F.split(text, f"{SPACE}+", -1), ""), counts)
 
 
 def _hosts(judged: DataFrame) -> DataFrame:

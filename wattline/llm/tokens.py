@@ -5,7 +5,9 @@ other text, so a text's ids are those of its space-led words in a row.  Words
 repeat, so a worker keeps the ids of those it has seen and only new ones go
 through the tokenizer.  The vocabulary comes from a file of the ``tokenizers``
 library; its words are encoded by ``tiktoken``, which gives the same ids for
-this kind of vocabulary in a third of the time.
+this kind of vocabulary in a third of the time.  Only very long words, such as a
+million line feeds, go through ``tokenizers``, as they are too much for the other's
+splitting pattern.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ import json
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 
 from wattline.llm.text import NOT_SPACE, buffer_of, span_hashes
 
 #: Words whose ids a worker keeps; beyond this it starts anew.
 KEPT_WORDS = 1 << 20
+#: Characters from which a word is very long.
+LONG_WORD = 1 << 16
 
 # First bytes of the non-ASCII characters that include white space.
 _MAY_BE_SPACE = np.zeros(256, bool)
@@ -69,6 +74,7 @@ class WordEncoder:
     """Encodes string arrays with a tokenizer file; one per worker process."""
 
     def __init__(self, definition: str):
+        self.definition = definition
         self.encoding = byte_level_bpe(definition)
         self.special = [t.encode() for t in self.encoding.special_tokens_set]
         self._forget()
@@ -99,6 +105,15 @@ class WordEncoder:
         ids = self.pool[np.repeat(first - done[:-1], count) + np.arange(done[-1])]
         return ids, done[np.searchsorted(starts, offsets)]
 
+    def _ids(self, word: str, special: bool) -> list[int]:
+        if len(word) >= LONG_WORD:
+            return self.patient.encode(word, add_special_tokens=False).ids
+        return self.encoding.encode(word, allowed_special="all") if special else self.encoding.encode_ordinary(word)
+
+    @functools.cached_property
+    def patient(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
     def _places(self, kinds, data, starts, ends, example) -> np.ndarray:
         """Where each word is among those kept, after encoding the new ones."""
         if len(self.words) > KEPT_WORDS:
@@ -111,10 +126,8 @@ class WordEncoder:
             some = example[~known]
             text = data.tobytes()
             words = [text[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
-            if any(t in text for t in self.special):
-                ids = [self.encoding.encode(w, allowed_special="all") for w in words]
-            else:
-                ids = list(map(self.encoding.encode_ordinary, words))
+            special = any(t in text for t in self.special)
+            ids = [self._ids(w, special) for w in words]
             count = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.array(list(itertools.chain.from_iterable(ids)), np.uint32)
             first = len(self.pool) + np.cumsum(count) - count
