@@ -147,7 +147,7 @@ def _averaged(docs: DataFrame, v: Vocabulary, weights: recurrent_model.Weights)
         own, seen = {k: w.copy() for k, w in weights.items()}, 0
         for batch in slices(batches):
             texts = _texts(batch, v)
-            own = recurrent_model.train(own, texts, end, lanes=256, rounds=1, rate=1e-3)
+            own = recurrent_model.train(own, texts, end, lanes=512, rounds=1, rate=2e-3)
             seen += sum(map(len, texts))
         if seen:
             yield pa.record_batch({"tokens": [seen], "sum": [(recurrent_model.packed(own).astype(np.float64) * seen).tobytes()]})

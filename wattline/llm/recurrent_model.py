@@ -9,8 +9,6 @@ the state goes on from window to window.  Scoring carries it through whole texts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 Weights = dict[str, np.ndarray]
@@ -48,17 +46,27 @@ def _step(w: Weights, state: np.ndarray, previous: np.ndarray) -> tuple[np.ndarr
     return fresh + keep * (state - fresh), (state, keep, use, fresh, own[:, 2 * n:])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _misses(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Probability of each column per row, less 1 where it came true; takes over ``logits`` (see MOST)."""
+    np.exp(logits, out=logits)
+    logits *= (1 / (logits @ np.ones(logits.shape[1], logits.dtype)))[:, None]
+    logits[np.arange(len(at)), at] -= 1
+    return logits
+
+
+def _summed(rows: np.ndarray, values: np.ndarray, table: np.ndarray) -> None:
+    """Add values to rows of a table, of which some come often."""
+    order = np.argsort(rows.astype(np.int32), kind="stable")
+    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    table[rows[order[first]]] += np.add.reduceat(values[order], first)
 
 
-def _by_class(symbols: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    classes = symbols // size
+def _by_class(symbols: np.ndarray, size: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts symbols of one class together, and each class's part of it."""
+    classes = (symbols // size).astype(np.int16)
     order = np.argsort(classes, kind="stable")
     edges = np.flatnonzero(np.diff(classes[order], prepend=-1))
-    for a, b in zip(edges, [*edges[1:], len(order)], strict=True):
-        yield int(classes[order[a]]), order[a:b]
+    return order, [(int(classes[order[a]]), slice(a, b)) for a, b in zip(edges, [*edges[1:], len(order)], strict=True)]
 
 
 def _chosen(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -71,8 +79,11 @@ def log_probabilities(w: Weights, states: np.ndarray, symbols: np.ndarray) -> np
     """Natural log probability of each symbol after the state beside it."""
     size = w["symbol"].shape[2]
     out = _chosen(states @ w["class"] + w["class_bias"], symbols // size)
-    for c, at in _by_class(symbols, size):
-        out[at] += _chosen(states[at] @ w["symbol"][c] + w["symbol_bias"][c], symbols[at] % size)
+    order, parts = _by_class(symbols, size)
+    states, places, within = states[order], symbols[order] % size, np.empty(len(order), out.dtype)
+    for c, at in parts:
+        within[at] = _chosen(states[at] @ w["symbol"][c] + w["symbol_bias"][c], places[at])
+    out[order] += within
     return out
 
 
@@ -130,29 +141,34 @@ def _gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nd
         states.append(state)
     flat, symbols = np.concatenate(states), targets.reshape(-1)
     slopes = {k: np.zeros_like(v) for k, v in w.items()}
-    error = np.exp(_log_softmax(flat @ w["class"] + w["class_bias"]))
-    error[np.arange(len(symbols)), symbols // size] -= 1
+    error = _misses(flat @ w["class"] + w["class_bias"], symbols // size)
     slopes["class"], slopes["class_bias"] = flat.T @ error, error.sum(axis=0)
     back = error @ w["class"].T
-    for c, at in _by_class(symbols, size):
-        error = np.exp(_log_softmax(flat[at] @ w["symbol"][c] + w["symbol_bias"][c]))
-        error[np.arange(len(at)), symbols[at] % size] -= 1
-        slopes["symbol"][c], slopes["symbol_bias"][c] = flat[at].T @ error, error.sum(axis=0)
-        back[at] += error @ w["symbol"][c].T
+    order, parts = _by_class(symbols, size)
+    sorted_states, places, within = flat[order], symbols[order] % size, np.empty_like(flat)
+    for c, at in parts:
+        error = _misses(sorted_states[at] @ w["symbol"][c] + w["symbol_bias"][c], places[at])
+        slopes["symbol"][c], slopes["symbol_bias"][c] = sorted_states[at].T @ error, error.sum(axis=0)
+        np.matmul(error, w["symbol"][c].T, out=within[at])
+    back[order] += within
     back = back.reshape(len(inputs), -1, n)
 
+    # What does not depend on later steps is worked out for the whole window at once.
+    before, keep, use, fresh, own = map(np.stack, zip(*kept, strict=True))
+    to_fresh = (1 - keep) * (1 - fresh * fresh)
+    to_keep, to_use = (before - fresh) * keep * (1 - keep), own * use * (1 - use)
+    running = (inputs != end).astype(np.float32)[:, :, None]
     later = np.zeros_like(state)
+    by_input, through = (np.empty((*inputs.shape, 3 * n), np.float32) for _ in range(2))
     for i in range(len(inputs) - 1, -1, -1):
-        before, keep, use, fresh, own = kept[i]
         down = back[i] + later
-        by_fresh = down * (1 - keep) * (1 - fresh * fresh)
-        by_keep = down * (before - fresh) * keep * (1 - keep)
-        by_use = by_fresh * own * use * (1 - use)
-        given = np.concatenate([by_keep, by_use, by_fresh], axis=1)
-        through = np.concatenate([by_keep, by_use, by_fresh * use], axis=1)
-        np.add.at(slopes["inputs"], inputs[i], given)
-        slopes["state"] += before.T @ through
-        later = (down * keep + through @ w["state"].T) * (inputs[i] != end)[:, None]
+        by_fresh = down * to_fresh[i]
+        through[i, :, :n], through[i, :, n:2 * n], through[i, :, 2 * n:] = down * to_keep[i], by_fresh * to_use[i], by_fresh * use[i]
+        by_input[i, :, 2 * n:] = by_fresh
+        later = (down * keep[i] + through[i] @ w["state"].T) * running[i]
+    by_input[:, :, :2 * n] = through[:, :, :2 * n]
+    slopes["state"] = before.reshape(-1, n).T @ through.reshape(-1, 3 * n)
+    _summed(inputs.reshape(-1), by_input.reshape(-1, 3 * n), slopes["inputs"])
     scale = np.float32(1 / targets.shape[1])
     return {k: v * scale for k, v in slopes.items()}, state
 
