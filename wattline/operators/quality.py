@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.schemas import (
@@ -154,6 +154,35 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def check_stored_results(stored: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Faults in stored daily energy, allocations and device status.
+
+    ``rule`` is ``not_null`` (a required value is missing), ``unique`` (a whole key is held by
+    several rows; given once) or ``foreign_key`` (a reference names no row of ``parents``).  Returns
+    ``table_name, rule, column_name, owner_id, day, area_id``, where the last three name the
+    row: its channel, invoice or device, the day of daily energy and the area of an allocation.
+    """
+    parts = []
+    for name, df in stored.items():
+        keys = PRIMARY_KEYS[name]
+
+        def fault(rows: DataFrame, rule: str, column: Column, name: str = name, keys: list[str] = keys) -> DataFrame:
+            place = [F.col(c) if c in keys else F.lit(None) for c in ("day", "area_id")]
+            return rows.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), column.alias("column_name"),
+                               F.col(keys[0]).alias("owner_id"), place[0].cast("date").alias("day"),
+                               place[1].cast("bigint").alias("area_id"))
+        # A device without any status yet is no fault.
+        for c in [] if name == "device_status" else REQUIRED[name]:
+            parts.append(fault(df.where(F.col(c).isNull()), "not_null", F.lit(c)))
+        whole = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        parts.append(fault(whole, "unique", F.lit(None).cast("string")))
+        for child, c, parent, parent_id in FOREIGN_KEYS:
+            if child == name:
+                known = parents[parent].select(F.col(parent_id).alias(c))
+                parts.append(fault(df.where(F.col(c).isNotNull()).join(known, c, "left_anti"), "foreign_key", F.lit(c)))
+    return _union(parts)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

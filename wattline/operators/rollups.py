@@ -6,10 +6,12 @@ kwh_dec``), which is small next to the readings: one row per channel and day.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.numeric import to_double
+from wattline.functions.numeric import exact, round_ratio, to_double
 from wattline.operators.topology import channel_panels, panel_ancestors
 
 
@@ -95,3 +97,31 @@ def panel_net_energy(daily: DataFrame, channels: DataFrame, devices: DataFrame,
         to_double(F.round(F.coalesce("children", zero), 3)).alias("children_kwh"),
         to_double(F.round(F.col("own") - F.coalesce("children", zero), 3)).alias("net_kwh"),
     )
+
+
+def unusual_energy_days(daily: DataFrame, channels: DataFrame, devices: DataFrame, panels: DataFrame,
+                        high: float = 1.5, low: float = 0.5) -> DataFrame:
+    """Days on which a panel used far more or less than usual for it on that weekday.
+
+    Usual is the median of the panel's own energy 7, 14, 21 and 28 days earlier; a day is judged
+    only if it and these four have a value.  Returned are days above ``high`` or below ``low`` times the
+    usual, compared exactly: ``panel_id, day, kwh, usual_kwh, change_pct`` (NULL when usual is 0).
+
+    Each value is sent to the five days that it counts for, and the median of four is half of their sum
+    without the largest and the smallest, so one hash aggregate does it all.
+    """
+    own = (panel_day_energy(daily, channels, devices, panels)
+           .groupBy("panel_id", "day").agg(F.sum("kwh_dec").alias("_kwh")))
+    weeks = F.explode(F.array(*[F.lit(7 * k) for k in range(5)]))
+    sent = own.select("panel_id", "day", "_kwh", weeks.alias("_later")).withColumn("day", F.date_add("day", F.col("_later")))
+    earlier = F.when(F.col("_later") > 0, F.col("_kwh"))
+    judged = (sent.groupBy("panel_id", "day")
+              .agg(F.max(F.when(F.col("_later") == 0, F.col("_kwh"))).alias("_own"), F.count(earlier).alias("_weeks"),
+                   (F.sum(earlier) - F.min(earlier) - F.max(earlier)).cast("decimal(28,3)").alias("_twice"))
+              .where(F.col("_own").isNotNull() & (F.col("_weeks") == 4)))
+    twice_own = (F.col("_own") * 2).cast("decimal(28,3)")
+    return (judged.where((twice_own > exact(high) * F.col("_twice")) | (twice_own < exact(low) * F.col("_twice")))
+            .select("panel_id", "day", to_double("_own").alias("kwh"),
+                    to_double(round_ratio(F.col("_twice"), F.lit(Decimal(2)), 3, scale=6)).alias("usual_kwh"),
+                    to_double(round_ratio((twice_own - F.col("_twice")) * F.lit(Decimal(100)), F.col("_twice"), 1, scale=6))
+                    .alias("change_pct")))

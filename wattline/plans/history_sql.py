@@ -1,10 +1,18 @@
-"""DuckDB statements for results that depend on when readings and bills arrived.
+"""DuckDB statements for trusted readings, incidents, unusual days, stored results and their revisions.
 
-They derive every version on its own: daily energy once per midnight, and the
-split of a bill once per bill.
+Those that depend on when readings arrived derive every version on its own: daily energy
+once per midnight, and the split of a bill once per bill.
 """
 
-from wattline.plans.expected_sql import _LINKS, _READINGS_MW, GENERATE_ALERTS, _rnd
+from wattline.plans.expected_sql import (
+    _DAILY_MILLI,
+    _LINKS,
+    _READINGS_MW,
+    ALLOCATE_INVOICES,
+    DAILY_ENERGY_INTEGRAL,
+    GENERATE_ALERTS,
+    _rnd,
+)
 
 _MICROS_PER_MILLI_KWH = "CAST(3600000000000 AS HUGEINT)"
 
@@ -88,3 +96,26 @@ WITH u AS (
   WHERE valid IS DISTINCT FROM false AND (current_a IS NULL OR current_a BETWEEN 0 AND 1000)
 )
 SELECT reading_id, ts, channel_id, current_a, voltage_v, power_w, valid, created_at FROM u WHERE n = 1"""
+
+UNUSUAL_ENERGY_DAYS = "WITH " + _DAILY_MILLI + _LINKS + """,
+p AS (
+  SELECT l.panel_id, d.day, CAST(SUM(d.km) AS HUGEINT) AS k FROM daily d JOIN links l ON d.channel_id = l.channel_id
+  GROUP BY 1, 2
+),
+u AS (
+  SELECT p.panel_id, p.day, p.k, list_sort([a.k, b.k, c.k, d.k]) AS w
+  FROM p JOIN p a ON a.panel_id = p.panel_id AND a.day = p.day - 7 JOIN p b ON b.panel_id = p.panel_id AND b.day = p.day - 14
+  JOIN p c ON c.panel_id = p.panel_id AND c.day = p.day - 21 JOIN p d ON d.panel_id = p.panel_id AND d.day = p.day - 28
+),
+m AS (SELECT panel_id, day, k, w[2] + w[3] AS twice FROM u)
+SELECT panel_id, day, k / 1000.0 AS kwh, """ + _rnd("twice", "CAST(2 AS HUGEINT)") + """ / 1000.0 AS usual_kwh,
+       """ + _rnd("(2 * k - twice) * 1000", "twice") + """ / 10.0 AS change_pct
+FROM m WHERE 4 * k > 3 * twice OR 4 * k < twice"""
+
+CHECK_STORED_RESULTS = """
+SELECT 'daily_energy' AS table_name, 'foreign_key' AS rule, 'channel_id' AS column_name, channel_id AS owner_id, day,
+       CAST(NULL AS BIGINT) AS area_id
+FROM (""" + DAILY_ENERGY_INTEGRAL + """) WHERE channel_id NOT IN (SELECT channel_id FROM channels)
+UNION ALL
+SELECT 'allocations', 'foreign_key', 'area_id', invoice_id, NULL, area_id
+FROM (""" + ALLOCATE_INVOICES + """) WHERE area_id NOT IN (SELECT area_id FROM areas)"""

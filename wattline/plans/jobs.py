@@ -10,6 +10,7 @@ back from storage, which also cuts the lineage for anything downstream.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.operators import alerts as al
-from wattline.operators import billing, curation, energy, status
+from wattline.operators import billing, curation, energy, quality, status
 from wattline.operators.keyed import apply_defaults, insert_if_absent, upsert
 from wattline.schemas import ALERT_EVENT_SCHEMA, SCHEMAS
 from wattline.session import work_path
@@ -177,6 +178,23 @@ def refresh_device_status(spark: SparkSession, base: str, as_of, existing: str |
     return _typed(spark.read.parquet(path), "device_status")
 
 
+def check_stored_results(spark: SparkSession, base: str, daily_energy: str | None = None,
+                         allocations: str | None = None, device_status: str | None = None) -> DataFrame:
+    """Faults in the stored tables of the nightly, billing and status jobs.
+
+    Takes the paths of stored tables; one that is not given is first stored by its job.
+    """
+    daily = (read_daily_energy(spark, daily_energy) if daily_energy else nightly_daily_energy(spark, base))
+    stored = {
+        "daily_energy": daily,
+        "allocations": (_typed(spark.read.parquet(allocations), "allocations") if allocations
+                        else register_invoice_allocations(spark, base, daily=energy.from_daily_table(daily))),
+        "device_status": (_typed(spark.read.parquet(device_status), "device_status") if device_status
+                          else refresh_device_status(spark, base, dt.datetime.now())),
+    }
+    return quality.check_stored_results(stored, load_tables(spark, base, ["channels", "devices", "areas", "invoices"]))
+
+
 def ingest_readings(spark: SparkSession, raw: str, channels: DataFrame, out: str,
                     quarantine: str, as_of=None) -> DataFrame:
     """Load raw reading files into the readings table.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import alerts as al
-from wattline.operators import billing, energy, quality, rollups, status, topology
+from wattline.operators import billing, energy, forecast, quality, rollups, status, topology
 from wattline.functions.timefn import date_literal
 from wattline.operators.keyed import time_grid
 from wattline.plans import reports
@@ -146,6 +146,18 @@ def panel_net_energy(spark: SparkSession, base: str, daily: str | None = None) -
                                     t["devices"], t["panels"])
 
 
+def forecast_site_energy(spark: SparkSession, base: str, first_day, last_day) -> DataFrame:
+    """Each site's expected kWh per day of a period, from the readings before it."""
+    t = _t(spark, base, "readings", "channels", "devices", "panels")
+    return forecast.forecast_site_energy(t["readings"], t["channels"], t["devices"], t["panels"], first_day, last_day)
+
+
+def unusual_energy_days(spark: SparkSession, base: str, daily: str | None = None) -> DataFrame:
+    """Days on which a panel's energy was far from usual for that weekday."""
+    t = _t(spark, base, "panels", "channels", "devices")
+    return rollups.unusual_energy_days(daily_energy_table(spark, base, daily), t["channels"], t["devices"], t["panels"])
+
+
 def detect_overcurrent(spark: SparkSession, base: str) -> DataFrame:
     return al.detect_overcurrent(_t(spark, base, "readings")["readings"])
 

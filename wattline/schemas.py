@@ -103,7 +103,7 @@ REQUIRED: dict[str, list[str]] = {
     "tariffs": ["price_per_kwh", "valid_from"],
     "goals": ["baseline_kwh", "target_kwh", "start_date"],
     "daily_energy": ["day", "kwh"],
-    "allocations": ["amount"],
+    "allocations": ["kwh", "share_pct", "amount"],
     "device_status": ["status"],
 }
 
