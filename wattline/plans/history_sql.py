@@ -1,4 +1,4 @@
-"""DuckDB statements for trusted readings, incidents, unusual days, stored results and their revisions.
+"""DuckDB statements for trusted and archived readings, load files, incidents, unusual days, stored results and their revisions.
 
 Those that depend on when readings arrived derive every version on its own: daily energy
 once per midnight, and the split of a bill once per bill.
@@ -10,6 +10,7 @@ from wattline.plans.expected_sql import (
     _READINGS_MW,
     ALLOCATE_INVOICES,
     DAILY_ENERGY_INTEGRAL,
+    DEVICE_STATUS_SNAPSHOT,
     GENERATE_ALERTS,
     _rnd,
 )
@@ -119,3 +120,34 @@ FROM (""" + DAILY_ENERGY_INTEGRAL + """) WHERE channel_id NOT IN (SELECT channel
 UNION ALL
 SELECT 'allocations', 'foreign_key', 'area_id', invoice_id, NULL, area_id
 FROM (""" + ALLOCATE_INVOICES + """) WHERE area_id NOT IN (SELECT area_id FROM areas)"""
+
+ARCHIVED_READINGS = "WITH " + _READINGS_MW + """,
+seq AS (
+  SELECT *, LEAD(ts) OVER (PARTITION BY channel_id ORDER BY ts, reading_id) AS nts
+  FROM rmw WHERE channel_id IS NOT NULL
+)
+SELECT channel_id, time_bucket(INTERVAL 30 MINUTE, ts) AS slot_start, COUNT(*) AS readings,
+       COUNT(current_a) AS current_count, CAST(SUM(CAST(current_a AS DECIMAL(18, 2))) AS DOUBLE) AS sum_a,
+       MAX(current_a) AS max_a, COUNT(p_mw) AS power_count, SUM(p_mw) / 1000.0 AS sum_w, MAX(p_mw) / 1000.0 AS max_w,
+       SUM(COALESCE(p_mw * (epoch_us(nts) - epoch_us(ts)), 0)) / 3.6e15 AS kwh
+FROM seq WHERE ts < TIMESTAMP '2026-03-01' GROUP BY 1, 2"""
+
+
+def _line(table: str, rows: str, *columns: str) -> str:
+    fields = ", ".join(f"COALESCE(CAST({c} AS VARCHAR), '\\N')" for c in columns)
+    return f"SELECT '{table}' AS table_name, concat_ws(chr(9), {fields}) AS line FROM ({rows})"
+
+
+def _plain(number: str) -> str:
+    return f"rtrim(rtrim(CAST({number} AS VARCHAR), '0'), '.')"
+
+
+DATABASE_LOAD_LINES = "\nUNION ALL\n".join([
+    _line("consumo_diario", DAILY_ENERGY_INTEGRAL, "channel_id", "day", _plain("CAST(kwh AS DECIMAL(38, 6))"))
+    + " WHERE channel_id IS NULL OR channel_id IN (SELECT channel_id FROM channels WHERE channel_id IS NOT NULL)",
+    _line("rateio", ALLOCATE_INVOICES, "invoice_id", "area_id",
+          *[_plain(f"CAST({c} AS DECIMAL(38, 6))") for c in ("kwh", "share_pct", "amount")])
+    + " WHERE area_id IS NULL OR area_id IN (SELECT area_id FROM areas WHERE area_id IS NOT NULL)",
+    _line("dispositivos_status", DEVICE_STATUS_SNAPSHOT, "device_id", "status", "last_ts",
+          _plain("round(CAST(power_w AS DECIMAL(38, 6)), 4)")),
+])

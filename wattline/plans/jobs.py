@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.operators import alerts as al
-from wattline.operators import billing, curation, energy, quality, status
+from wattline.operators import archive, billing, curation, energy, quality, status
 from wattline.operators.keyed import apply_defaults, insert_if_absent, upsert
 from wattline.schemas import ALERT_EVENT_SCHEMA, SCHEMAS
 from wattline.session import work_path
@@ -89,6 +89,23 @@ def curate_readings(spark: SparkSession, base: str, out: str | None = None, set_
     return read_readings_table(spark, path)
 
 
+def archive_readings(spark: SparkSession, base: str, cutoff, out: str | None = None,
+                     kept: str | None = None) -> DataFrame:
+    """Store half-hour summaries of the readings before ``cutoff``, and all other readings.
+
+    Summaries go to ``out``; readings from the cut-off on, and older ones of no
+    channel, go to ``kept`` unchanged.  The given readings are not touched and
+    both tables are rewritten, so a rerun gives the same tables.
+    """
+    path = _out(spark, out, "readings_archive")
+    readings = load_tables(spark, base, ["readings"])["readings"]
+    summaries = archive.half_hour_summaries(readings, cutoff)
+    write_by_day(summaries.withColumn("day", F.to_date("slot_start")), path)
+    rest = readings.where(~archive.is_archived(cutoff))
+    write_by_day(rest.withColumn("day", F.to_date("ts")), _out(spark, kept, "readings_kept"), "ts")
+    return _typed(spark.read.parquet(path), "readings_archive")
+
+
 def daily_energy_mean_rollup(spark: SparkSession, base: str, existing: str | None = None,
                              out: str | None = None) -> DataFrame:
     """Mean-power daily roll-up stored insert-if-absent by (channel, day).

@@ -58,6 +58,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("channel_id", L), ("day", DT), ("first_kwh", D), ("created_at", TS), ("kwh", D),
         ("revised_at", TS), ("revisions", L),
     ),
+    "readings_archive": _schema(
+        ("channel_id", L), ("slot_start", TS), ("readings", L), ("current_count", L), ("sum_a", D),
+        ("max_a", D), ("power_count", L), ("sum_w", D), ("max_w", D), ("kwh", D),
+    ),
     "allocations": _schema(
         ("invoice_id", L), ("area_id", L), ("kwh", D), ("share_pct", D), ("amount", D),
     ),
@@ -78,6 +82,7 @@ PRIMARY_KEYS: dict[str, list[str]] = {
 }
 PRIMARY_KEYS["daily_energy"] = ["channel_id", "day"]
 PRIMARY_KEYS["daily_energy_history"] = ["channel_id", "day"]
+PRIMARY_KEYS["readings_archive"] = ["channel_id", "slot_start"]
 PRIMARY_KEYS["allocations"] = ["invoice_id", "area_id"]
 PRIMARY_KEYS["device_status"] = ["device_id"]
 
