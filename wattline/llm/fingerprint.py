@@ -102,7 +102,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
     ends = ranged.where(F.col("id") == by_part(low)).select(by_part(to).alias("part"), F.lit(1).alias("after"),
                                                             "doc_id", "text")
     own = ranged.select("part", F.lit(0).alias("after"), "doc_id", "text")
-    return (own.unionByName(ends).repartition(len(to), "part")
+    return (own.unionByName(ends).repartitionById(len(bounds) + 1, F.col("part").cast("int"))
             .sortWithinPartitions("part", "after", "doc_id", "text"))
 
 
