@@ -20,7 +20,7 @@ import argparse
 import inspect
 import sys
 
-from wattline.plans import jobs, run
+from wattline.plans import exchange, jobs, run
 from wattline.session import build_session
 from wattline.sources.tables import load_tables
 
@@ -112,6 +112,16 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--out", required=True)
     i.add_argument("--quarantine", required=True)
 
+    d = sub.add_parser("import", help="load a text dump of the metering database")
+    d.add_argument("--dump", required=True, help="folder with one folder of files for each database table")
+    d.add_argument("--out", required=True, help="folder of <table>.parquet tables to write")
+    d.add_argument("--rejected", required=True, help="where lines that fit no row go")
+
+    e = sub.add_parser("export", help="write results as load files of the metering database")
+    e.add_argument("--tables", required=True)
+    e.add_argument("--as-of", required=True, help="time of the device status (wall clock)")
+    e.add_argument("--out", required=True)
+
     s = sub.add_parser("stream", help="run a stream over a landing folder")
     s.add_argument("kind", choices=["alerts", "thresholds", "drops", "status", "outages", "daily",
                                     "ingest"])
@@ -136,6 +146,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest":
         channels = load_tables(spark, args.tables, ["channels"])["channels"]
         jobs.ingest_readings(spark, args.raw, channels, args.out, args.quarantine)
+    elif args.command == "import":
+        exchange.import_database_dump(spark, args.dump, args.out, args.rejected)
+    elif args.command == "export":
+        exchange.export_results(spark, args.tables, args.as_of, args.out)
     elif args.command == "stream":
         _stream(spark, args)
     return 0
