@@ -133,6 +133,19 @@ SELECT channel_id, time_bucket(INTERVAL 30 MINUTE, ts) AS slot_start, COUNT(*) A
 FROM seq WHERE ts < TIMESTAMP '2026-03-01' GROUP BY 1, 2"""
 
 
+STREAM_DELAY_LOSSES = """
+WITH arrived AS (
+  SELECT *, MAX(ts) OVER (ORDER BY COALESCE(created_at, ts), reading_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM readings
+),
+late AS (SELECT *, GREATEST(COALESCE(epoch_us(latest) - epoch_us(ts), 0), 0) / 1e6 AS s FROM arrived)
+SELECT c.device_id, COUNT(*) AS readings, COUNT(*) FILTER (l.ts > l.created_at + INTERVAL 10 MINUTE) AS ahead,
+       COUNT(*) FILTER (s > 600) AS late_10min, COUNT(*) FILTER (s > 3600) AS late_1h,
+       COUNT(*) FILTER (s > 86400) AS late_1d, MAX(s) AS worst_s
+FROM late l LEFT JOIN channels c ON c.channel_id = l.channel_id GROUP BY 1"""
+
+
 def _line(table: str, rows: str, *columns: str) -> str:
     fields = ", ".join(f"COALESCE(CAST({c} AS VARCHAR), '\\N')" for c in columns)
     return f"SELECT '{table}' AS table_name, concat_ws(chr(9), {fields}) AS line FROM ({rows})"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import alerts as al
-from wattline.operators import billing, energy, forecast, quality, rollups, status, topology
+from wattline.operators import billing, energy, forecast, lateness, quality, rollups, status, topology
 from wattline.functions.timefn import date_literal
 from wattline.operators.keyed import time_grid
 from wattline.plans import reports
@@ -301,6 +301,11 @@ def duplicate_readings(spark: SparkSession, base: str) -> DataFrame:
     return quality.duplicate_readings(_t(spark, base, "readings")["readings"])
 
 
+def stream_delay_losses(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base, "readings", "channels")
+    return lateness.stream_delay_losses(t["readings"], t["channels"])
+
+
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_unique(_t(spark, base, "invoices", "tariffs"))
 
