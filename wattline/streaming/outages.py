@@ -1,9 +1,8 @@
 """Device outages on arriving readings.
 
 A device's readings come from all its channels, so each arriving reading is
-first given its device by a join with the channel table.  The state per
-device holds the time of its last settled reading and a buffer of newer
-ones; a reading settles once the event-time watermark (latest ts seen minus
+first given its device by a join with the channel table.  The state holds
+each device's last settled reading and a buffer of newer ones; a reading settles once the event-time watermark (latest ts seen minus
 the allowed delay) has passed it, since every reading that can still arrive
 sorts after it.  Each settled reading closes the silence since the one before
 it, and a silence strictly longer than ``late_minutes`` is written as an
@@ -14,7 +13,6 @@ Readings later than the delay are dropped by the watermark.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +20,23 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wattline.functions.codes import STATUS_LATE, STATUS_OFFLINE
 from wattline.functions.timefn import micros_to_minutes
-from wattline.streaming.common import event_time, finish, micros_ntz, ntz_micros, read_landing
+from wattline.streaming.common import (
+    READING_STATE,
+    event_time,
+    finish,
+    meter_group,
+    micros_ntz,
+    ntz_micros,
+    read_landing,
+    settle,
+)
 
-_STATE = "has_last boolean, last_ts long, buf_ts array<long>, buf_rid array<long>"
 _OUT = "device_id long, from_us long, to_us long"
 OUTAGE_COLUMNS = ["device_id", "silent_from", "resumed_at", "silent_minutes", "worst_status"]
 
 
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame({"device_id": pd.Series(dtype="int64"),
-                         "from_us": pd.Series(dtype="int64"),
-                         "to_us": pd.Series(dtype="int64")})
-
-
 def outage_state_function(late_minutes: int):
-    """The per-device state function for ``applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState``, for one group of devices."""
     late_us = late_minutes * 60_000_000
 
     def step(key, frames, state):
@@ -44,40 +44,11 @@ def outage_state_function(late_minutes: int):
             # Readings of no known device only move event time forward.
             for _ in frames:
                 pass
-            yield _empty()
             return
-        device = int(key[0])
-        if state.exists:
-            has_last, last_ts, b_ts, b_rid = state.get
-        else:
-            has_last, last_ts, b_ts, b_rid = False, 0, [], []
-        parts = [pd.DataFrame({"ts_us": pd.Series(list(b_ts), dtype="int64"),
-                               "reading_id": pd.Series(list(b_rid), dtype="int64")})]
-        for f in frames:
-            if len(f):
-                parts.append(pd.DataFrame({"ts_us": f["ts_us"].astype("int64"),
-                                           "reading_id": f["reading_id"].astype("int64")}))
-        rows = pd.concat(parts, ignore_index=True)
-        rows = rows.sort_values(["ts_us", "reading_id"], kind="mergesort")
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = rows[rows["ts_us"] <= wm_us] if wm_us > 0 else rows.iloc[0:0]
-        pending = rows[~rows.index.isin(ready.index)]
-
-        out = _empty()
-        if len(ready):
-            t = ready["ts_us"].to_numpy(dtype="int64")
-            before = np.concatenate([[last_ts], t[:-1]]) if has_last else t[:-1]
-            after = t if has_last else t[1:]
-            fire = (after - before) > late_us
-            out = pd.DataFrame({"device_id": np.full(int(fire.sum()), device, dtype="int64"),
-                                "from_us": before[fire], "to_us": after[fire]})
-            has_last, last_ts = True, int(t[-1])
-        state.update((has_last, last_ts, pending["ts_us"].tolist(),
-                      pending["reading_id"].tolist()))
-        if len(pending):
-            # Wake up as soon as the oldest pending reading can settle.
-            state.setTimeoutTimestamp(int(pending["ts_us"].min()) // 1000 + 1)
-        yield out
+        rows, now = settle(frames, state)
+        ts = rows["ts_us"]
+        now = now[ts[now] - ts[now - 1] > late_us]
+        yield pd.DataFrame({"device_id": rows["meter"][now], "from_us": ts[now - 1], "to_us": ts[now]})
 
     return step
 
@@ -90,9 +61,10 @@ def device_outage_stream(src: DataFrame, channels: DataFrame, delay: str,
     # watermark.
     timed = src.withColumn("_et", event_time("ts")).withWatermark("_et", delay)
     keyed = (timed.join(channels.select("channel_id", "device_id"), "channel_id", "left")
-             .select("device_id", "reading_id", ntz_micros("ts").alias("ts_us"), "_et"))
-    raw = keyed.groupBy("device_id").applyInPandasWithState(
-        outage_state_function(late_minutes), _OUT, _STATE, "append",
+             .select(meter_group("device_id").alias("_group"), F.col("device_id").alias("meter"), "reading_id",
+                     ntz_micros("ts").alias("ts_us"), F.lit(0.0).alias("value"), "_et"))
+    raw = keyed.groupBy("_group").applyInPandasWithState(
+        outage_state_function(late_minutes), _OUT, READING_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     span = F.col("to_us") - F.col("from_us")
     return raw.select(
