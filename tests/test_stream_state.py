@@ -2,6 +2,7 @@
 
 import pandas as pd
 
+from wattline.streaming.alerts import drop_state_function
 from wattline.streaming.outages import outage_state_function
 
 MINUTE = 60_000_000
@@ -35,6 +36,13 @@ def _run(step):
     return out, state
 
 
+def test_drops_are_found_within_each_channel():
+    out, state = _run(drop_state_function(0.3))
+    # Reading 3 is half of the late reading 4, not a fifth of reading 1.
+    assert out == [(5, 2, 95 * MINUTE, 1.0, 5.0)]
+    assert len(state.get[1]) == 2 * 8          # one settled reading a channel is left
+
+
 def test_outages_are_found_within_each_device():
     out, _ = _run(outage_state_function(15))
     assert out == [(1, 60 * MINUTE, 80 * MINUTE), (2, 61 * MINUTE, 95 * MINUTE)]
