@@ -1,8 +1,13 @@
 """One state row serves many meters, and keeps them apart."""
 
+import os
+import tempfile
+
 import pandas as pd
 
-from wattline.streaming.alerts import drop_state_function
+from tables import frame, reading
+from wattline.streaming.alerts import drop_state_function, stream_sudden_drop
+from wattline.streaming.common import STATE_PARTITIONS
 from wattline.streaming.outages import outage_state_function
 
 MINUTE = 60_000_000
@@ -46,3 +51,18 @@ def test_drops_are_found_within_each_channel():
 def test_outages_are_found_within_each_device():
     out, _ = _run(outage_state_function(15))
     assert out == [(1, 60 * MINUTE, 80 * MINUTE), (2, 61 * MINUTE, 95 * MINUTE)]
+
+
+def test_a_stream_keeps_its_state_in_few_partitions(spark):
+    """Made-up readings; the session shuffles into more partitions than a stream's state needs."""
+    root, name = tempfile.mkdtemp(prefix="wl-partitions-"), "spark.sql.shuffle.partitions"
+    frame(spark, "readings", [reading(i, f"2026-03-01 1{i}:00:00", i, 9.0) for i in range(3)]).write.parquet(f"{root}/in")
+    before = spark.conf.get(name)
+    spark.conf.set(name, 40)
+    try:
+        stream_sudden_drop(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    parts = [p for p in os.listdir(f"{root}/ckpt/state/0") if p.isdigit()]
+    assert len(parts) == max(STATE_PARTITIONS, spark.sparkContext.defaultParallelism)

@@ -29,6 +29,7 @@ from wattline.streaming.common import (
     ntz_micros,
     read_landing,
     settle,
+    start_stateful,
 )
 
 _OUT = "device_id long, from_us long, to_us long"
@@ -48,7 +49,8 @@ def outage_state_function(late_minutes: int):
         rows, now = settle(frames, state)
         ts = rows["ts_us"]
         now = now[ts[now] - ts[now - 1] > late_us]
-        yield pd.DataFrame({"device_id": rows["meter"][now], "from_us": ts[now - 1], "to_us": ts[now]})
+        if len(now):
+            yield pd.DataFrame({"device_id": rows["meter"][now], "from_us": ts[now - 1], "to_us": ts[now]})
 
     return step
 
@@ -86,7 +88,7 @@ def stream_device_outages(spark: SparkSession, landing: str, channels: DataFrame
     q = (df.select(OUTAGE_COLUMNS).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q
-    query = q.start(out)
+    query = start_stateful(spark, q, out)
     if available_now:
         finish(query)
     return query
