@@ -1,5 +1,7 @@
 """The recurrent model against a plain forward pass, one step and one text at a time."""
 
+import tracemalloc
+
 import numpy as np
 
 from wattline.llm import recurrent_model
@@ -56,3 +58,26 @@ def test_slopes_equal_small_changes_of_the_weights():
                 sums.append(-plain_score(w, targets[:, 0].tolist(), 0))
             flat[i] = kept
             assert np.isclose(slopes[name].reshape(-1)[i], (sums[0] - sums[1]) / 2e-5, atol=2e-4), name
+
+
+def test_a_step_makes_few_arrays():
+    w = recurrent_model.new_weights(5, 4, 8, np.ones(20))
+    state, previous = np.zeros((10_000, 8), np.float32), np.zeros(10_000, np.int64)
+    tracemalloc.start()
+    recurrent_model._step(w, state, previous)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Inputs and gates take 3 values a unit each, the finished gates 2, the fresh and the next state 1.
+    assert peak < 1.05 * (3 + 3 + 2 + 1 + 1) * state.nbytes
+
+
+def test_training_follows_the_mean_slopes():
+    texts = made_up_texts()
+    start = recurrent_model.new_weights(5, 4, 6, np.bincount(np.concatenate(texts), minlength=20))
+    one = np.array([1, 2, 3, 0])
+    slopes, _ = recurrent_model._gradients(start, np.zeros((1, 6), np.float32), np.array([[0], [1], [2], [3]]), one[:, None], 0)
+    after = recurrent_model.train({k: v.copy() for k, v in start.items()}, [one], 0, rounds=1, rate=1e-3)
+    # The first step is as long as the rate wherever the slope is clear.
+    for k, slope in slopes.items():
+        clear = np.abs(slope) > 1e-3
+        assert np.allclose((start[k] - after[k])[clear], 1e-3 * np.sign(slope[clear]), rtol=0.02), k

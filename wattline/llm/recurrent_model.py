@@ -32,18 +32,29 @@ def new_weights(classes: int, size: int, hidden: int, counts: np.ndarray, seed:
     }
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 def _step(w: Weights, state: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, tuple]:
     """The next state: gates choose how much of the old one to use and to keep."""
     n = state.shape[1]
-    given, own = w["inputs"][previous], state @ w["state"]
-    gates = _sigmoid(given[:, :2 * n] + own[:, :2 * n])
+    given, own = w["inputs"].take(previous, axis=0), state @ w["state"]
+    own[:, :2 * n] += given[:, :2 * n]
+    gates = 0.5 * own[:, :2 * n]                            # 0.5 + 0.5 * tanh(x / 2) is the sigmoid of x
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
     keep, use = gates[:, :n], gates[:, n:]
-    fresh = np.tanh(given[:, 2 * n:] + use * own[:, 2 * n:])
-    return fresh + keep * (state - fresh), (state, keep, use, fresh, own[:, 2 * n:])
+    fresh = use * own[:, 2 * n:]
+    fresh += given[:, 2 * n:]
+    np.tanh(fresh, out=fresh)
+    following = state - fresh
+    following *= keep
+    following += fresh
+    return following, (state, keep, use, fresh, own[:, 2 * n:])
+
+
+def _logits(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    out = states @ weights
+    out += bias
+    return out
 
 
 def _misses(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -58,7 +69,7 @@ def _summed(rows: np.ndarray, values: np.ndarray, table: np.ndarray) -> None:
     """Add values to rows of a table, of which some come often."""
     order = np.argsort(rows.astype(np.int32), kind="stable")
     first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    table[rows[order[first]]] += np.add.reduceat(values[order], first)
+    table[rows[order[first]]] += np.add.reduceat(values.take(order, axis=0), first)
 
 
 def _by_class(symbols: np.ndarray, size: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -78,11 +89,11 @@ def _chosen(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
 def log_probabilities(w: Weights, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Natural log probability of each symbol after the state beside it."""
     size = w["symbol"].shape[2]
-    out = _chosen(states @ w["class"] + w["class_bias"], symbols // size)
+    out = _chosen(_logits(states, w["class"], w["class_bias"]), symbols // size)
     order, parts = _by_class(symbols, size)
-    states, places, within = states[order], symbols[order] % size, np.empty(len(order), out.dtype)
+    states, places, within = states.take(order, axis=0), symbols[order] % size, np.empty(len(order), out.dtype)
     for c, at in parts:
-        within[at] = _chosen(states[at] @ w["symbol"][c] + w["symbol_bias"][c], places[at])
+        within[at] = _chosen(_logits(states[at], w["symbol"][c], w["symbol_bias"][c]), places[at])
     out[order] += within
     return out
 
@@ -110,9 +121,19 @@ def train(w: Weights, texts: list[np.ndarray], end: int, lanes: int = 64, window
             for k, slope in slopes.items():
                 first, second = moments[k]
                 np.clip(slope, -1, 1, out=slope)
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope * slope - second)
-                w[k] -= rate * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-6)
+                first *= 0.9
+                first += 0.1 * slope
+                second *= 0.99
+                slope *= slope
+                slope *= 0.01
+                second += slope
+                # The step is rate * (first / (1 - 0.9 ** t)) / (sqrt(second / (1 - 0.99 ** t)) + 1e-6).
+                spread = (1 - 0.99 ** t) ** 0.5
+                np.sqrt(second, out=slope)
+                slope += 1e-6 * spread
+                np.divide(first, slope, out=slope)
+                slope *= rate * spread / (1 - 0.9 ** t)
+                w[k] -= slope
             for k in ("class", "symbol"):
                 np.clip(w[k], -MOST, MOST, out=w[k])
     return w
@@ -141,14 +162,14 @@ def _gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nd
         states.append(state)
     flat, symbols = np.concatenate(states), targets.reshape(-1)
     slopes = {k: np.zeros_like(v) for k, v in w.items()}
-    error = _misses(flat @ w["class"] + w["class_bias"], symbols // size)
-    slopes["class"], slopes["class_bias"] = flat.T @ error, error.sum(axis=0)
+    error, ones = _misses(_logits(flat, w["class"], w["class_bias"]), symbols // size), np.ones(len(flat), flat.dtype)
+    slopes["class"], slopes["class_bias"] = flat.T @ error, ones @ error
     back = error @ w["class"].T
     order, parts = _by_class(symbols, size)
-    sorted_states, places, within = flat[order], symbols[order] % size, np.empty_like(flat)
+    sorted_states, places, within = flat.take(order, axis=0), symbols[order] % size, np.empty_like(flat)
     for c, at in parts:
-        error = _misses(sorted_states[at] @ w["symbol"][c] + w["symbol_bias"][c], places[at])
-        slopes["symbol"][c], slopes["symbol_bias"][c] = sorted_states[at].T @ error, error.sum(axis=0)
+        error = _misses(_logits(sorted_states[at], w["symbol"][c], w["symbol_bias"][c]), places[at])
+        slopes["symbol"][c], slopes["symbol_bias"][c] = sorted_states[at].T @ error, ones[at] @ error
         np.matmul(error, w["symbol"][c].T, out=within[at])
     back[order] += within
     back = back.reshape(len(inputs), -1, n)
