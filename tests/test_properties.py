@@ -14,6 +14,7 @@ from wattline.functions.numeric import round_ratio
 from wattline.operators.keyed import assign_ids, insert_if_absent, upsert
 from wattline.operators.rollups import panel_tree_energy
 from wattline.operators.sequence import with_neighbours
+from wattline.operators.topology import panel_hierarchy
 
 
 @settings(max_examples=5, deadline=None)
@@ -164,3 +165,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == results()
+
+
+def test_tree_walk_keeps_its_partitions_however_deep_the_tree(spark):
+    def partitions(depth):
+        panels = frame(spark, "panels", [{"panel_id": p, "panel": f"P{p}", "parent_panel_id": p - 1 or None}
+                                         for p in range(1, depth + 1)])
+        return panel_hierarchy(panels).rdd.getNumPartitions()
+    assert partitions(6) == partitions(2)
