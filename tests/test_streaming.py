@@ -159,6 +159,41 @@ def test_late_reading_rewrites_only_its_own_and_the_previous_day(spark):
     assert got == sorted((r.channel_id, str(r.day), r.kwh) for r in batch.collect())
 
 
+def test_daily_energy_reads_a_batch_once(spark):
+    rows = _all_rows()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    batch = frame(spark, "readings", rows)
+    root = tempfile.mkdtemp(prefix="wl-daily-")
+    stream_daily.refresh_days(spark, batch.mapInArrow(counted, batch.schema), 0, os.path.join(root, "store"),
+                              os.path.join(root, "daily"))
+    assert read.value == len(rows)
+
+
+def test_daily_energy_of_odd_batches(spark):
+    # Made-up rows: a day without any channel, a reading without a time, one sent twice, and a channel silent for weeks.
+    timeless = {**reading(5, "2026-03-02 10:00:00", 1, 5.0, 220.0), "ts": None}
+    sent_twice = [reading(6, "2026-03-03 10:00:00", 1, 5.0, 220.0)] * 2
+    batches = [[reading(1, "2026-02-01 10:00:00", 2, 5.0, 220.0), reading(2, "2026-02-01 11:00:00", 1, 7.0, 220.0),
+                reading(3, "2026-02-03 11:00:00", 1, 7.0, 220.0)],
+               [reading(4, "2026-03-02 10:00:00", None, 5.0, 220.0)],
+               [timeless, *sent_twice, reading(7, "2026-03-04 10:00:00", 2, 5.0, 220.0)],
+               [reading(8, "2026-02-20 10:00:00", 1, 9.0, 220.0)]]
+    root = tempfile.mkdtemp(prefix="wl-daily-")
+    table, store = os.path.join(root, "daily"), os.path.join(root, "store")
+    for i, rows in enumerate(batches):
+        stream_daily.refresh_days(spark, frame(spark, "readings", rows), i, store, table, 3)
+        stored = frame(spark, "readings", [r for b in batches[:i + 1] for r in b if r["ts"] is not None])
+        want = energy.as_daily_table(energy.daily_energy_integral(stored)).collect()
+        assert sorted((r.channel_id, str(r.day), r.kwh) for r in spark.read.parquet(table).collect()) == sorted(
+            (r.channel_id, str(r.day), r.kwh) for r in want)
+
+
 def test_stream_ingest_quarantines_unknown_channels(spark):
     root = tempfile.mkdtemp(prefix="wl-ingest-")
     channels = frame(spark, "channels", [{"channel_id": 1}, {"channel_id": 2}])

incremental_daily_energy: read each batch once and look up neighbouring days in one pass

Symptom: every micro-batch read its own readings several times and scanned the stored days around them again for each look-up.
Evidence: over 5.25 million readings (0.10 GB) the job read 132.4 million rows, shuffled 437 MB in 97 exchanges and took 877 CPU seconds a GB.
Fix: the affected days are noted while the batch is stored, and previous and next readings come from one summary of first readings per channel and day, kept for the length of the batch.
Effect: at 1 GB of input CPU 1810 -> 1638 s, shuffle 4.31 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 16.24 -> 9.11 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 572 -> 377 MB; at 6 GB of input CPU 6704 -> 5702 s, shuffle 25.96 -> 19.21 GB, spill 0.79 -> 0.00 GB, read 95.95 -> 53.85 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1634 -> 1767 s, shuffle 4.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 9.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 411 MB.

@@ -12,9 +12,10 @@ the last run) does three idempotent steps:
    interval ends at the channel's next reading, so of later days only each
    channel's first reading is used.
 
-Previous and next readings are looked up in the few day partitions around the
-affected ones.  Only for channels silent that long are others read, so one very
-late reading does not cost all days since.
+Previous and next readings are looked up in each channel's first readings of the
+few days around the new ones, taken from the store in one pass.  Only for channels
+silent that long are other days read, so one very late reading does not cost all
+days since.
 
 A retried batch repeats the same writes, and untouched days keep their rows.
 """
@@ -22,8 +23,9 @@ A retried batch repeats the same writes, and untouched days keep their rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.energy import as_daily_table, daily_energy_integral
@@ -43,36 +45,47 @@ def _dates(days: DataFrame) -> set[_dt.date]:
     return {r["day"] for r in days.where(F.col("day").isNotNull()).distinct().collect()}
 
 
-def _previous_days(stored: DataFrame, new: DataFrame, reach: int) -> set[_dt.date]:
-    """The last day with readings before each (channel, day) of ``new``."""
+def _first_readings(stored: DataFrame, days: set[_dt.date], batch_id: int) -> DataFrame:
+    """Time of each channel's first reading on each of ``days``, and whether the batch has readings of that day."""
+    return (stored.where(F.col("day").isin(days)).groupBy("channel_id", "day")
+            .agg(F.min("ts").alias("ts"), F.bool_or(F.col("batch_id") == batch_id).alias("is_new")))
+
+
+def _previous_days(stored: DataFrame, firsts: DataFrame, covered: set[_dt.date], reach: int) -> set[_dt.date]:
+    """The last day with readings before each new (channel, day); ``firsts`` holds the days ``covered``."""
     by_day = Window.partitionBy("channel_id").orderBy("day")
-    near = stored.where(F.col("day").isin(_around(_dates(new.select("day")), -reach)))
-    found = (near.select("channel_id", "day").distinct().withColumn("other", F.lag("day").over(by_day))
-             .join(new, ["channel_id", "day"], "left_semi"))
+    found = firsts.withColumn("other", F.lag("day").over(by_day)).where("is_new")
     close = F.coalesce(F.date_diff("day", "other") <= reach, F.lit(False))
-    previous = _dates(found.where(close).select(F.col("other").alias("day")))
-    silent = found.where(~close).select("channel_id", F.col("day").alias("own"))
-    last = silent.agg(F.max("own")).first()[0]
+    # One row for each previous day, and one without a day for channels silent that long.
+    last_of = {r["previous"]: r["last"] for r in
+               found.groupBy(F.when(close, F.col("other")).alias("previous")).agg(F.max("day").alias("last")).collect()}
+    last = last_of.pop(None, None)
+    previous = set(last_of)
     if last is not None:
-        older = (stored.where(F.col("day") < F.lit(last - _dt.timedelta(days=reach))).select("channel_id", "day")
+        silent = found.where(~close).select("channel_id", F.col("day").alias("own"))
+        before = (F.col("day") < F.lit(last - _dt.timedelta(days=reach))) & ~F.col("day").isin(covered)
+        older = (stored.where(before).select("channel_id", "day").distinct()
+                 .unionByName(firsts.select("channel_id", "day"))
                  .join(silent, "channel_id").where("day < own")
                  .groupBy("channel_id", "own").agg(F.max("day").alias("day")))
         previous |= _dates(older.select("day"))
     return previous
 
 
-def _next_readings(stored: DataFrame, days: set[_dt.date], reach: int) -> DataFrame:
+def _next_readings(stored: DataFrame, firsts: DataFrame, covered: set[_dt.date], days: set[_dt.date],
+                   reach: int) -> DataFrame:
     """Times (channel_id, ts) that hold the first reading after each channel's part of ``days``."""
     by_day = Window.partitionBy("channel_id").orderBy("day")
-    firsts = (stored.where(F.col("day").isin(_around(days, reach)))
-              .groupBy("channel_id", "day").agg(F.min("ts").alias("ts")))
-    gap = F.date_diff(F.lead("day").over(by_day), F.col("day"))
-    silent = (firsts.withColumn("gap", gap).where(F.col("day").isin(days) & F.coalesce(F.col("gap") > reach, F.lit(True)))
+    found = (firsts.select("channel_id", "day", F.lead("day").over(by_day).alias("next_day"),
+                           F.lead("ts").over(by_day).alias("next_ts"))
+             .where(F.col("day").isin(days)))
+    following = found.where(~F.col("next_day").isin(days)).select("channel_id", F.col("next_ts").alias("ts"))
+    silent = (found.where(F.coalesce(F.date_diff("next_day", "day") > reach, F.lit(True)))
               .select("channel_id", F.col("day").alias("own")))
-    following = firsts.where(~F.col("day").isin(days)).select("channel_id", "ts")
     first = silent.agg(F.min("own")).first()[0]
     if first is not None:
-        later = (stored.where(F.col("day") > F.lit(first + _dt.timedelta(days=reach))).select("channel_id", "day", "ts")
+        after = (F.col("day") > F.lit(first + _dt.timedelta(days=reach))) & ~F.col("day").isin(covered)
+        later = (stored.where(after).groupBy("channel_id", "day").agg(F.min("ts").alias("ts"))
                  .join(silent, "channel_id").where("day > own")
                  .groupBy("channel_id", "own").agg(F.min("ts").alias("ts")))
         following = following.unionByName(later.select("channel_id", "ts"))
@@ -82,23 +95,35 @@ def _next_readings(stored: DataFrame, days: set[_dt.date], reach: int) -> DataFr
 def refresh_days(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
                  table: str, lookback_days: int = 7) -> None:
     cols = SCHEMAS["readings"].fieldNames()
+    # The days are noted while the readings are stored, so the batch is read once.
+    arrived = Observation()
     (batch.select(cols).withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
+     .observe(arrived, F.collect_set(F.when(F.col("channel_id").isNotNull(), F.col("day"))).alias("days"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(store))
-    new = (batch.where(F.col("channel_id").isNotNull())
-           .select("channel_id", F.to_date("ts").alias("day")).distinct())
-    days = _dates(new.select("day"))
+    days = set(arrived.get["days"])
     if not days:
         return
-    stored = spark.read.parquet(store).where(F.col("channel_id").isNotNull())
-    days |= _previous_days(stored, new, lookback_days)
-    # A next reading only ends the interval before it: it has no power of its own here,
-    # and where the same reading is among the day's own rows it adds an interval of length 0.
-    ends = _next_readings(stored, days, lookback_days).withColumn("reading_id", F.lit(0).cast("long"))
-    readings = stored.where(F.col("day").isin(days)).select(cols).unionByName(ends, allowMissingColumns=True)
-    daily = as_daily_table(daily_energy_integral(readings))
-    write_by_day(daily.where(F.col("day").isin(days)).select("channel_id", "kwh", "day"),
-                 table, replace="dynamic")
+    stored = spark.read.schema(SCHEMAS["readings"]).parquet(store).where(F.col("channel_id").isNotNull())
+    # One row for each channel and day, so what is kept is small beside the readings.
+    near = _around(days, -lookback_days) | _around(days, lookback_days)
+    kept = [_first_readings(stored, near, batch_id).persist()]
+    try:
+        days |= _previous_days(stored, kept[0], near, lookback_days)
+        far = _around(days, lookback_days) - near
+        if far:
+            kept.append(_first_readings(stored, far, batch_id).persist())
+        # A next reading only ends the interval before it: it has no power of its own here,
+        # and where the same reading is among the day's own rows it adds an interval of length 0.
+        ends = (_next_readings(stored, reduce(DataFrame.unionByName, kept), near | far, days, lookback_days)
+                .withColumn("reading_id", F.lit(0).cast("long")))
+        readings = stored.where(F.col("day").isin(days)).select(cols).unionByName(ends, allowMissingColumns=True)
+        daily = as_daily_table(daily_energy_integral(readings))
+        write_by_day(daily.where(F.col("day").isin(days)).select("channel_id", "kwh", "day"),
+                     table, replace="dynamic")
+    finally:
+        for firsts in kept:
+            firsts.unpersist()
 
 
 def incremental_daily_energy(spark: SparkSession, landing: str, store: str, table: str,
